@@ -37,13 +37,17 @@ def fault_levels(flat: DataFrame) -> DataFrame:
     )
 
 
-def grade(flat_alarms: DataFrame) -> DataFrame:
-    """Alarm records from flat alarm readings, one per reading; no aggregation, no shuffle."""
+def grade(flat_alarms: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Alarm records from flat alarm readings, one per reading; no aggregation, no shuffle.
+
+    ``extra`` columns are carried after ``seq``.
+    """
     alarm_name, alarm_level = C.alarm_name_and_level(
         F.col("remark"), F.col("field_name"), F.col("field_value")
     )
     return flat_alarms.select(
         "seq",
+        *extra,
         F.lit("alarm").alias("family"),
         C.join_name(F.lit("warn"), F.col("station_id"), F.col("equipment_id"), F.col("equipment_type")).alias(
             "table_name"

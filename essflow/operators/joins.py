@@ -22,3 +22,9 @@ def join_small(large: DataFrame, small: DataFrame, on: list[str], how: str = "in
     if fixed.count() <= max_rows:
         return large.join(F.broadcast(fixed), on, how)
     return large.join(fixed, on, how)
+
+
+def fix_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """Materialise a derived side once and say whether it is small enough to broadcast."""
+    fixed = small.checkpoint(eager=True)
+    return fixed, fixed.count() <= max_rows

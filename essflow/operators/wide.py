@@ -5,7 +5,8 @@ Property names are data, so a wide row carries its properties in a
 a header. Within a group the reading with the greatest ``seq`` (latest arrival) wins
 for each name, even when its value is null.
 
-The pivot runs as two aggregations. The first keeps one value per (group, name)
+The pivot runs on long-form entries (row header, name, value, seq) as two
+aggregations. The first keeps one value per (row, name)
 with ``max_by`` and combines map-side, so replayed snapshots collapse before the
 shuffle. The second gathers at most one entry per distinct name into the map, so a
 group's size is bounded by the number of property names, not by the data volume.
@@ -19,57 +20,86 @@ from pyspark.sql import functions as F
 from essflow.functions import columns as C
 from essflow.operators import readings as R
 
-METER_KEY = ["station_id", "ts", "equipment_type", "equipment_id"]
-EQUIPMENT_KEY = ["station_id", "equipment_type", "equipment_id", "ts"]
-CELL_KEY = ["station_id", "equipment_id", "ts"]
+ENTRY_HEADER = ["family", "table_name", "data_type", "ts", "station_id", "equipment_type", "equipment_id"]
 
 
-def map_pivot(df: DataFrame, key: list[str], name: str = "field_name", value: str = "field_value") -> DataFrame:
-    """One row per ``key`` with ``fields``: each name mapped to the value of its greatest ``seq``."""
-    latest = df.groupBy(*key, name).agg(F.max_by(F.col(value), F.col("seq")).alias("_v"))
-    return latest.groupBy(*key).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(name), F.col("_v")))).alias("fields")
-    )
-
-
-def _cell_filter(flat: DataFrame):
-    return R.is_cell_column(flat["equipment_type"])
+def _cell(flat: DataFrame):
+    return R.is_cell_column(F.col("equipment_type"))
 
 
-def meter_rows(flat: DataFrame) -> DataFrame:
-    """Metered detail readings of non-cell devices, one wide row per meter and timestamp."""
-    meters = R.details(flat).filter(~_cell_filter(flat) & (F.col("remark") == F.lit(C.REMARK_METER)))
-    wide = map_pivot(meters, METER_KEY)
-    return wide.select(
+def meter_entries(flat: DataFrame) -> DataFrame:
+    """Long-form entries of meter rows: metered detail readings of non-cell devices."""
+    meters = R.details(flat).filter(~_cell(flat) & (F.col("remark") == F.lit(C.REMARK_METER)))
+    return meters.select(
         F.lit("meter").alias("family"),
         C.join_name(F.lit("em"), F.col("station_id"), F.col("equipment_id"), F.col("equipment_type")).alias(
             "table_name"
         ),
         F.lit(None).cast("string").alias("data_type"),
-        "ts",
-        "station_id",
-        "equipment_type",
-        "equipment_id",
-        "fields",
+        "ts", "station_id", "equipment_type", "equipment_id",
+        F.col("field_name").alias("name"), F.col("field_value").alias("value"), "seq",
     )
 
 
-def equipment_rows(flat: DataFrame) -> DataFrame:
-    """All non-cell detail readings, meters included, one wide row per device and timestamp."""
-    devices = R.details(flat).filter(~_cell_filter(flat))
-    wide = map_pivot(devices, EQUIPMENT_KEY)
-    return wide.select(
+def equipment_entries(flat: DataFrame) -> DataFrame:
+    """Long-form entries of equipment rows: every non-cell detail reading, meters included."""
+    devices = R.details(flat).filter(~_cell(flat))
+    return devices.select(
         F.lit("equipment").alias("family"),
         C.join_name(F.col("equipment_type"), F.col("station_id"), F.col("equipment_id")).alias("table_name"),
         F.col("equipment_type").alias("data_type"),
-        "ts",
-        "station_id",
-        "equipment_type",
-        "equipment_id",
-        "fields",
+        "ts", "station_id", "equipment_type", "equipment_id",
+        F.col("field_name").alias("name"), F.col("field_value").alias("value"), "seq",
+    )
+
+
+def cell_entries(flat: DataFrame) -> DataFrame:
+    """Long-form entries of cell rows: cell detail readings under names without the cell index."""
+    cells = R.details(flat).filter(_cell(flat))
+    return cells.select(
+        F.lit("cell").alias("family"),
+        C.join_name(F.lit("cell_info"), F.col("station_id"), F.col("equipment_id")).alias("table_name"),
+        F.lit("cell").alias("data_type"),
+        "ts", "station_id", F.lit("cell").alias("equipment_type"), "equipment_id",
+        C.strip_index(F.col("field_name")).alias("name"), F.col("field_value").alias("value"), "seq",
+    )
+
+
+def wide_entries(flat: DataFrame) -> DataFrame:
+    """Entries of all three families; a metered reading gives a meter and an equipment entry."""
+    return cell_entries(flat).unionByName(equipment_entries(flat)).unionByName(meter_entries(flat))
+
+
+def latest_entries(entries: DataFrame) -> DataFrame:
+    """One entry per row key and name: the value of the greatest ``seq`` (a null value still wins)."""
+    return entries.groupBy(*ENTRY_HEADER, "name").agg(
+        F.max_by(F.col("value"), F.col("seq")).alias("value"), F.max("seq").alias("seq")
     )
 
 
+def pivot_entries(entries: DataFrame, with_versions: bool = False) -> DataFrame:
+    """Wide rows from entries: ``fields`` maps each name to its latest value.
+
+    With ``with_versions`` a ``versions`` map keeps each name's ``seq``, which lets a
+    stored wide table merge newer entries later.
+    """
+    latest = latest_entries(entries)
+    aggs = [F.map_from_entries(F.collect_list(F.struct(F.col("name"), F.col("value")))).alias("fields")]
+    if with_versions:
+        aggs.append(F.map_from_entries(F.collect_list(F.struct(F.col("name"), F.col("seq")))).alias("versions"))
+    return latest.groupBy(*ENTRY_HEADER).agg(*aggs)
+
+
+def meter_rows(flat: DataFrame) -> DataFrame:
+    """Metered detail readings of non-cell devices, one wide row per meter and timestamp."""
+    return pivot_entries(meter_entries(flat))
+
+
+def equipment_rows(flat: DataFrame) -> DataFrame:
+    """All non-cell detail readings, meters included, one wide row per device and timestamp."""
+    return pivot_entries(equipment_entries(flat))
+
+
 def cell_rows(flat: DataFrame) -> DataFrame:
     """Battery-cell detail readings, one wide row per pack and timestamp.
 
@@ -77,23 +107,12 @@ def cell_rows(flat: DataFrame) -> DataFrame:
     ``volt`` entry holding the latest of them), so the per-cell values survive only in
     :func:`cell_voltages`.
     """
-    cells = R.details(flat).filter(_cell_filter(flat)).withColumn("_name", C.strip_index(F.col("field_name")))
-    wide = map_pivot(cells, CELL_KEY, name="_name")
-    return wide.select(
-        F.lit("cell").alias("family"),
-        C.join_name(F.lit("cell_info"), F.col("station_id"), F.col("equipment_id")).alias("table_name"),
-        F.lit("cell").alias("data_type"),
-        "ts",
-        "station_id",
-        F.lit("cell").alias("equipment_type"),
-        "equipment_id",
-        "fields",
-    )
+    return pivot_entries(cell_entries(flat))
 
 
 def wide_rows(flat: DataFrame) -> DataFrame:
-    """Cell, equipment and meter rows together; a metered reading lands in two families."""
-    return cell_rows(flat).unionByName(equipment_rows(flat)).unionByName(meter_rows(flat))
+    """Cell, equipment and meter rows together, pivoted in one pass over all entries."""
+    return pivot_entries(wide_entries(flat))
 
 
 # Properties a power converter row exposes as real columns.
@@ -120,7 +139,7 @@ def cell_voltages(flat: DataFrame) -> DataFrame:
     """Each cell's voltage per pack snapshot, keyed by the index the wide cell rows strip."""
     volt = (
         R.details(flat)
-        .filter(_cell_filter(flat) & F.col("field_name").rlike(r"^volt[0-9]+\z"))
+        .filter(_cell(flat) & F.col("field_name").rlike(r"^volt[0-9]+\z"))
         .withColumn("cell_index", F.regexp_extract(F.col("field_name"), r"^volt([0-9]+)\z", 1).try_cast("int"))
     )
     key = ["station_id", "equipment_id", "ts", "cell_index"]

@@ -172,3 +172,272 @@ def property_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def property_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return RP.property_outliers(_nested(spark, base_dir))
+
+
+# Reference SQL (DuckDB, over a view named ``readings``) stating what the jobs return.
+# Doubles print with a plain cast, which agrees with Spark for magnitudes in [0.001, 10^7).
+
+FLAT_READINGS_SQL = """
+SELECT seq,
+       coalesce(equip_info.station_id, '') AS station_id,
+       coalesce(equip_info.equipment_type, '') AS equipment_type,
+       coalesce(equip_info.equipment_id, '') AS equipment_id,
+       coalesce("timestamp", 0) AS ts,
+       coalesce(property_name, '') AS field_name,
+       CASE value_kind WHEN 1 THEN CAST(coalesce(analog, 0.0) AS VARCHAR)
+                       WHEN 2 THEN CAST(coalesce(digital, 0) AS VARCHAR)
+                       WHEN 3 THEN coalesce(literal, '') END AS field_value,
+       coalesce(channel.server_ip, '') AS server_ip,
+       CAST(coalesce(channel.server_port, 0) AS INTEGER) AS server_port,
+       coalesce(channel.client_ip, '') AS client_ip,
+       CAST(coalesce(channel.client_port, 0) AS INTEGER) AS client_port,
+       coalesce(equip_info.terminal_id, '') AS terminal_id,
+       coalesce(remark, '') AS remark,
+       coalesce(equip_info.cab, '') AS cab,
+       coalesce(equip_info.stack, '') AS stack,
+       coalesce(equip_info."cluster", '') AS "cluster",
+       coalesce(equip_info.pack, '') AS pack,
+       coalesce(equip_info.cell, '') AS cell
+FROM readings
+"""
+
+ALARM_RECORDS_SQL = f"""
+WITH flat AS ({FLAT_READINGS_SQL}),
+graded AS (
+  SELECT *, regexp_replace(field_name, '_[^_]*$', '') AS stem FROM flat
+  WHERE lower(remark) IN ('warn', 'fault'))
+SELECT seq, 'alarm' AS family,
+       'warn_' || station_id || '_' || equipment_id || '_' || equipment_type AS table_name,
+       'warn' AS data_type, ts, station_id, equipment_type, equipment_id, terminal_id,
+       CASE remark WHEN 'warn' THEN stem WHEN 'fault' THEN field_name ELSE '' END AS alarm_name,
+       CASE WHEN remark = 'warn' THEN
+              CASE WHEN field_value = '1' AND field_name = stem || '_3' THEN '1'
+                   WHEN field_value = '1' AND field_name = stem || '_2' THEN '2'
+                   WHEN field_value = '1' AND field_name = stem || '_1' THEN '3'
+                   ELSE '0' END
+            WHEN remark = 'fault' THEN field_value
+            ELSE '0' END AS alarm_level
+FROM graded
+"""
+
+SPLIT_ALARM_DETAIL_SQL = """
+SELECT seq, CASE WHEN lower(remark) IN ('warn', 'fault') THEN 'alarm' ELSE 'detail' END AS route
+FROM readings
+"""
+
+SPLIT_CELL_SQL = """
+SELECT seq, coalesce(equip_info.equipment_type = 'cell', false) AS is_cell FROM readings
+"""
+
+SELECT_VALUE_SQL = """
+SELECT seq, value_kind,
+       CASE value_kind WHEN 1 THEN CAST(coalesce(analog, 0.0) AS VARCHAR)
+                       WHEN 2 THEN CAST(coalesce(digital, 0) AS VARCHAR)
+                       WHEN 3 THEN coalesce(literal, '') END AS field_value
+FROM readings
+"""
+
+FILTER_METER_SQL = f"""
+WITH flat AS ({FLAT_READINGS_SQL})
+SELECT seq, station_id, equipment_type, equipment_id, ts, field_name, field_value
+FROM flat WHERE equipment_type <> 'cell' AND remark = 'em'
+"""
+
+WARN_LEVELS_SQL = f"""
+WITH flat AS ({FLAT_READINGS_SQL}),
+w AS (SELECT *, regexp_replace(field_name, '_[^_]*$', '') AS stem FROM flat WHERE remark = 'warn')
+SELECT seq, field_name, field_value, stem AS alarm_name,
+       CASE WHEN field_value = '1' AND field_name = stem || '_3' THEN '1'
+            WHEN field_value = '1' AND field_name = stem || '_2' THEN '2'
+            WHEN field_value = '1' AND field_name = stem || '_1' THEN '3'
+            ELSE '0' END AS alarm_level
+FROM w
+"""
+
+FAULT_LEVELS_SQL = f"""
+WITH flat AS ({FLAT_READINGS_SQL})
+SELECT seq, field_name AS alarm_name, field_value AS alarm_level FROM flat WHERE remark = 'fault'
+"""
+
+ALARM_COUNTS_DAILY_SQL = f"""
+WITH a AS ({ALARM_RECORDS_SQL})
+SELECT station_id, CAST(epoch_ms(ts) AS DATE) AS day, alarm_name, alarm_level,
+       count(*) AS records, count(DISTINCT (equipment_type, equipment_id)) AS devices
+FROM a GROUP BY ALL
+"""
+
+ALARM_TRANSITIONS_SQL = f"""
+WITH a AS ({ALARM_RECORDS_SQL}),
+o AS (SELECT *, lag(alarm_level) OVER w AS prev_level, row_number() OVER w AS rn
+      FROM a WINDOW w AS (PARTITION BY station_id, equipment_type, equipment_id, alarm_name ORDER BY ts, seq))
+SELECT seq, ts, station_id, equipment_type, equipment_id, alarm_name, prev_level, alarm_level
+FROM o WHERE rn = 1 OR prev_level IS DISTINCT FROM alarm_level
+"""
+
+ALARM_EPISODES_SQL = f"""
+WITH a AS ({ALARM_RECORDS_SQL}),
+f AS (SELECT *, alarm_level IS NOT NULL AND alarm_level <> '0' AS active,
+             row_number() OVER w AS rn
+      FROM a WINDOW w AS (PARTITION BY station_id, equipment_type, equipment_id, alarm_name ORDER BY ts, seq)),
+g AS (SELECT *, rn - row_number() OVER (PARTITION BY station_id, equipment_type, equipment_id, alarm_name, active
+                                       ORDER BY ts, seq) AS island
+      FROM f)
+SELECT arg_min(seq, rn) AS start_seq, station_id, equipment_type, equipment_id, alarm_name,
+       arg_min(ts, rn) AS start_ts, arg_max(ts, rn) AS end_ts, count(*) AS records
+FROM g WHERE active
+GROUP BY station_id, equipment_type, equipment_id, alarm_name, island
+"""
+
+ACTIVE_ALARM_BOARD_SQL = f"""
+WITH a AS ({ALARM_RECORDS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY station_id, equipment_type, equipment_id, alarm_name
+                                   ORDER BY ts DESC, seq DESC) AS rn FROM a)
+SELECT station_id, equipment_type, equipment_id, alarm_name, ts, seq, alarm_level
+FROM r WHERE rn = 1 AND alarm_level IS NOT NULL AND alarm_level <> '0'
+"""
+
+TOP_FAULT_CODES_SQL = f"""
+WITH flat AS ({FLAT_READINGS_SQL}),
+c AS (SELECT station_id, field_value AS fault_code, count(*) AS records FROM flat
+      WHERE remark = 'fault' AND field_value IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY station_id ORDER BY records DESC, fault_code) AS INTEGER)
+                AS rank FROM c)
+SELECT station_id, rank, fault_code, records FROM r WHERE rank <= 5
+"""
+
+TOP_ALARM_DEVICES_SQL = f"""
+WITH a AS ({ALARM_RECORDS_SQL}),
+c AS (SELECT station_id, equipment_type, equipment_id, count(*) AS active_records FROM a
+      WHERE alarm_level IS NOT NULL AND alarm_level <> '0' GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY active_records DESC, station_id, equipment_type, equipment_id)
+                     AS INTEGER) AS rank FROM c)
+SELECT rank, station_id, equipment_type, equipment_id, active_records FROM r WHERE rank <= 20
+"""
+
+LATEST_CHANNEL_SQL = f"""
+WITH flat AS ({FLAT_READINGS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY ts DESC, seq ASC) AS rn FROM flat)
+SELECT 'channel' AS family, 'channel_info_' || terminal_id AS table_name, 'channel_info' AS data_type,
+       station_id, seq, ts, terminal_id, server_ip, server_port, client_ip, client_port
+FROM r WHERE rn = 1
+"""
+
+CHANNEL_HISTORY_SQL = f"""
+WITH flat AS ({FLAT_READINGS_SQL} WHERE channel IS NOT NULL),
+o AS (SELECT *, lag((server_ip, server_port, client_ip, client_port)) OVER w AS prev,
+             row_number() OVER w AS rn
+      FROM flat WINDOW w AS (PARTITION BY terminal_id ORDER BY ts, seq))
+SELECT terminal_id, station_id, seq, ts, server_ip, server_port, client_ip, client_port
+FROM o WHERE rn = 1 OR prev IS DISTINCT FROM (server_ip, server_port, client_ip, client_port)
+"""
+
+METER_DAILY_ENERGY_SQL = f"""
+WITH flat AS ({FLAT_READINGS_SQL}),
+m AS (SELECT *, TRY_CAST(field_value AS DOUBLE) AS v, CAST(epoch_ms(ts) AS DATE) AS day FROM flat
+      WHERE remark = 'em' AND equipment_type <> 'cell' AND field_name IN ('energy_in', 'energy_out')),
+r AS (SELECT *, row_number() OVER (PARTITION BY station_id, equipment_id, field_name, day ORDER BY ts, seq) AS a,
+             row_number() OVER (PARTITION BY station_id, equipment_id, field_name, day
+                                ORDER BY ts DESC, seq DESC) AS b
+      FROM m WHERE v IS NOT NULL AND isfinite(v))
+SELECT station_id, equipment_id, field_name, day,
+       max(CASE WHEN a = 1 THEN v END) AS first_value, max(CASE WHEN b = 1 THEN v END) AS last_value,
+       max(CASE WHEN b = 1 THEN v END) - max(CASE WHEN a = 1 THEN v END) AS delta, count(*) AS readings
+FROM r GROUP BY ALL
+"""
+
+SILENT_DEVICES_SQL = f"""
+WITH flat AS ({FLAT_READINGS_SQL}),
+l AS (SELECT station_id, equipment_type, equipment_id, max(ts) AS last_ts FROM flat
+      WHERE ts <= {SILENT_AS_OF_MS} GROUP BY ALL)
+SELECT station_id, equipment_type, equipment_id, last_ts, {SILENT_AS_OF_MS} - last_ts AS silent_ms
+FROM l WHERE {SILENT_AS_OF_MS} - last_ts > 3600000
+"""
+
+REPORTING_GAPS_SQL = f"""
+WITH flat AS ({FLAT_READINGS_SQL}),
+t AS (SELECT DISTINCT station_id, equipment_type, equipment_id, ts FROM flat),
+o AS (SELECT *, lag(ts) OVER (PARTITION BY station_id, equipment_type, equipment_id ORDER BY ts) AS prev FROM t)
+SELECT station_id, equipment_type, equipment_id, prev AS gap_start, ts AS gap_end, ts - prev AS gap_ms
+FROM o WHERE prev IS NOT NULL AND ts - prev > 3600000
+"""
+
+LATE_READINGS_SQL = f"""
+WITH flat AS ({FLAT_READINGS_SQL}),
+o AS (SELECT *, max(ts) OVER (PARTITION BY terminal_id ORDER BY seq
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high FROM flat)
+SELECT seq, terminal_id, station_id, ts, high - ts AS lateness_ms FROM o WHERE high > ts + 600000
+"""
+
+TOP_STATIONS_SQL = """
+WITH c AS (SELECT coalesce(equip_info.station_id, '') AS station_id, count(*) AS readings FROM readings GROUP BY 1),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY readings DESC, station_id) AS INTEGER) AS rank,
+             readings / (SELECT count(*) FROM readings) AS share FROM c)
+SELECT rank, station_id, readings, share FROM r WHERE rank <= 10
+"""
+
+VALIDATE_READINGS_SQL = f"""
+SELECT seq, 'no_station' AS "check" FROM readings WHERE coalesce(equip_info.station_id, '') = ''
+UNION ALL SELECT seq, 'no_property' FROM readings WHERE coalesce(property_name, '') = ''
+UNION ALL SELECT seq, 'bad_kind' FROM readings WHERE value_kind IS NULL OR value_kind NOT IN (1, 2, 3)
+UNION ALL SELECT seq, 'future_time' FROM readings WHERE "timestamp" > {FUTURE_HORIZON_MS}
+UNION ALL SELECT seq, 'no_time' FROM readings WHERE coalesce("timestamp", 0) = 0
+"""
+
+READINGS_DEDUP_SQL = f"""
+WITH flat AS ({FLAT_READINGS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY station_id, equipment_type, equipment_id, ts, field_name,
+                                   field_value, server_ip, server_port, client_ip, client_port, terminal_id,
+                                   remark, cab, stack, "cluster", pack, cell ORDER BY seq) AS rn FROM flat)
+SELECT * EXCLUDE (rn) FROM r WHERE rn = 1
+"""
+
+PROPERTY_CATALOG_SQL = """
+SELECT coalesce(equip_info.equipment_type, '') AS equipment_type, coalesce(property_name, '') AS field_name,
+       count(*) AS readings,
+       count(DISTINCT (coalesce(equip_info.station_id, ''), coalesce(equip_info.equipment_id, ''))) AS devices,
+       list_sort(list_distinct(list(value_kind))) AS kinds,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM readings GROUP BY 1, 2
+"""
+
+DEVICE_LATEST_STATE_SQL = f"""
+WITH flat AS ({FLAT_READINGS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY station_id, equipment_type, equipment_id, field_name
+                                   ORDER BY ts DESC, seq DESC) AS rn
+      FROM flat WHERE lower(remark) NOT IN ('warn', 'fault'))
+SELECT station_id, equipment_type, equipment_id, field_name, ts, seq, field_value FROM r WHERE rn = 1
+"""
+
+CELL_VOLTAGES_SQL = f"""
+WITH flat AS ({FLAT_READINGS_SQL}),
+c AS (SELECT *, CAST(regexp_extract(field_name, '^volt([0-9]+)$', 1) AS INTEGER) AS cell_index FROM flat
+      WHERE lower(remark) NOT IN ('warn', 'fault') AND equipment_type = 'cell'
+        AND regexp_matches(field_name, '^volt[0-9]+$')),
+r AS (SELECT *, row_number() OVER (PARTITION BY station_id, equipment_id, ts, cell_index ORDER BY seq DESC) AS rn
+      FROM c)
+SELECT station_id, equipment_id, ts, cell_index, TRY_CAST(field_value AS DOUBLE) AS voltage FROM r WHERE rn = 1
+"""
+
+CELL_SPREAD_SQL = f"""
+WITH v AS ({CELL_VOLTAGES_SQL})
+SELECT station_id, equipment_id, ts, count(*) AS cells, min(voltage) AS v_min, max(voltage) AS v_max,
+       max(voltage) - min(voltage) AS spread
+FROM v WHERE voltage IS NOT NULL GROUP BY ALL
+"""
+
+STATION_DAILY_REPORT_SQL = f"""
+WITH flat AS ({FLAT_READINGS_SQL}),
+a AS ({ALARM_RECORDS_SQL}),
+e AS ({METER_DAILY_ENERGY_SQL}),
+d AS (SELECT station_id, CAST(epoch_ms(ts) AS DATE) AS day, count(*) AS readings,
+             count(DISTINCT (equipment_type, equipment_id)) AS devices,
+             count(*) FILTER (WHERE lower(remark) IN ('warn', 'fault')) AS alarm_records
+      FROM flat GROUP BY ALL),
+aa AS (SELECT station_id, CAST(epoch_ms(ts) AS DATE) AS day, count(*) AS active_alarms FROM a
+       WHERE alarm_level IS NOT NULL AND alarm_level <> '0' GROUP BY ALL),
+en AS (SELECT station_id, day, sum(delta) FILTER (WHERE field_name = 'energy_in') AS energy_in,
+              sum(delta) FILTER (WHERE field_name = 'energy_out') AS energy_out FROM e GROUP BY ALL)
+SELECT d.station_id, d.day, d.readings, d.devices, d.alarm_records, coalesce(aa.active_alarms, 0) AS active_alarms,
+       en.energy_in, en.energy_out
+FROM d LEFT JOIN aa USING (station_id, day) LEFT JOIN en USING (station_id, day)
+"""
