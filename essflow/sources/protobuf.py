@@ -234,10 +234,11 @@ def encode_readings(rows: DataFrame, keep: list[str]) -> DataFrame:
                     if v is not None:
                         setattr(m, n, v)
                 out.append(m.SerializeToString())
-            kept = [batch.column(batch.schema.get_field_index(c)) for c in keep]
+            kept = [batch.column(batch.schema.get_field_index(f"_keep_{c}")) for c in keep]
             yield pa.RecordBatch.from_arrays(kept + [pa.array(out, pa.binary())], names=keep + ["value"])
 
-    return rows.select(*keep, *names).mapInArrow(run, T.StructType(fields))
+    kept_cols = [F.col(c).alias(f"_keep_{c}") for c in keep]
+    return rows.select(*kept_cols, *names).mapInArrow(run, T.StructType(fields))
 
 
 def seq_column(partition="partition", offset="offset"):
