@@ -88,14 +88,22 @@ def message_class(name: str):
 READING_DECODED = T.StructType(schemas.READING_FIELDS)
 MESSAGE_DECODED = T.StructType(schemas.MESSAGE_FIELDS)
 
-_ARROW_EQUIP = pa.struct([(n, pa.string()) for n in _EQUIP_NAMES])
-_ARROW_CHANNEL = pa.struct([("server_ip", pa.string()), ("server_port", pa.int32()),
-                            ("client_ip", pa.string()), ("client_port", pa.int32())])
+def _struct(children: dict[str, tuple[list, pa.DataType]], valid: list[bool]) -> pa.StructArray:
+    arrays = [pa.array(vals, typ) for vals, typ in children.values()]
+    mask = pa.array([not v for v in valid], pa.bool_())
+    return pa.StructArray.from_arrays(arrays, names=list(children), mask=mask)
 
 
-def _channel_tuple(ch):
-    return {"server_ip": ch.server_ip, "server_port": ch.server_port,
-            "client_ip": ch.client_ip, "client_port": ch.client_port}
+def _channel_columns(channels, valid) -> pa.StructArray:
+    ip_s, port_s, ip_c, port_c = [], [], [], []
+    for ch in channels:
+        if ch is None:
+            ip_s.append(None), port_s.append(None), ip_c.append(None), port_c.append(None)
+        else:
+            ip_s.append(ch.server_ip), port_s.append(ch.server_port)
+            ip_c.append(ch.client_ip), port_c.append(ch.client_port)
+    return _struct({"server_ip": (ip_s, pa.string()), "server_port": (port_s, pa.int32()),
+                    "client_ip": (ip_c, pa.string()), "client_port": (port_c, pa.int32())}, valid)
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordBatch]:
@@ -134,55 +142,42 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa
 
 
 def _reading_columns(msgs) -> dict[str, pa.Array]:
-    equip, chan, ts, prop, kind, analog, digital, literal, remark = ([] for _ in range(9))
+    valid = [m is not None for m in msgs]
+    equip = {n: [] for n in _EQUIP_NAMES}
     for m in msgs:
-        if m is None:
-            for col in (equip, chan, ts, prop, kind, analog, digital, literal, remark):
-                col.append(None)
-            continue
-        e = m.equip_info
-        equip.append({n: getattr(e, n) for n in _EQUIP_NAMES})
-        chan.append(_channel_tuple(m.channel))
-        ts.append(m.timestamp)
-        prop.append(m.property_name)
-        kind.append(m.value_kind)
-        analog.append(m.analog)
-        digital.append(m.digital)
-        literal.append(m.literal)
-        remark.append(m.remark)
+        e = m.equip_info if m is not None else None
+        for n, col in equip.items():
+            col.append(getattr(e, n) if e is not None else None)
+
+    def field(name):
+        return [getattr(m, name) if m is not None else None for m in msgs]
+
     return {
-        "equip_info": pa.array(equip, _ARROW_EQUIP),
-        "channel": pa.array(chan, _ARROW_CHANNEL),
-        "timestamp": pa.array(ts, pa.int64()),
-        "property_name": pa.array(prop, pa.string()),
-        "value_kind": pa.array(kind, pa.int32()),
-        "analog": pa.array(analog, pa.float64()),
-        "digital": pa.array(digital, pa.int64()),
-        "literal": pa.array(literal, pa.string()),
-        "remark": pa.array(remark, pa.string()),
+        "equip_info": _struct({n: (v, pa.string()) for n, v in equip.items()}, valid),
+        "channel": _channel_columns([m.channel if m is not None else None for m in msgs], valid),
+        "timestamp": pa.array(field("timestamp"), pa.int64()),
+        "property_name": pa.array(field("property_name"), pa.string()),
+        "value_kind": pa.array(field("value_kind"), pa.int32()),
+        "analog": pa.array(field("analog"), pa.float64()),
+        "digital": pa.array(field("digital"), pa.int64()),
+        "literal": pa.array(field("literal"), pa.string()),
+        "remark": pa.array(field("remark"), pa.string()),
     }
 
 
 def _message_columns(msgs) -> dict[str, pa.Array]:
-    rule, station, terminal, ts, chan, payload = ([] for _ in range(6))
-    for m in msgs:
-        if m is None:
-            for col in (rule, station, terminal, ts, chan, payload):
-                col.append(None)
-            continue
-        rule.append(m.rule_key)
-        station.append(m.station_id)
-        terminal.append(m.terminal_id)
-        ts.append(m.timestamp)
-        chan.append(_channel_tuple(m.channel))
-        payload.append(m.payload)
+    valid = [m is not None for m in msgs]
+
+    def field(name):
+        return [getattr(m, name) if m is not None else None for m in msgs]
+
     return {
-        "rule_key": pa.array(rule, pa.string()),
-        "station_id": pa.array(station, pa.string()),
-        "terminal_id": pa.array(terminal, pa.string()),
-        "timestamp": pa.array(ts, pa.int64()),
-        "channel": pa.array(chan, _ARROW_CHANNEL),
-        "payload": pa.array(payload, pa.binary()),
+        "rule_key": pa.array(field("rule_key"), pa.string()),
+        "station_id": pa.array(field("station_id"), pa.string()),
+        "terminal_id": pa.array(field("terminal_id"), pa.string()),
+        "timestamp": pa.array(field("timestamp"), pa.int64()),
+        "channel": _channel_columns([m.channel if m is not None else None for m in msgs], valid),
+        "payload": pa.array(field("payload"), pa.binary()),
     }
 
 
