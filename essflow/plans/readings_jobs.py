@@ -49,7 +49,16 @@ def filter_meter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_readings(spark: SparkSession, base_dir: str, horizon_ms: int = FUTURE_HORIZON_MS) -> DataFrame:
-    return R.validate_readings(_nested(spark, base_dir), horizon_ms)
+    """Failed checks per reading, written to a quarantine table; passing readings are written on."""
+    from essflow.session import run_folder
+
+    run = run_folder(spark, "validate_readings")
+    nested = _nested(spark, base_dir)
+    failed = R.validate_readings(nested, horizon_ms)
+    failed.write.parquet(f"{run}/quarantine")
+    checks = spark.read.parquet(f"{run}/quarantine")
+    nested.join(checks.select("seq").distinct(), "seq", "left_anti").write.parquet(f"{run}/readings")
+    return checks.select("seq", "check")
 
 
 def readings_dedup(spark: SparkSession, base_dir: str) -> DataFrame:

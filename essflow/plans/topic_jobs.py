@@ -8,16 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 from essflow.operators import feed as FD
 from essflow.operators import messages as M
 from essflow.operators import readings as R
-from essflow.sources import protobuf as PB
+from essflow.session import run_folder
+from essflow.sinks.topic import write_topic_files
 from essflow.sources import tables
 
 
+# Topic the published readings go to.
+READING_TOPIC = "telemetry.kv"
+
+
+def _decode_and_set_aside(spark: SparkSession, base_dir: str) -> str:
+    """Decode the reading topic once; decoded readings and rejects go to their own tables."""
+    run = run_folder(spark, "decode_readings")
+    decoded = FD.decode_feed(tables.reading_feed(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    FD.decoded_readings(decoded).write.parquet(f"{run}/readings")
+    FD.rejected_records(decoded).write.parquet(f"{run}/rejects")
+    decoded.unpersist()
+    return run
+
+
 def decode_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FD.decoded_readings(FD.decode_feed(tables.reading_feed(spark, base_dir)))
+    """Decoded readings of the reading topic; undecodable records are set aside in a rejects table."""
+    run = _decode_and_set_aside(spark, base_dir)
+    return spark.read.parquet(f"{run}/readings").select(*FD.READING_OUT)
 
 
 def feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FD.rejected_records(FD.decode_feed(tables.reading_feed(spark, base_dir)))
+    """The rejects table of the decoding job: null and undecodable records with their bytes."""
+    run = _decode_and_set_aside(spark, base_dir)
+    return spark.read.parquet(f"{run}/rejects").select("seq", "partition", "offset", "reason", "value")
 
 
 def redelivered_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,7 +48,7 @@ def partition_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def arrival_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FD.arrival_lag_quantiles(decode_readings(spark, base_dir))
+    return FD.arrival_lag_quantiles(FD.decoded_readings(FD.decode_feed(tables.reading_feed(spark, base_dir))))
 
 
 def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,8 +65,16 @@ def expand_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bad message records and failing rules, written to a rejects table; good readings go on."""
+    run = run_folder(spark, "quarantine")
     decoded, pairs = _pairs(spark, base_dir)
-    return M.record_rejects(decoded).unionByName(M.rule_rejects(pairs))
+    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
+    M.record_rejects(decoded).unionByName(M.rule_rejects(pairs)).write.parquet(f"{run}/rejects")
+    M.expanded_readings(pairs).write.parquet(f"{run}/readings")
+    pairs.unpersist()
+    return spark.read.parquet(f"{run}/rejects").select(
+        "seq", "partition", "offset", "rule_key", "property_name", "reason"
+    )
 
 
 def rule_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,8 +89,14 @@ def message_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publish_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Expanded readings encoded as reading-topic records keyed by gateway."""
-    return M.publish_records(expand_messages(spark, base_dir))
+    """Expanded readings encoded as reading-topic records keyed by gateway, written to the topic.
+
+    The topic here is stored as Parquet under the run folder; ``sinks.topic.write_kafka``
+    produces the same records to a live topic.
+    """
+    path = f"{run_folder(spark, 'publish_readings')}/topic"
+    write_topic_files(M.publish_records(expand_messages(spark, base_dir)), path, READING_TOPIC)
+    return spark.read.parquet(path).select("seq", "property_name", "key", "value")
 
 
 # Reference SQL (DuckDB, over a view named ``reading_feed``) stating what the jobs return.
