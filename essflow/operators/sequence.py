@@ -43,12 +43,13 @@ def with_previous(
     """
     base = df.withColumn("_chunk", chunk)
     w = Window.partitionBy(*group, "_chunk").orderBy(*order)
-    inner = base.withColumn("_rn", F.row_number().over(w))
+    inner = base.withColumn("_rn", F.row_number().over(w)).withColumn(
+        "_tail", F.lead(F.lit(1)).over(w).isNull()
+    )
     for c in carry:
         inner = inner.withColumn(f"_lag_{c}", F.lag(c).over(w))
-    last_in_chunk = base.groupBy(*group, "_chunk").agg(
-        F.max_by(F.struct(*carry), F.struct(*order)).alias("_last")
-    )
+    # The summary comes from the windowed rows themselves, so the scan and shuffle are shared.
+    last_in_chunk = inner.filter(F.col("_tail")).select(*group, "_chunk", F.struct(*carry).alias("_last"))
     wc = Window.partitionBy(*group).orderBy("_chunk")
     summary = last_in_chunk.select(*group, "_chunk", F.lag("_last").over(wc).alias("_before"))
     joined = _summary_join(inner, summary, group)
@@ -56,7 +57,7 @@ def with_previous(
     out = joined.withColumn("_first", head & F.col("_before").isNull())
     for c in carry:
         out = out.withColumn(f"prev_{c}", F.when(head, F.col("_before")[c]).otherwise(F.col(f"_lag_{c}")))
-    return out.drop("_rn", "_before", "_chunk", *[f"_lag_{c}" for c in carry])
+    return out.drop("_rn", "_tail", "_before", "_chunk", *[f"_lag_{c}" for c in carry])
 
 
 def with_last_marked(
@@ -65,18 +66,18 @@ def with_last_marked(
     """Add ``mark_<c>``: the values of the latest row at or before this one whose ``mark`` is true."""
     base = df.withColumn("_chunk", chunk)
     marked = F.when(F.col(mark), F.struct(*carry))
-    w = Window.partitionBy(*group, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    inner = base.withColumn("_in", F.last(marked, ignorenulls=True).over(w))
-    per_chunk = base.groupBy(*group, "_chunk").agg(
-        F.max_by(F.struct(*carry), F.when(F.col(mark), F.struct(*order))).alias("_last")
-    )
+    w = Window.partitionBy(*group, "_chunk").orderBy(*order)
+    inner = base.withColumn(
+        "_in", F.last(marked, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("_tail", F.lead(F.lit(1)).over(w).isNull())
+    per_chunk = inner.filter(F.col("_tail")).select(*group, "_chunk", F.col("_in").alias("_last"))
     wc = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     summary = per_chunk.select(*group, "_chunk", F.last("_last", ignorenulls=True).over(wc).alias("_before"))
     joined = _summary_join(inner, summary, group)
     out = joined
     for c in carry:
         out = out.withColumn(f"mark_{c}", F.coalesce(F.col("_in")[c], F.col("_before")[c]))
-    return out.drop("_in", "_before", "_chunk")
+    return out.drop("_in", "_tail", "_before", "_chunk")
 
 
 def with_running_max(
@@ -84,10 +85,16 @@ def with_running_max(
 ) -> DataFrame:
     """Add ``name``: the greatest ``value`` among earlier rows of the group (null for the first)."""
     base = df.withColumn("_chunk", chunk)
-    w = Window.partitionBy(*group, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    inner = base.withColumn("_in", F.max(value).over(w))
-    per_chunk = base.groupBy(*group, "_chunk").agg(F.max(value).alias("_m"))
+    w = Window.partitionBy(*group, "_chunk").orderBy(*order)
+    inner = (
+        base.withColumn("_in", F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_upto", F.max(value).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_tail", F.lead(F.lit(1)).over(w).isNull())
+    )
+    per_chunk = inner.filter(F.col("_tail")).select(*group, "_chunk", F.col("_upto").alias("_m"))
     wc = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     summary = per_chunk.select(*group, "_chunk", F.max("_m").over(wc).alias("_before"))
     joined = _summary_join(inner, summary, group)
-    return joined.withColumn(name, F.greatest(F.col("_in"), F.col("_before"))).drop("_in", "_before", "_chunk")
+    return joined.withColumn(name, F.greatest(F.col("_in"), F.col("_before"))).drop(
+        "_in", "_upto", "_tail", "_before", "_chunk"
+    )

@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from essflow.session import ensure_checkpoint_dir
+
 # Hash buckets of an upserted table; a merge rewrites only the buckets it touches.
 UPSERT_BUCKETS = 64
 
@@ -71,6 +73,7 @@ def upsert(
     else:
         combined = incoming
     merged = merge(combined.drop("_bucket")).withColumn("_bucket", _bucket(key, buckets))
+    ensure_checkpoint_dir(spark)
     fixed = merged.checkpoint(eager=True)
     (
         fixed.repartition("_bucket")

@@ -24,8 +24,13 @@ def read_kafka(
     starting_offsets: str = "earliest",
     stream: bool = True,
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """A Kafka topic as records with ``key, value, topic, partition, offset, timestamp``."""
+    """A Kafka topic as records with ``key, value, topic, partition, offset, timestamp``.
+
+    ``min_partitions`` splits large topic partitions into several Spark tasks, so
+    decoding runs wider than the topic's partition count.
+    """
     reader = spark.readStream if stream else spark.read
     reader = (
         reader.format("kafka")
@@ -35,6 +40,8 @@ def read_kafka(
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", "true")
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     if stream and max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     df = reader.load()

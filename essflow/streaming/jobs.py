@@ -38,6 +38,13 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict, name: str, output_mode
     return writer
 
 
+def start_console_job(df: DataFrame, checkpoint: str, trigger: dict = AVAILABLE_NOW, rows: int = 20,
+                      name: str | None = None) -> StreamingQuery:
+    """Print every micro-batch of a stream, as the original jobs print their records."""
+    return _start(df, checkpoint, trigger, name).format("console").option("numRows", str(rows)).option(
+        "truncate", "false").start()
+
+
 def start_reading_job(records: DataFrame, out: str, checkpoint: str, trigger: dict = AVAILABLE_NOW,
                       name: str | None = None) -> StreamingQuery:
     """Decode and flatten every record; write flat readings, alarm and detail outputs and rejects."""
