@@ -50,3 +50,41 @@ def sorted_squares(series: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("series_id").orderBy("square", "seq")
     return squares.select("series_id", F.row_number().over(w).cast("bigint").alias("rank"), "seq", "square")
+
+
+# Samples per day: 5-minute energy intervals and 1-minute current samples.
+INTERVALS_PER_DAY = 288
+SAMPLES_PER_DAY = 1440
+
+
+def energy_daily_totals(series: DataFrame) -> DataFrame:
+    """Per energy series and day of its week: total Wh, intervals reported and intervals at zero."""
+    return (
+        series.withColumn("day", F.floor(F.col("seq") / INTERVALS_PER_DAY).cast("int"))
+        .groupBy("series_id", "day")
+        .agg(
+            F.sum("value").cast("bigint").alias("energy_wh"),
+            F.count("value").alias("intervals"),
+            F.count(F.when(F.col("value") == 0, 1)).alias("zero_intervals"),
+        )
+    )
+
+
+def pack_charge_daily(series: DataFrame) -> DataFrame:
+    """Per pack current series and day: charge and discharge in mAh and the peak currents in mA.
+
+    Samples are one minute apart, so a sample of ``i`` mA moves ``i / 60`` mAh.
+    """
+    v = F.col("value")
+    return (
+        series.filter(v.isNotNull())
+        .withColumn("day", F.floor(F.col("seq") / SAMPLES_PER_DAY).cast("int"))
+        .groupBy("series_id", "day")
+        .agg(
+            F.count(F.lit(1)).alias("samples"),
+            (F.sum(F.when(v > 0, v).otherwise(0)) / 60.0).alias("charge_mah"),
+            (F.sum(F.when(v < 0, -v).otherwise(0)) / 60.0).alias("discharge_mah"),
+            F.max(F.when(v > 0, v)).alias("peak_charge_ma"),
+            F.max(F.when(v < 0, -v)).alias("peak_discharge_ma"),
+        )
+    )

@@ -19,6 +19,14 @@ def sorted_squares(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.sorted_squares(tables.pack_currents(spark, base_dir))
 
 
+def energy_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return S.energy_daily_totals(tables.energy_intervals(spark, base_dir))
+
+
+def pack_charge_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return S.pack_charge_daily(tables.pack_currents(spark, base_dir))
+
+
 # Reference SQL (DuckDB, over views ``energy_intervals`` and ``pack_currents``), by brute force.
 
 SHORTEST_RUN_SQL = f"""
@@ -38,3 +46,18 @@ SELECT series_id,
        seq, CAST(CAST(value AS HUGEINT) * value AS BIGINT) AS square
 FROM pack_currents WHERE value IS NOT NULL
 """
+
+ENERGY_DAILY_TOTALS_SQL = """
+SELECT series_id, CAST(floor(seq / 288) AS INTEGER) AS day, CAST(sum(value) AS BIGINT) AS energy_wh,
+       count(value) AS intervals, count(*) FILTER (WHERE value = 0) AS zero_intervals
+FROM energy_intervals GROUP BY 1, 2
+"""
+
+PACK_CHARGE_DAILY_SQL = """
+SELECT series_id, CAST(floor(seq / 1440) AS INTEGER) AS day, count(*) AS samples,
+       coalesce(sum(value) FILTER (WHERE value > 0), 0) / 60.0 AS charge_mah,
+       coalesce(sum(-value) FILTER (WHERE value < 0), 0) / 60.0 AS discharge_mah,
+       max(value) FILTER (WHERE value > 0) AS peak_charge_ma,
+       max(-value) FILTER (WHERE value < 0) AS peak_discharge_ma
+FROM pack_currents WHERE value IS NOT NULL GROUP BY 1, 2
+"""

@@ -40,6 +40,8 @@ CASES = [
     (TJ.redelivered_records, TJ.REDELIVERED_RECORDS_SQL),
     (SJ.shortest_run, SJ.SHORTEST_RUN_SQL),
     (SJ.sorted_squares, SJ.SORTED_SQUARES_SQL),
+    (SJ.energy_daily_totals, SJ.ENERGY_DAILY_TOTALS_SQL),
+    (SJ.pack_charge_daily, SJ.PACK_CHARGE_DAILY_SQL),
 ]
 
 
