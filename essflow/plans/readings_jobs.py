@@ -183,7 +183,7 @@ def property_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return RP.property_outliers(_nested(spark, base_dir))
 
 
-# Reference SQL (DuckDB, over a view named ``readings``) stating what the jobs return.
+# Expected-result SQL (DuckDB, over a view named ``readings``) stating what the jobs return.
 # Doubles print with a plain cast, which agrees with Spark for magnitudes in [0.001, 10^7).
 
 FLAT_READINGS_SQL = """

@@ -27,7 +27,7 @@ def pack_charge_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.pack_charge_daily(tables.pack_currents(spark, base_dir))
 
 
-# Reference SQL (DuckDB, over views ``energy_intervals`` and ``pack_currents``), by brute force.
+# Expected-result SQL (DuckDB, over views ``energy_intervals`` and ``pack_currents``), by brute force.
 
 SHORTEST_RUN_SQL = f"""
 WITH v AS (SELECT series_id, row_number() OVER (PARTITION BY series_id ORDER BY seq) AS i,

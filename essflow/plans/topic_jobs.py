@@ -99,7 +99,7 @@ def publish_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("seq", "property_name", "key", "value")
 
 
-# Reference SQL (DuckDB, over a view named ``reading_feed``) stating what the jobs return.
+# Expected-result SQL (DuckDB, over a view named ``reading_feed``) stating what the jobs return.
 
 PARTITION_SUMMARY_SQL = """
 SELECT "partition", count(*) AS records, count(*) FILTER (WHERE value IS NULL) AS null_values,

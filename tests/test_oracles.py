@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly the rows of that SQL."""
+"""Each job with expected-result SQL returns exactly the rows of that SQL."""
 
 import pytest
 
@@ -47,7 +47,7 @@ CASES = [
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, tables, job, sql):
+def test_job_matches_expected_sql(spark, tables, job, sql):
     base = data_dir(tables)
     ok, diff = same_rows(rows_of_spark(job(spark, base)), rows_of_duck(duck(base), sql))
     assert ok, diff
