@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from essflow.functions import columns as C
@@ -84,14 +85,15 @@ def late_readings(flat: DataFrame, delay_ms: int = 600_000) -> DataFrame:
 
 def top_stations(nested: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` stations sending the most readings, with their share of all readings."""
-    counts = nested.groupBy(F.coalesce(F.col("equip_info.station_id"), F.lit("")).alias("station_id")).agg(
-        F.count(F.lit(1)).alias("readings")
+    counts = (
+        nested.groupBy(F.coalesce(F.col("equip_info.station_id"), F.lit("")).alias("station_id"))
+        .agg(F.count(F.lit(1)).alias("readings"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # One row per station is kept, so the total is summed from it instead of a second scan.
     total = counts.select(F.sum("readings")).scalar()
     order = [F.col("readings").desc(), F.col("station_id").asc()]
     top = counts.orderBy(*order).limit(k)
-    from pyspark.sql import Window
-
     return top.select(
         F.row_number().over(Window.orderBy(*order)).alias("rank"),
         "station_id",
