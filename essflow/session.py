@@ -59,3 +59,28 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/essflow-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+# Target bytes of one shuffle partition and of one input split.
+SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
+INPUT_SPLIT_BYTES = 256 * 1024 * 1024
+
+
+def cluster_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of stored tables.
+
+    Shuffle partitions are sized so each holds about 256 MB before adaptive execution
+    coalesces small ones, never fewer than three waves of tasks; skewed partitions are
+    split at runtime, and broadcast joins are left to runtime sizes.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // SHUFFLE_PARTITION_BYTES))
+    return {
+        **{k: v for k, v in DEFAULT_CONF.items()},
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(INPUT_SPLIT_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SHUFFLE_PARTITION_BYTES // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(SHUFFLE_PARTITION_BYTES),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
