@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from essflow.functions import columns as C
-from essflow.operators import alarms as A
 from essflow.operators import readings as R
 from essflow.operators import sequence
 from essflow.operators.joins import join_small

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from essflow.operators import feed as FD
 from essflow.operators import messages as M
-from essflow.operators import readings as R
 from essflow.session import run_folder
 from essflow.sinks.topic import write_topic_files
 from essflow.sources import tables

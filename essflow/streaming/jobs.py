@@ -30,12 +30,9 @@ AVAILABLE_NOW = {"availableNow": True}
 MAX_CLOCK_LEAD_MS = 86_400_000
 
 
-def _start(df: DataFrame, checkpoint: str, trigger: dict, name: str, output_mode: str = "append", **sink_opts):
+def _start(df: DataFrame, checkpoint: str, trigger: dict, name: str | None, output_mode: str = "append"):
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode).trigger(**trigger)
-    writer = writer.queryName(name) if name else writer
-    for k, v in sink_opts.items():
-        writer = writer.option(k, v)
-    return writer
+    return writer.queryName(name) if name else writer
 
 
 def start_console_job(df: DataFrame, checkpoint: str, trigger: dict = AVAILABLE_NOW, rows: int = 20,

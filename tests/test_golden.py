@@ -1,7 +1,6 @@
 """Hand-worked cases for each branch of the reading rules."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from builders import flat_df, flat_row, reading, readings_df
 from essflow.operators import alarms as A

@@ -12,7 +12,6 @@ from essflow import schemas
 from essflow.operators import alarms as A
 from essflow.operators import channels as CH
 from essflow.operators import feed as FD
-from essflow.operators import messages as M
 from essflow.operators import readings as R
 from essflow.plans import topic_jobs as TJ
 from essflow.sinks import tables as sink
