@@ -98,3 +98,30 @@ def with_running_max(
     return joined.withColumn(name, F.greatest(F.col("_in"), F.col("_before"))).drop(
         "_in", "_upto", "_tail", "_before", "_chunk"
     )
+
+
+def rank_within(df: DataFrame, group: list[str], order: list[str], name: str) -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its group in ``order``.
+
+    The rows are range-partitioned on (group, order), so a hot group is spread over
+    several tasks in sorted pieces. Each piece numbers its own rows, and a per-piece
+    row count (one row per group and piece) gives the offset of every piece. ``order``
+    must be unique within a group.
+
+    The piece count is fixed from ``spark.sql.shuffle.partitions`` so that adaptive
+    execution never coalesces pieces; both uses of the sorted rows then number their
+    pieces alike (range boundaries are sampled deterministically from the same input).
+    """
+    pieces = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(pieces, *group, *order).withColumn("_piece", F.spark_partition_id())
+    w = Window.partitionBy(*group, "_piece").orderBy(*order)
+    local = ordered.withColumn("_local", F.row_number().over(w)).withColumn(
+        "_tail", F.lead(F.lit(1)).over(w).isNull()
+    )
+    sizes = local.filter(F.col("_tail")).select(*group, "_piece", F.col("_local").alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group, "_piece", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    ranked = local.join(offsets, [*group, "_piece"], "left")
+    return ranked.withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint")).drop(
+        "_piece", "_local", "_tail", "_offset"
+    )

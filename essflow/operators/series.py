@@ -3,9 +3,9 @@
 * shortest run: the fewest consecutive values of a series whose sum reaches a target.
 * sorted squares: the squares of signed samples of a series in ascending order.
 
-Both are window jobs: one shuffle on ``series_id``, then sorts within each series.
-A series is one device's week of intervals or samples, so a series is bounded by
-time, not by the size of the fleet.
+The shortest run is a window job per series (an energy series is one device's week
+of 5-minute intervals, so it is bounded by time). Sorted squares are ranked by a
+distributed sort, so even a very long current series is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from essflow.operators import sequence
+
 
 def shortest_run(series: DataFrame, target: int) -> DataFrame:
     """Per series, the fewest consecutive non-null values summing to at least ``target``; 0 if none.
@@ -48,8 +50,8 @@ def sorted_squares(series: DataFrame) -> DataFrame:
     squares = series.filter(F.col("value").isNotNull()).select(
         "series_id", "seq", (F.col("value").cast("bigint") * F.col("value").cast("bigint")).alias("square")
     )
-    w = Window.partitionBy("series_id").orderBy("square", "seq")
-    return squares.select("series_id", F.row_number().over(w).cast("bigint").alias("rank"), "seq", "square")
+    ranked = sequence.rank_within(squares, ["series_id"], ["square", "seq"], "rank")
+    return ranked.select("series_id", "rank", "seq", "square")
 
 
 # Samples per day: 5-minute energy intervals and 1-minute current samples.
