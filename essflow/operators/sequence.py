@@ -100,13 +100,13 @@ def with_running_max(
     )
 
 
-def rank_within(df: DataFrame, group: list[str], order: list[str], name: str) -> DataFrame:
-    """Add ``name``: the 1-based position of each row within its group in ``order``.
+def running_sums(df: DataFrame, group: list[str], order: list[str], sums: dict[str, Column]) -> DataFrame:
+    """Add one column per entry of ``sums``: the running total of its expression, this row included.
 
     The rows are range-partitioned on (group, order), so a hot group is spread over
-    several tasks in sorted pieces. Each piece numbers its own rows, and a per-piece
-    row count (one row per group and piece) gives the offset of every piece. ``order``
-    must be unique within a group.
+    several tasks in sorted pieces. Each piece sums its own rows, and the per-piece
+    totals (one row per group and piece) give the offset of every piece. Rows equal in
+    (group, order) must be equal in the summed expressions.
 
     The piece count is fixed from ``spark.sql.shuffle.partitions`` so that adaptive
     execution never coalesces pieces; both uses of the sorted rows then number their
@@ -115,13 +115,22 @@ def rank_within(df: DataFrame, group: list[str], order: list[str], name: str) ->
     pieces = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(pieces, *group, *order).withColumn("_piece", F.spark_partition_id())
     w = Window.partitionBy(*group, "_piece").orderBy(*order)
-    local = ordered.withColumn("_local", F.row_number().over(w)).withColumn(
-        "_tail", F.lead(F.lit(1)).over(w).isNull()
-    )
-    sizes = local.filter(F.col("_tail")).select(*group, "_piece", F.col("_local").alias("_n"))
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    local = ordered.withColumn("_tail", F.lead(F.lit(1)).over(w).isNull())
+    for name, expr in sums.items():
+        local = local.withColumn(f"_local_{name}", F.sum(expr).over(upto))
+    totals = local.filter(F.col("_tail")).select(*group, "_piece", *[F.col(f"_local_{n}").alias(f"_n_{n}") for n in sums])
     before = Window.partitionBy(*group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group, "_piece", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    ranked = local.join(offsets, [*group, "_piece"], "left")
-    return ranked.withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint")).drop(
-        "_piece", "_local", "_tail", "_offset"
+    offsets = totals.select(
+        *group, "_piece", *[F.coalesce(F.sum(f"_n_{n}").over(before), F.lit(0)).alias(f"_offset_{n}") for n in sums]
     )
+    out = local.join(offsets, [*group, "_piece"], "left")
+    for name in sums:
+        out = out.withColumn(name, F.col(f"_local_{name}") + F.col(f"_offset_{name}"))
+    return out.drop("_piece", "_tail", *[f"_local_{n}" for n in sums], *[f"_offset_{n}" for n in sums])
+
+
+def rank_within(df: DataFrame, group: list[str], order: list[str], name: str) -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its group in ``order`` (unique per group)."""
+    ranked = running_sums(df, group, order, {name: F.lit(1)})
+    return ranked.withColumn(name, F.col(name).cast("bigint"))

@@ -3,14 +3,13 @@
 * shortest run: the fewest consecutive values of a series whose sum reaches a target.
 * sorted squares: the squares of signed samples of a series in ascending order.
 
-The shortest run is a window job per series (an energy series is one device's week
-of 5-minute intervals, so it is bounded by time). Sorted squares are ranked by a
-distributed sort, so even a very long current series is spread over many tasks.
+Both are built from distributed running totals over a range-partitioned sort, so even
+a very long series is spread over many tasks instead of being sorted by one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from essflow.operators import sequence
@@ -19,10 +18,15 @@ from essflow.operators import sequence
 def shortest_run(series: DataFrame, target: int) -> DataFrame:
     """Per series, the fewest consecutive non-null values summing to at least ``target``; 0 if none.
 
-    Values must be non-negative and ``target`` positive, otherwise the job fails. With
-    ``p`` the running sum and ``i`` the position, the shortest run ending at ``i`` starts
-    after the last position ``j`` whose running sum is at most ``p - target``; that ``j``
-    is a range window over ``p``, so no self-join or per-row loop is needed.
+    Values must be non-negative and ``target`` positive, otherwise the job fails.
+
+    With ``i`` the position of a value and ``p`` the running sum up to it, the shortest
+    run ending at ``i`` starts after the last position ``j`` whose running sum is at
+    most ``p - target``. Running sums never decrease, so ``j`` is the number of
+    positions ``j >= 1`` with ``p_j <= p_i - target``: a running count over the running
+    sums and the targets ``p_i - target`` sorted together. Positions, running sums and
+    that count are all distributed running totals, so no series is ever held by a
+    single task, however long it is.
     """
     if target <= 0:
         raise ValueError(f"target must be positive, got {target}")
@@ -33,16 +37,25 @@ def shortest_run(series: DataFrame, target: int) -> DataFrame:
             F.raise_error(F.concat(F.lit("negative value in series "), F.col("series_id")))
         ),
     )
-    by_seq = Window.partitionBy("series_id").orderBy("seq")
-    running = checked.select(
-        "series_id",
-        F.row_number().over(by_seq).cast("bigint").alias("i"),
-        F.sum("value").over(by_seq.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint").alias("p"),
+    prefix = sequence.running_sums(
+        checked, ["series_id"], ["seq"], {"i": F.lit(1).cast("bigint"), "p": F.col("value").cast("bigint")}
+    ).select("series_id", "i", "p")
+    # Running sums as points (kind 0) and each reachable target as a query (kind 1); at equal
+    # keys the points sort first, so a query counts every point with p_j <= p_i - target.
+    points = prefix.select("series_id", F.col("p").alias("key"), F.lit(0).alias("kind"), "i")
+    queries = prefix.filter(F.col("p") >= target).select(
+        "series_id", (F.col("p") - F.lit(target)).alias("key"), F.lit(1).alias("kind"), "i"
+    )
+    counted = sequence.running_sums(
+        points.unionByName(queries), ["series_id"], ["key", "kind", "i"],
+        {"below": F.when(F.col("kind") == 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint")},
+    )
+    runs = counted.filter(F.col("kind") == 1).select("series_id", (F.col("i") - F.col("below")).alias("run"))
+    best = runs.groupBy("series_id").agg(F.min("run").alias("run"))
+    every = values.select("series_id").distinct()
+    return every.join(best, "series_id", "left").select(
+        "series_id", F.coalesce(F.col("run"), F.lit(0)).cast("bigint").alias("min_len")
     )
-    by_sum = Window.partitionBy("series_id").orderBy("p").rangeBetween(Window.unboundedPreceding, -target)
-    with_start = running.withColumn("j", F.max("i").over(by_sum))
-    run = F.when(F.col("p") >= target, F.col("i") - F.coalesce(F.col("j"), F.lit(0)))
-    return with_start.groupBy("series_id").agg(F.coalesce(F.min(run), F.lit(0)).cast("bigint").alias("min_len"))
 
 
 def sorted_squares(series: DataFrame) -> DataFrame:
