@@ -20,16 +20,28 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch table over at least as many tasks as the cluster has cores.
+
+    Decoding is CPU-bound per record; a topic stored in few large files would otherwise
+    decode in few tasks. With enough input splits this adds nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "readings")
 
 
 def reading_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "reading_feed")
+    return spread(read_table(spark, base_dir, "reading_feed"))
 
 
 def message_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "message_feed")
+    return spread(read_table(spark, base_dir, "message_feed"))
 
 
 def parse_rules(spark: SparkSession, base_dir: str) -> DataFrame:
