@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from essflow.operators import alarms as A
+from essflow.operators import charge_warning as CW
 from essflow.operators import channels as CH
 from essflow.operators import readings as R
 from essflow.operators import reports as RP
 from essflow.operators import wide as W
-from essflow.session import run_folder
+from essflow.session import ensure_checkpoint_dir, run_folder
 from essflow.sources import tables
 
 # Moment and horizon used by the health jobs unless a caller passes its own.
@@ -182,6 +183,14 @@ def property_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return RP.property_outliers(_nested(spark, base_dir))
 
 
+def charge_warning_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charge-warning score of every pack snapshot, from a model trained on the other packs."""
+    flat = _flat(spark, base_dir)
+    labelled = CW.label_snapshots(CW.pack_snapshots(flat), A.alarm_records(flat))
+    ensure_checkpoint_dir(spark)
+    return CW.train_and_score(labelled.checkpoint(eager=True))
+
+
 # Expected-result SQL (DuckDB, over a view named ``readings``) stating what the jobs return.
 # Doubles print with a plain cast, which agrees with Spark for magnitudes in [0.001, 10^7).
 
