@@ -31,22 +31,27 @@ def _flat(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def flatten_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flat typed readings: wire defaults filled, value chosen by its kind."""
     return _flat(spark, base_dir)
 
 
 def select_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each reading's value as text, chosen by its value kind."""
     return R.select_value(_nested(spark, base_dir))
 
 
 def split_alarm_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Route of each reading: alarm (remark warn/fault in any case) or detail."""
     return R.split_alarm_detail(_nested(spark, base_dir))
 
 
 def split_cell(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each reading comes from a battery pack (equipment type exactly 'cell')."""
     return R.split_cell(_nested(spark, base_dir))
 
 
 def filter_meter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Metered readings of non-cell devices, the input of meter rows."""
     return R.filter_meter(_flat(spark, base_dir))
 
 
@@ -62,124 +67,154 @@ def validate_readings(spark: SparkSession, base_dir: str, horizon_ms: int = FUTU
 
 
 def readings_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings without replays: copies equal in everything but seq keep the earliest."""
     return R.dedup_readings(_flat(spark, base_dir))
 
 
 def warn_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Graded warning readings: alarm name from the property name, level 0-3 from suffix and value."""
     return A.warn_levels(_flat(spark, base_dir))
 
 
 def fault_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Graded fault readings: the property name is the alarm, the value its level."""
     return A.fault_levels(_flat(spark, base_dir))
 
 
 def alarm_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every alarm reading as an alarm record addressed to its device's warning table."""
     return A.alarm_records(_flat(spark, base_dir))
 
 
 def alarm_counts_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alarm records and devices per station, UTC day, alarm name and level."""
     return A.alarm_counts_daily(alarm_records(spark, base_dir))
 
 
 def alarm_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each change of an alarm's level per device, in device-time order."""
     return A.alarm_transitions(alarm_records(spark, base_dir))
 
 
 def alarm_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of consecutive active records per device and alarm, with start, end and size."""
     return A.alarm_episodes(alarm_records(spark, base_dir))
 
 
 def active_alarm_board(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alarms whose latest record per device is still active."""
     return A.active_alarm_board(alarm_records(spark, base_dir))
 
 
 def top_fault_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five most frequent fault codes per station."""
     return A.top_fault_codes(_flat(spark, base_dir))
 
 
 def top_alarm_devices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty devices with the most active alarm records."""
     return A.top_alarm_devices(alarm_records(spark, base_dir))
 
 
 def latest_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station, the gateway connection of its most recent reading."""
     return CH.latest_channel(_flat(spark, base_dir))
 
 
 def channel_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every change of a gateway's connection endpoints over device time."""
     nested = _nested(spark, base_dir)
     return CH.channel_history(R.flatten_readings(nested.filter(nested["channel"].isNotNull())))
 
 
 def meter_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One wide row per meter and timestamp from metered readings."""
     return W.meter_rows(_flat(spark, base_dir))
 
 
 def equipment_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One wide row per non-cell device and timestamp."""
     return W.equipment_rows(_flat(spark, base_dir))
 
 
 def cell_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One wide row per battery pack and timestamp, cell indexes stripped from names."""
     return W.cell_rows(_flat(spark, base_dir))
 
 
 def wide_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cell, equipment and meter rows together."""
     return W.wide_rows(_flat(spark, base_dir))
 
 
 def equipment_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Power-converter wide rows with a real column per listed property."""
     return W.equipment_columns(equipment_rows(spark, base_dir))
 
 
 def device_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest value of every property of every device."""
     return W.device_latest_state(_flat(spark, base_dir))
 
 
 def cell_voltages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each cell's voltage per pack snapshot, keyed by cell index."""
     return W.cell_voltages(_flat(spark, base_dir))
 
 
 def cell_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lowest, highest and spread of cell voltages per pack snapshot."""
     return W.cell_spread(cell_voltages(spark, base_dir))
 
 
 def meter_daily_energy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last energy register reading per meter and UTC day, and their difference."""
     return RP.meter_daily_energy(_flat(spark, base_dir))
 
 
 def silent_devices(spark: SparkSession, base_dir: str, as_of_ms: int = SILENT_AS_OF_MS,
                    gap_ms: int = 3_600_000) -> DataFrame:
+    """Devices silent for longer than a gap at a given moment."""
     return RP.silent_devices(_flat(spark, base_dir), as_of_ms, gap_ms)
 
 
 def reporting_gaps(spark: SparkSession, base_dir: str, gap_ms: int = 3_600_000) -> DataFrame:
+    """Holes in each device's reporting longer than a threshold."""
     return RP.reporting_gaps(_flat(spark, base_dir), gap_ms)
 
 
 def late_readings(spark: SparkSession, base_dir: str, delay_ms: int = 600_000) -> DataFrame:
+    """Readings arriving after their gateway already delivered much later device times."""
     return RP.late_readings(_flat(spark, base_dir), delay_ms)
 
 
 def top_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten stations sending the most readings, with their share."""
     return RP.top_stations(_nested(spark, base_dir))
 
 
 def approx_devices_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct reporting devices per station and UTC day."""
     return RP.approx_devices_daily(_flat(spark, base_dir))
 
 
 def station_daily_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily line per station: volume, devices, alarms and metered energy."""
     return RP.station_daily_report(_flat(spark, base_dir))
 
 
 def property_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Properties each equipment type reports: volume, devices, kinds, time range."""
     return RP.property_catalog(_nested(spark, base_dir))
 
 
 def property_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate percentiles of each analog property per equipment type."""
     return RP.property_quantiles(_nested(spark, base_dir))
 
 
 def property_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Analog readings more than four standard deviations from their property's mean."""
     return RP.property_outliers(_nested(spark, base_dir))
 
 

@@ -12,18 +12,22 @@ ENERGY_TARGET_WH = 5000
 
 
 def shortest_run(spark: SparkSession, base_dir: str, target: int = ENERGY_TARGET_WH) -> DataFrame:
+    """Per energy series, the fewest consecutive intervals reaching the target energy."""
     return S.shortest_run(tables.energy_intervals(spark, base_dir), target)
 
 
 def sorted_squares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per current series, squared samples ranked ascending."""
     return S.sorted_squares(tables.pack_currents(spark, base_dir))
 
 
 def energy_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per energy series and day of the week, total energy and interval counts."""
     return S.energy_daily_totals(tables.energy_intervals(spark, base_dir))
 
 
 def pack_charge_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per pack current series and day, charge, discharge and peak currents."""
     return S.pack_charge_daily(tables.pack_currents(spark, base_dir))
 
 

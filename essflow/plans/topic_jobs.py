@@ -39,18 +39,22 @@ def feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def redelivered_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Topic records repeating an earlier record's exact bytes."""
     return FD.redelivered_records(tables.reading_feed(spark, base_dir))
 
 
 def partition_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume, offset range, offset holes and arrival span of each topic partition."""
     return FD.partition_summary(tables.reading_feed(spark, base_dir))
 
 
 def arrival_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate percentiles per station of broker time minus device time."""
     return FD.arrival_lag_quantiles(FD.decoded_readings(FD.decode_feed(tables.reading_feed(spark, base_dir))))
 
 
 def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decoded raw device messages of the message topic."""
     return M.decoded_messages(M.decode_feed(tables.message_feed(spark, base_dir)))
 
 
@@ -60,6 +64,7 @@ def _pairs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def expand_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings expanded from raw messages by their layout rules."""
     return M.expanded_readings(_pairs(spark, base_dir)[1])
 
 
@@ -77,6 +82,7 @@ def quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rule_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per layout key: messages, rules, readings produced and rules failed."""
     decoded = M.decode_feed(tables.message_feed(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     messages = M.decoded_messages(decoded)
     rules = tables.parse_rules(spark, base_dir)
@@ -84,6 +90,7 @@ def rule_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def message_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alarm readings produced by raw messages, graded."""
     return M.message_alarms(expand_messages(spark, base_dir))
 
 
