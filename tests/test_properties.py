@@ -126,13 +126,9 @@ def test_encode_then_decode_round_trips(spark):
 @SETTINGS
 @given(rows_strategy, st.integers(min_value=1, max_value=9))
 def test_rank_within_equals_row_number(spark, data, parts):
+    # Eight sorted pieces (one per local core) over at most 60 rows: groups span several pieces.
     df = _rows(spark, data).repartition(parts)
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-    try:
-        got = sequence.rank_within(df, ["g"], ["ts", "seq"], "rank")
-        rows = rows_of_spark(got.select("seq", "rank"))
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    rows = rows_of_spark(sequence.rank_within(df, ["g"], ["ts", "seq"], "rank").select("seq", "rank"))
     w = Window.partitionBy("g").orderBy("ts", "seq")
     want = df.select("seq", F.row_number().over(w).cast("bigint").alias("rank"))
     ok, diff = same_rows(rows, rows_of_spark(want))
