@@ -83,8 +83,8 @@ def alarm_counts_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_dedup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct payload of the reading topic once."""
     run = run_folder(spark, "feed_dedup_stream")
-    _drain(jobs.start_dedup_job(spark, _feed(spark, base_dir), f"{run}/table", f"{run}/checkpoint"))
-    return sink.read_upserted(spark, f"{run}/table").select("partition", "offset", "value")
+    _drain(jobs.start_dedup_job(spark, _feed(spark, base_dir), f"{run}/out", f"{run}/checkpoint"))
+    return jobs.read_distinct_payloads(spark, f"{run}/out")
 
 
 def wide_rows_stream(spark: SparkSession, base_dir: str, delay: str = "10 minutes") -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from essflow import schemas
+from essflow.functions import columns as C
 from essflow.operators import alarms as A
 from essflow.operators import channels as CH
 from essflow.operators import feed as FD
@@ -49,10 +50,18 @@ def _merge_entries(df: DataFrame) -> DataFrame:
     return W.pivot_entries(entries, with_versions=True)
 
 
+def _with_day(df: DataFrame) -> DataFrame:
+    return df.withColumn("day", C.utc_day(F.col("ts")))
+
+
 def upsert_wide_rows(spark: SparkSession, flat: DataFrame, path: str) -> None:
-    """Merge the wide rows of new flat readings into the stored wide table at ``path``."""
-    updates = W.pivot_entries(W.wide_entries(flat), with_versions=True)
-    sink.upsert(spark, updates, path, WIDE_KEY, _merge_entries)
+    """Merge the wide rows of new flat readings into the stored wide table at ``path``.
+
+    The table is split by UTC day and key bucket, so new readings rewrite only the days
+    they fall on.
+    """
+    updates = _with_day(W.pivot_entries(W.wide_entries(flat), with_versions=True))
+    sink.upsert(spark, updates, path, WIDE_KEY, lambda df: _with_day(_merge_entries(df)), partition_by="day")
 
 
 def wide_rows_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -48,6 +48,11 @@ TOPIC = T.StructType(
     ]
 )
 
+# One record per distinct payload of a topic.
+TOPIC_DISTINCT = T.StructType(
+    [T.StructField("partition", I), T.StructField("offset", L), T.StructField("value", T.BinaryType())]
+)
+
 PARSE_RULES = T.StructType(
     [
         T.StructField("rule_key", S),

@@ -57,18 +57,24 @@ def upsert(
     key: list[str],
     merge: Callable[[DataFrame], DataFrame],
     buckets: int = UPSERT_BUCKETS,
+    partition_by: str | None = None,
 ) -> None:
-    """Merge ``updates`` into the keyed table at ``path``, rewriting only the buckets touched.
-
-    ``merge`` receives the stored rows of the touched buckets together with the
-    updates (same columns) and returns one row per key. It must give the same result
-    when an update is applied twice, so a replayed micro-batch changes nothing.
+    """Merge ``updates`` into the keyed table at ``path``, rewriting only the pieces touched.
+
+    The table is split by ``partition_by`` (a column of the rows that never changes for
+    a key, such as its day) and by a hash bucket of the key; a merge rewrites only the
+    (partition, bucket) pieces its updates reach. ``merge`` receives the stored rows of
+    those pieces together with the updates (same columns) and returns one row per key.
+    It must give the same result when an update is applied twice, so a replayed
+    micro-batch changes nothing.
     """
     cols = updates.columns
+    parts = ([partition_by] if partition_by else []) + ["_bucket"]
     incoming = updates.withColumn("_bucket", _bucket(key, buckets))
     if _path_exists(spark, path):
-        touched = incoming.select("_bucket").distinct()
-        stored = spark.read.parquet(path).join(F.broadcast(touched), "_bucket", "left_semi")
+        # One row per touched piece: at most (partitions in the batch) x buckets.
+        touched = incoming.select(*parts).distinct()
+        stored = spark.read.parquet(path).join(F.broadcast(touched), parts, "left_semi")
         combined = stored.select(*cols, "_bucket").unionByName(incoming)
     else:
         combined = incoming
@@ -76,10 +82,10 @@ def upsert(
     ensure_checkpoint_dir(spark)
     fixed = merged.checkpoint(eager=True)
     (
-        fixed.repartition("_bucket")
+        fixed.repartition(*parts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
+        .partitionBy(*parts)
         .parquet(path)
     )
 

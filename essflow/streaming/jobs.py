@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from essflow import schemas
 from essflow.functions import columns as C
 from essflow.operators import alarms as A
 from essflow.operators import channels as CH
@@ -127,33 +128,45 @@ def hourly_alarm_counts(records: DataFrame) -> DataFrame:
 
 def start_alarm_counts_job(spark: SparkSession, records: DataFrame, table: str, checkpoint: str,
                            trigger: dict = AVAILABLE_NOW, name: str | None = None) -> StreamingQuery:
-    """Counts updated in place: each trigger merges the groups whose counts changed."""
+    """Counts updated in place: each trigger merges the groups whose counts changed.
+
+    The table is split by UTC day of the hour, so a trigger rewrites only the days it touches.
+    """
     key = ["station_id", "window_start", "alarm_name", "alarm_level"]
+    day = C.utc_day(F.col("window_start"))
     merge = sink.latest_by(key, [F.col("records")])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sink.upsert(spark, batch, table, key, merge)
+        sink.upsert(spark, batch.withColumn("day", day), table, key, lambda df: merge(df).withColumn("day", day),
+                    partition_by="day")
 
     counts = hourly_alarm_counts(records)
     return _start(counts, checkpoint, trigger, name, output_mode="update").foreachBatch(handle).start()
 
 
-def start_dedup_job(spark: SparkSession, records: DataFrame, table: str, checkpoint: str,
+def start_dedup_job(spark: SparkSession, records: DataFrame, out: str, checkpoint: str,
                     trigger: dict = AVAILABLE_NOW, name: str | None = None) -> StreamingQuery:
     """Pass each distinct payload once: the record with the smallest (partition, offset) carrying it.
 
     The state store remembers every value seen, so a redelivery is dropped however
-    late it arrives; an earlier copy arriving later replaces the stored record.
+    late it arrives. Each trigger appends the values it saw first, or saw at an earlier
+    position than before, to its own batch folder; :func:`read_distinct_payloads` keeps
+    the earliest position per value, so nothing already written is rewritten.
     """
     first = FD.distinct_payloads(records)
-    merge = sink.latest_by(["value"], [-F.col("partition"), -F.col("offset")])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sink.upsert(spark, batch, table, ["value"], merge)
+        sink.write_batch_folder(batch, out, batch_id)
 
     return _start(first, checkpoint, trigger, name, output_mode="update").foreachBatch(handle).start()
 
 
+def read_distinct_payloads(spark: SparkSession, out: str) -> DataFrame:
+    """The distinct payloads written by :func:`start_dedup_job`."""
+    rows = sink.read_batch_folders(spark, out, schemas.TOPIC_DISTINCT)
+    return FD.distinct_payloads(rows)
+
+
 def wide_rows_stream(records: DataFrame, delay: str = "10 minutes",
                      max_clock_lead_ms: int = MAX_CLOCK_LEAD_MS) -> DataFrame:
     """Wide rows of a topic stream, each emitted once the watermark passes its timestamp.

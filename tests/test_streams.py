@@ -94,7 +94,7 @@ def test_hourly_counts_stream_equals_batch(spark, odd_flat):
 
 def test_dedup_stream_keeps_first_copy(spark):
     out = _run_in_steps(spark, "reading_feed", lambda recs, o, c: jobs.start_dedup_job(spark, recs, o, c))
-    got = sink.read_upserted(spark, out).select("partition", "offset", "value")
+    got = jobs.read_distinct_payloads(spark, out)
     feed = tables.reading_feed(spark, data_dir("odd"))
     ok, diff = same_rows(rows_of_spark(got), rows_of_spark(FD.distinct_payloads(feed)))
     assert ok, diff
