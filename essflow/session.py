@@ -84,3 +84,30 @@ def cluster_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``essflow`` importable by the Python workers of this session's executors.
+
+    Arrow-batched tasks (the protobuf codecs) run library functions on executors. When
+    the package is not installed there, a zip of it is added with ``addPyFile`` once
+    per SparkContext.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="essflow-py-"), "essflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.join("essflow", os.path.relpath(full, package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

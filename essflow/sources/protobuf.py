@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from essflow import schemas
+from essflow.session import ship_package
 
 PACKAGE = "essflow.wire"
 
@@ -194,6 +195,7 @@ def decode(records: DataFrame, kind: str, keep: list[str], keep_value: bool = Fa
         fields.append(T.StructField("value", T.BinaryType()))
     cols = keep + ["value"]
     out_schema = T.StructType(fields)
+    ship_package(records.sparkSession)
 
     def run(batches):
         for b in _decode_batches(batches, kind):
@@ -233,6 +235,7 @@ def encode_readings(rows: DataFrame, keep: list[str]) -> DataFrame:
             yield pa.RecordBatch.from_arrays(kept + [pa.array(out, pa.binary())], names=keep + ["value"])
 
     kept_cols = [F.col(c).alias(f"_keep_{c}") for c in keep]
+    ship_package(rows.sparkSession)
     return rows.select(*kept_cols, *names).mapInArrow(run, T.StructType(fields))
 
 

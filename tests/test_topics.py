@@ -125,3 +125,24 @@ def test_message_alarms_grade_expanded_readings(spark):
     assert len(alarms) == len(expanded)
     for a in alarms:
         assert a.table_name == f"warn_{a.station_id}_{a.equipment_id}_{a.equipment_type}"
+
+
+def test_decoding_works_outside_the_source_tree(tmp_path):
+    """Executors import the library even when it is not installed or on their path."""
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = (
+        "import sys; sys.path.insert(0, %r)\n"
+        "from essflow.session import local_session\n"
+        "from essflow.plans import topic_jobs\n"
+        "spark = local_session(cores=2, shuffle_partitions=2)\n"
+        "print('rows', topic_jobs.expand_messages(spark, %r).count())\n"
+    ) % (repo, data_dir("sf0.001"))
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True,
+                         timeout=600)
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert "rows " in out.stdout
