@@ -146,3 +146,16 @@ def test_wide_stream_closes_groups_and_drops_late_rows(spark):
     got = sorted((r.ts, tuple(sorted(r.fields.items())))
                  for r in spark.read.parquet(out).filter("family = 'equipment'").collect())
     assert got == [(1000, (("power", "11.0"),)), (2000, (("freq", "50.0"),))]
+
+
+def test_console_stream_prints_batches(spark):
+    root = tempfile.mkdtemp(prefix="essflow-console-test-")
+    src = f"{root}/src"
+    os.makedirs(src)
+    for path, part in _split_topic("reading_feed", 1, src):
+        pq.write_table(part.slice(0, 5), path)
+    records = read_topic_files(spark, src)
+    q = jobs.start_console_job(records.select("partition", "offset"), f"{root}/ckpt", rows=5)
+    q.awaitTermination()
+    assert q.exception() is None
+    assert sum(p["numInputRows"] for p in q.recentProgress) == 5
