@@ -132,14 +132,15 @@ def _series(spark, values_by_id):
     return spark.createDataFrame(rows, "series_id STRING, seq BIGINT, value BIGINT")
 
 
-def test_shortest_run_examples(spark):
-    got = {r.series_id: r.min_len for r in S.shortest_run(_series(spark, {"a": [2, 3, 1, 2, 4, 3]}), 7).collect()}
-    assert got == {"a": 2}
-    got = {r.series_id: r.min_len for r in S.shortest_run(
-        _series(spark, {"b": [1, 4, 4], "c": [3, 0, 0, 4], "d": [1, 1, 1], "e": [None, 5, None]}), 4).collect()}
-    assert got == {"b": 1, "c": 1, "d": 0, "e": 1}
-    got = {r.series_id: r.min_len for r in S.shortest_run(_series(spark, {"c": [3, 0, 0, 4]}), 7).collect()}
-    assert got == {"c": 4}
+@pytest.mark.parametrize("per_task", [S.SINGLE_TASK_MAX_ROWS, 0], ids=["one-task", "spread"])
+def test_shortest_run_examples(spark, per_task):
+    def run(data, target):
+        return {r.series_id: r.min_len for r in S.shortest_run(_series(spark, data), target, per_task).collect()}
+
+    assert run({"a": [2, 3, 1, 2, 4, 3]}, 7) == {"a": 2}
+    assert run({"b": [1, 4, 4], "c": [3, 0, 0, 4], "d": [1, 1, 1], "e": [None, 5, None]}, 4) == {
+        "b": 1, "c": 1, "d": 0, "e": 1}
+    assert run({"c": [3, 0, 0, 4]}, 7) == {"c": 4}
 
 
 def test_shortest_run_rejects_bad_input(spark):
@@ -149,15 +150,17 @@ def test_shortest_run_rejects_bad_input(spark):
         S.shortest_run(_series(spark, {"a": [1, -2]}), 3).collect()
 
 
-def test_sorted_squares_examples(spark):
+@pytest.mark.parametrize("per_task", [S.SINGLE_TASK_MAX_ROWS, 0], ids=["one-task", "spread"])
+def test_sorted_squares_examples(spark, per_task):
     df = _series(spark, {"a": [-4, -1, 0, 3], "b": [-2, 2], "c": [46341, -1, 3, None]})
     got = {}
-    for r in S.sorted_squares(df).orderBy("series_id", "rank").collect():
+    for r in S.sorted_squares(df, per_task).orderBy("series_id", "rank").collect():
         got.setdefault(r.series_id, []).append(r.square)
     assert got == {"a": [0, 1, 9, 16], "b": [4, 4], "c": [1, 9, 2147488281]}
 
 
-def test_shortest_run_matches_brute_force(spark):
+@pytest.mark.parametrize("per_task", [S.SINGLE_TASK_MAX_ROWS, 0], ids=["one-task", "spread"])
+def test_shortest_run_matches_brute_force(spark, per_task):
     import random
 
     rnd = random.Random(7)
@@ -177,5 +180,5 @@ def test_shortest_run_matches_brute_force(spark):
         return best
 
     expected = {k: brute(v) for k, v in data.items() if any(x is not None for x in v)}
-    got = {r.series_id: r.min_len for r in S.shortest_run(_series(spark, data), target).collect()}
+    got = {r.series_id: r.min_len for r in S.shortest_run(_series(spark, data), target, per_task).collect()}
     assert got == expected
