@@ -6,6 +6,7 @@ Every job takes a session and the folder holding the tables, reads the whole
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from essflow.operators import alarms as A
@@ -91,14 +92,20 @@ def alarm_counts_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.alarm_counts_daily(alarm_records(spark, base_dir))
 
 
+def _alarm_records_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alarm records kept after their first computation: a small slice of the readings that
+    order-dependent jobs read in several branches."""
+    return alarm_records(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def alarm_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each change of an alarm's level per device, in device-time order."""
-    return A.alarm_transitions(alarm_records(spark, base_dir))
+    return A.alarm_transitions(_alarm_records_once(spark, base_dir))
 
 
 def alarm_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of consecutive active records per device and alarm, with start, end and size."""
-    return A.alarm_episodes(alarm_records(spark, base_dir))
+    return A.alarm_episodes(_alarm_records_once(spark, base_dir))
 
 
 def active_alarm_board(spark: SparkSession, base_dir: str) -> DataFrame:
