@@ -45,7 +45,7 @@ def as_stored_readings(readings: DataFrame) -> DataFrame:
 
 
 def redelivered_records(records: DataFrame) -> DataFrame:
-    """Records repeating an earlier record's exact bytes, with the original's position and group size.
+    """Records repeating an earlier record's exact bytes, with the first copy's position and group size.
 
     The groups are found with one aggregation that combines map-side, then joined back
     on the value; adaptive execution splits a hot value across tasks.

@@ -38,7 +38,7 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict, name: str | None, outp
 
 def start_console_job(df: DataFrame, checkpoint: str, trigger: dict = AVAILABLE_NOW, rows: int = 20,
                       name: str | None = None) -> StreamingQuery:
-    """Print every micro-batch of a stream, as the original jobs print their records."""
+    """Print every micro-batch of a stream to the console."""
     return _start(df, checkpoint, trigger, name).format("console").option("numRows", str(rows)).option(
         "truncate", "false").start()
 
