@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("out_dir")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     args = parser.parse_args(argv)
+    job = find_job(args.job)
     from pyspark.sql import SparkSession
 
     from essflow.session import DEFAULT_CONF, ensure_checkpoint_dir
@@ -40,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     ensure_checkpoint_dir(spark)
-    result = find_job(args.job)(spark, args.tables_dir)
+    result = job(spark, args.tables_dir)
     result.write.mode("overwrite").parquet(args.out_dir)
     if args.show:
         spark.read.parquet(args.out_dir).show(args.show, truncate=False)
