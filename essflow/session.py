@@ -35,23 +35,26 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "essfl
     return spark
 
 
+_LOCAL_CHECKPOINT_DIRS: dict[int, str] = {}
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Only a local session without that setting gets a fresh folder of its own; a
     cluster must name a shared folder, since executors may be lost at any time.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        configured = _LOCAL_CHECKPOINT_DIRS.get(id(sc)) or sc.getCheckpointDir()
     if not configured:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="essflow-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
+        _LOCAL_CHECKPOINT_DIRS[id(sc)] = configured
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured)
     return configured
 
 
