@@ -16,13 +16,64 @@ KIND_ANALOG, KIND_DIGITAL, KIND_LITERAL = 1, 2, 3
 REMARK_WARN, REMARK_FAULT, REMARK_METER = "warn", "fault", "em"
 
 
+def _significant_digits(text: Column) -> Column:
+    mantissa = F.regexp_extract(text, r"^-?([0-9.]*)", 1)
+    digits = F.regexp_replace(F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), r"^0+", ""), r"0+$", "")
+    return F.length(digits)
+
+
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a one-element array transform)."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _java_style(d: Column, sci: Column) -> Column:
+    """Print ``d`` from its ``%e`` rendering ``sci`` the way Java prints doubles."""
+    parts = r"^(-?)([0-9])\.?([0-9]*)e([+-][0-9]+)$"
+    split = F.struct(
+        F.regexp_extract(sci, parts, 1).alias("sign"),
+        F.regexp_replace(
+            F.concat(F.regexp_extract(sci, parts, 2), F.regexp_extract(sci, parts, 3)), r"(?<=.)0+$", ""
+        ).alias("digits"),
+        F.regexp_extract(sci, parts, 4).cast("int").alias("exp"),
+    )
+
+    def render(t):
+        sign, digits, exp = t["sign"], t["digits"], t["exp"]
+        n = F.length(digits)
+        head = F.substring(F.rpad(digits, F.greatest(exp + 1, F.lit(1)), "0"), F.lit(1), exp + 1)
+        tail = F.when(n > exp + 1, F.substring(digits, exp + 2, F.lit(1000))).otherwise(F.lit("0"))
+        plain = F.when(exp >= 0, F.concat(sign, head, F.lit("."), tail)).otherwise(
+            F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+        )
+        rest = F.when(n > 1, F.substring(digits, F.lit(2), F.lit(1000))).otherwise(F.lit("0"))
+        scientific = F.concat(sign, F.substring(digits, 1, 1), F.lit("."), rest, F.lit("E"), exp.cast("string"))
+        magnitude = F.abs(d)
+        return F.when((magnitude >= 1e-3) & (magnitude < 1e7), plain).otherwise(scientific)
+
+    return _bind(split, render)
+
+
 def double_text(c: Column) -> Column:
     """A double printed as the shortest decimal that reads back to it.
 
-    Spark prints doubles like Java: plain for magnitudes in [0.001, 10^7) with at
-    least one digit after the point, otherwise mantissa ``E`` exponent.
+    Plain for magnitudes in [0.001, 10^7) with at least one digit after the point,
+    otherwise mantissa ``E`` exponent, as Java prints doubles. Spark's cast gives
+    that form, but on some Java versions with a digit or two more than needed when
+    it prints 16 or more significant digits. Those rare values take the first of
+    these renderings that reads back to the same double: 15 digits rounded (trailing
+    zeros dropped, which also yields every shorter form), 16 digits rounded, 16
+    digits cut, 17 digits rounded; the cast's own text is the last resort.
     """
-    return c.cast("string")
+    text = c.cast("string")
+
+    def shortest(r17):
+        cut16 = F.regexp_replace(r17, r"^(-?[0-9]\.[0-9]{14})[0-9]*(e.*)$", "$1$2")
+        candidates = F.array(F.format_string("%.14e", c), F.format_string("%.15e", c), cut16, r17)
+        return F.element_at(F.filter(candidates, lambda x: x.cast("double") == c), 1)
+
+    slow = _bind(_bind(F.format_string("%.16e", c), shortest), lambda sci: F.coalesce(_java_style(c, sci), text))
+    return F.when(_significant_digits(text) >= 16, slow).otherwise(text)
 
 
 def select_value(kind: Column, analog: Column, digital: Column, literal: Column) -> Column:

@@ -182,3 +182,26 @@ def test_shortest_run_matches_brute_force(spark, per_task):
     expected = {k: brute(v) for k, v in data.items() if any(x is not None for x in v)}
     got = {r.series_id: r.min_len for r in S.shortest_run(_series(spark, data), target, per_task).collect()}
     assert got == expected
+
+
+def test_doubles_print_shortest(spark):
+    from essflow.functions.columns import double_text
+
+    cases = {
+        1e23: "1.0E23",
+        2.26797932753915e17: "2.26797932753915E17",
+        4.289305879150052e18: "4.289305879150052E18",
+        8.773833219672013e16: "8.773833219672013E16",
+        0.30000000000000004: "0.30000000000000004",
+        9999999.999999998: "9999999.999999998",
+        1e7: "1.0E7",
+        0.001: "0.001",
+        1e-4: "1.0E-4",
+        -12.5: "-12.5",
+        3.432: "3.432",
+        0.0: "0.0",
+        123456789.0: "1.23456789E8",
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "d double")
+    got = {r.d: r.s for r in df.select("d", double_text(df["d"]).alias("s")).collect()}
+    assert got == cases
