@@ -73,7 +73,10 @@ def double_text(c: Column) -> Column:
         return F.element_at(F.filter(candidates, lambda x: x.cast("double") == c), 1)
 
     slow = _bind(_bind(F.format_string("%.16e", c), shortest), lambda sci: F.coalesce(_java_style(c, sci), text))
-    return F.when(_significant_digits(text) >= 16, slow).otherwise(text)
+    # Sixteen significant digits need at least 17 characters; the length test keeps the
+    # digit count (regular expressions) off the common short texts.
+    long_text = (F.length(text) >= 17) & (_significant_digits(text) >= 16)
+    return F.when(long_text, slow).otherwise(text)
 
 
 def select_value(kind: Column, analog: Column, digital: Column, literal: Column) -> Column:
