@@ -148,6 +148,23 @@ MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
 
 
+# Days since 1970 of the first and last date with a four-digit year.
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
+
+
 def utc_day(ts_ms: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond time, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(ts_ms / F.lit(MS_PER_DAY)).cast("int"))
+    """UTC calendar date of an epoch-millisecond time, whatever the session time zone.
+
+    Null for clocks outside the years 1 to 9999, so one broken clock can't stop a job.
+    """
+    day = F.floor(ts_ms / F.lit(MS_PER_DAY))
+    return F.when(day.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(day.cast("int")))
+
+
+def decimal_number(text: Column) -> Column:
+    """Text read as a finite decimal number, else null.
+
+    Spaces around it are allowed; ``NaN``, ``Infinity``, hexadecimal and type suffixes are not numbers.
+    """
+    value = F.when(text.rlike(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), text.try_cast("double"))
+    return F.when(F.abs(value) != F.lit(float("inf")), value)

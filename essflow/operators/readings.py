@@ -90,8 +90,8 @@ def filter_meter(flat: DataFrame) -> DataFrame:
     ).select("seq", "station_id", "equipment_type", "equipment_id", "ts", "field_name", "field_value")
 
 
-def validate_readings(nested: DataFrame, horizon_ms: int) -> DataFrame:
-    """One row per (reading, failed check); a reading passing every check gives none."""
+def failed_checks(horizon_ms: int) -> Column:
+    """Names of the checks that a stored reading fails, as an array."""
     station = F.col("equip_info.station_id")
     prop = F.col("property_name")
     kind = F.col("value_kind")
@@ -103,16 +103,17 @@ def validate_readings(nested: DataFrame, horizon_ms: int) -> DataFrame:
         ("future_time", F.coalesce(ts > F.lit(horizon_ms), F.lit(False))),
         ("no_time", ts.isNull() | (ts == F.lit(0))),
     ]
-    failed = F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull()
-    )
-    return nested.select("seq", F.explode(failed).alias("check"))
+    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
+
+
+def validate_readings(nested: DataFrame, horizon_ms: int) -> DataFrame:
+    """One row per (reading, failed check); a reading passing every check gives none."""
+    return nested.select("seq", F.explode(failed_checks(horizon_ms)).alias("check"))
 
 
 def passing_readings(nested: DataFrame, horizon_ms: int) -> DataFrame:
     """Readings that pass every check of :func:`validate_readings`."""
-    failing = validate_readings(nested, horizon_ms).select("seq").distinct()
-    return nested.join(failing, "seq", "left_anti")
+    return nested.filter(F.size(failed_checks(horizon_ms)) == 0)
 
 
 def dedup_readings(flat: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,17 +9,12 @@ from essflow.functions import columns as C
 from essflow.operators import readings as R
 from essflow.operators import sequence
 from essflow.operators.joins import join_small
+from essflow.session import computed_once
 
 DEVICE = ["station_id", "equipment_type", "equipment_id"]
 ENERGY_REGISTERS = ["energy_in", "energy_out"]
 
 
-def _number(text):
-    """Text read as a finite decimal number, else null."""
-    v = text.try_cast("double")
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
-
-
 def meter_daily_energy(flat: DataFrame) -> DataFrame:
     """First and last cumulative energy register reading per meter and UTC day, and their difference."""
     regs = (
@@ -29,7 +23,7 @@ def meter_daily_energy(flat: DataFrame) -> DataFrame:
             & ~R.is_cell_column(F.col("equipment_type"))
             & F.col("field_name").isin(*ENERGY_REGISTERS)
         )
-        .withColumn("v", _number(F.col("field_value")))
+        .withColumn("v", C.decimal_number(F.col("field_value")))
         .filter(F.col("v").isNotNull())
         .withColumn("day", C.utc_day(F.col("ts")))
     )
@@ -84,10 +78,9 @@ def late_readings(flat: DataFrame, delay_ms: int = 600_000) -> DataFrame:
 
 def top_stations(nested: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` stations sending the most readings, with their share of all readings."""
-    counts = (
+    counts = computed_once(
         nested.groupBy(F.coalesce(F.col("equip_info.station_id"), F.lit("")).alias("station_id"))
         .agg(F.count(F.lit(1)).alias("readings"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     # One row per station is kept, so the total is summed from it instead of a second scan.
     total = counts.select(F.sum("readings")).scalar()

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from essflow import schemas
 from essflow.functions import columns as C
+from essflow.operators.wide import merge_wide_rows
 
 
-def _conform(df: DataFrame) -> DataFrame:
+def _conform(df: DataFrame, extra: T.StructType = T.StructType()) -> DataFrame:
     present = set(df.columns)
     return df.select(
         *[
             (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schemas.ROUTED.fields
+            for f in [*schemas.ROUTED.fields, *extra.fields]
         ]
     )
 
@@ -29,6 +31,32 @@ def routed_layout(alarms: DataFrame, wide: DataFrame, channels: DataFrame) -> Da
     return _union([_conform(p.withColumn("day", C.utc_day(F.col("ts")))) for p in parts])
 
 
+# What a routed row needs besides to be merged with later ones: its arrival position, and those of its properties.
+MERGE_COLUMNS = T.StructType([T.StructField("seq", T.LongType()), T.StructField("versions", T.MapType(T.StringType(), T.LongType()))])
+
+
+def mergeable_layout(alarms: DataFrame, wide: DataFrame, channels: DataFrame) -> DataFrame:
+    """The routed layout with what later merges need: ``seq``, ``versions``, and where a row is stored.
+
+    ``slice`` is the row's day, or ``latest`` for connections, which have one row per station whatever its day.
+    """
+    parts = [_conform(p.withColumn("day", C.utc_day(F.col("ts"))), MERGE_COLUMNS) for p in (alarms, wide, channels)]
+    latest = F.col("family") == "channel"
+    place = F.when(latest, "latest").otherwise(F.concat(F.lit("day "), F.coalesce(F.col("day").cast("string"), F.lit("unknown"))))
+    row_key = F.when(latest, F.xxhash64("family", "station_id")).otherwise(F.xxhash64("family", "station_id", "equipment_type", "equipment_id", "ts"))
+    return _union(parts).withColumns({"slice": place, "row_key": row_key})
+
+
+def merge_routed(rows: DataFrame) -> DataFrame:
+    """Stored and new rows of :func:`mergeable_layout` as one: alarms once each, wide rows merged, latest connections."""
+    family = F.col("family")
+    alarms = rows.filter(family == "alarm").dropDuplicates(["seq"])
+    channels = rows.filter(family == "channel").groupBy("station_id").agg(
+        F.max_by(F.struct(*[c for c in rows.columns if c not in ("station_id", "fields", "versions")]), F.struct(F.col("ts"), -F.col("seq"))).alias("r")
+    ).select("station_id", "r.*")
+    return mergeable_layout(alarms, merge_wide_rows(rows.filter(~family.isin("alarm", "channel"))), channels)
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

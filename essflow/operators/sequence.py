@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from essflow.functions.columns import MS_PER_DAY
+from essflow.session import computed_once
 
 # Arrival positions per chunk when a group is ordered by arrival (seq).
 SEQ_BLOCK = 1 << 20
@@ -100,18 +101,6 @@ def with_running_max(
     )
 
 
-# Planned input bytes per sorted piece, and the most pieces a sort is cut into.
-PIECE_BYTES = 256 * 1024 * 1024
-MAX_PIECES = 100_000
-
-
-def piece_count(df: DataFrame) -> int:
-    """Pieces for a range-partitioned sort: about 256 MB of planned input each, at least one per core."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return max(cores, min(MAX_PIECES, -(-size // PIECE_BYTES)))
-
-
 def running_sums(df: DataFrame, group: list[str], order: list[str], sums: dict[str, Column]) -> DataFrame:
     """Add one column per entry of ``sums``: the running total of its expression, this row included.
 
@@ -120,12 +109,11 @@ def running_sums(df: DataFrame, group: list[str], order: list[str], sums: dict[s
     totals (one row per group and piece) give the offset of every piece. Rows equal in
     (group, order) must be equal in the summed expressions.
 
-    The piece count is fixed up front (see :func:`piece_count`) so that adaptive
-    execution never coalesces pieces; both uses of the sorted rows then number their
-    pieces alike (range boundaries are sampled deterministically from the same input).
+    Range boundaries are sampled anew whenever a plan runs, so the pieces are cut once and
+    kept in the shared checkpoint folder; the rows and the totals then agree on them. There
+    are as many as the session's shuffle partitions, less those that adaptive execution joins.
     """
-    pieces = piece_count(df)
-    ordered = df.repartitionByRange(pieces, *group, *order).withColumn("_piece", F.spark_partition_id())
+    ordered = computed_once(df.repartitionByRange(*group, *order).withColumn("_piece", F.spark_partition_id()))
     w = Window.partitionBy(*group, "_piece").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     local = ordered.withColumn("_tail", F.lead(F.lit(1)).over(w).isNull())

@@ -3,28 +3,18 @@
 * shortest run: the fewest consecutive values of a series whose sum reaches a target.
 * sorted squares: the squares of signed samples of a series in ascending order.
 
-Each job first counts its longest series. Series that fit one task are sorted by a
-window per series (one shuffle); longer ones are spread over many tasks with
-distributed running totals over a range-partitioned sort.
+Both use distributed running totals over a range-partitioned sort, so a series of any
+length is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from essflow.operators import sequence
 
 
-# Longest series (rows) that is sorted by a single task; longer ones use distributed running totals.
-SINGLE_TASK_MAX_ROWS = 5_000_000
-
-
-def longest_group(df: DataFrame, group: list[str]) -> int:
-    """Rows of the largest group: one partial aggregation, a single number to the driver."""
-    return df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-
-
 def _checked_values(series: DataFrame) -> DataFrame:
     values = series.filter(F.col("value").isNotNull()).select("series_id", "seq", "value")
     return values.withColumn(
@@ -35,42 +25,19 @@ def _checked_values(series: DataFrame) -> DataFrame:
     )
 
 
-def shortest_run(series: DataFrame, target: int, max_rows_per_task: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
+def shortest_run(series: DataFrame, target: int) -> DataFrame:
     """Per series, the fewest consecutive non-null values summing to at least ``target``; 0 if none.
 
     Values must be non-negative and ``target`` positive, otherwise the job fails.
 
-    With ``i`` the position of a value and ``p`` the running sum up to it, the shortest
-    run ending at ``i`` starts after the last position ``j`` whose running sum is at
-    most ``p - target``. When the longest series fits one task (``max_rows_per_task``),
-    each series is one window job: ``j`` is a range window over ``p``. Beyond that the
-    job uses distributed running totals (:func:`_shortest_run_spread`).
+    With ``i`` the position of a value and ``p_i`` the running sum up to it, the shortest run
+    ending at ``i`` starts after the last position ``j`` with ``p_j <= p_i - target``. Running
+    sums never decrease, so ``j`` is how many positions have that: a running count over the
+    running sums and the reachable targets ``p_i - target`` sorted together.
     """
     if target <= 0:
         raise ValueError(f"target must be positive, got {target}")
     values = _checked_values(series)
-    if longest_group(values, ["series_id"]) > max_rows_per_task:
-        return _shortest_run_spread(values, target)
-    by_seq = Window.partitionBy("series_id").orderBy("seq")
-    running = values.select(
-        "series_id",
-        F.row_number().over(by_seq).cast("bigint").alias("i"),
-        F.sum("value").over(by_seq.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint").alias("p"),
-    )
-    by_sum = Window.partitionBy("series_id").orderBy("p").rangeBetween(Window.unboundedPreceding, -target)
-    with_start = running.withColumn("j", F.max("i").over(by_sum))
-    run = F.when(F.col("p") >= target, F.col("i") - F.coalesce(F.col("j"), F.lit(0)))
-    return with_start.groupBy("series_id").agg(F.coalesce(F.min(run), F.lit(0)).cast("bigint").alias("min_len"))
-
-
-def _shortest_run_spread(values: DataFrame, target: int) -> DataFrame:
-    """Shortest runs from distributed running totals, for series too long for one task.
-
-    Running sums never decrease, so ``j`` is the number of positions ``j >= 1`` with
-    ``p_j <= p_i - target``: a running count over the running sums and the targets
-    ``p_i - target`` sorted together. Positions, running sums and that count are all
-    running totals over range-partitioned sorts, so no series is held by one task.
-    """
     prefix = sequence.running_sums(
         values, ["series_id"], ["seq"], {"i": F.lit(1).cast("bigint"), "p": F.col("value").cast("bigint")}
     ).select("series_id", "i", "p")
@@ -92,20 +59,13 @@ def _shortest_run_spread(values: DataFrame, target: int) -> DataFrame:
     )
 
 
-def sorted_squares(series: DataFrame, max_rows_per_task: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
-    """Per series, every non-null sample squared as a 64-bit integer and ranked ascending (ties by seq).
-
-    Series that fit one task are ranked by one window each; longer ones by a
-    distributed sort (:func:`essflow.operators.sequence.rank_within`).
-    """
+def sorted_squares(series: DataFrame) -> DataFrame:
+    """Per series, every non-null sample squared as a 64-bit integer and ranked ascending (ties by seq)."""
     squares = series.filter(F.col("value").isNotNull()).select(
         "series_id", "seq", (F.col("value").cast("bigint") * F.col("value").cast("bigint")).alias("square")
     )
-    if longest_group(squares, ["series_id"]) > max_rows_per_task:
-        ranked = sequence.rank_within(squares, ["series_id"], ["square", "seq"], "rank")
-        return ranked.select("series_id", "rank", "seq", "square")
-    w = Window.partitionBy("series_id").orderBy("square", "seq")
-    return squares.select("series_id", F.row_number().over(w).cast("bigint").alias("rank"), "seq", "square")
+    ranked = sequence.rank_within(squares, ["series_id"], ["square", "seq"], "rank")
+    return ranked.select("series_id", "rank", "seq", "square")
 
 
 # Samples per day: 5-minute energy intervals and 1-minute current samples.

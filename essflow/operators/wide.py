@@ -5,16 +5,14 @@ Property names are data, so a wide row carries its properties in a
 a header. Within a group the reading with the greatest ``seq`` (latest arrival) wins
 for each name, even when its value is null.
 
-The pivot runs on long-form entries (row header, name, value, seq) as two
-aggregations. The first keeps one value per (row, name)
-with ``max_by`` and combines map-side, so replayed snapshots collapse before the
-shuffle. The second gathers at most one entry per distinct name into the map, so a
-group's size is bounded by the number of property names, not by the data volume.
+The pivot runs on long-form entries (row header, name, value, seq), dealt out once by row
+header. One aggregation keeps the latest value per row and name, a second gathers these into
+the map, so a row's size is bounded by the number of property names, not by the data volume.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from essflow.functions import columns as C
@@ -66,30 +64,44 @@ def cell_entries(flat: DataFrame) -> DataFrame:
 
 
 def wide_entries(flat: DataFrame) -> DataFrame:
-    """Entries of all three families; a metered reading gives a meter and an equipment entry."""
-    return cell_entries(flat).unionByName(equipment_entries(flat)).unionByName(meter_entries(flat))
+    """Entries of all three families from one pass; a metered reading gives a meter and an equipment entry."""
+    cell = F.coalesce(_cell(flat), F.lit(False))
+    station, device, kind = F.col("station_id"), F.col("equipment_id"), F.col("equipment_type")
 
+    def entry(family: str, table: Column, data_type: Column, equipment_type: Column, name: Column) -> Column:
+        return F.struct(F.lit(family).alias("family"), table.alias("table_name"), data_type.cast("string").alias("data_type"),
+                        equipment_type.alias("equipment_type"), name.alias("name"))
 
-def latest_entries(entries: DataFrame) -> DataFrame:
-    """One entry per row key and name: the value of the greatest ``seq`` (a null value still wins)."""
-    return entries.groupBy(*ENTRY_HEADER, "name").agg(
-        F.max_by(F.col("value"), F.col("seq")).alias("value"), F.max("seq").alias("seq")
-    )
+    of_cell = entry("cell", C.join_name(F.lit("cell_info"), station, device), F.lit("cell"), F.lit("cell"), C.strip_index(F.col("field_name")))
+    of_device = entry("equipment", C.join_name(kind, station, device), kind, kind, F.col("field_name"))
+    of_meter = entry("meter", C.join_name(F.lit("em"), station, device, kind), F.lit(None), kind, F.col("field_name"))
+    entries = F.when(cell, F.array(of_cell)).when(F.col("remark") == F.lit(C.REMARK_METER), F.array(of_device, of_meter)).otherwise(F.array(of_device))
+    return R.details(flat).select("ts", "station_id", "equipment_id", F.col("field_value").alias("value"), "seq", F.explode(entries).alias("e")).select(
+        "e.family", "e.table_name", "e.data_type", "ts", "station_id", "e.equipment_type", "equipment_id", "e.name", "value", "seq")
 
 
 def pivot_entries(entries: DataFrame, with_versions: bool = False) -> DataFrame:
     """Wide rows from entries: ``fields`` maps each name to its latest value.
 
-    With ``with_versions`` a ``versions`` map keeps each name's ``seq``, which lets a
+    Entries are dealt out once by their row; both aggregations then run without another
+    shuffle. With ``with_versions`` a ``versions`` map keeps each name's ``seq``, which lets a
     stored wide table merge newer entries later.
     """
-    latest = latest_entries(entries)
+    latest = entries.repartition(*ENTRY_HEADER).groupBy(*ENTRY_HEADER, "name").agg(
+        F.max_by(F.col("value"), F.col("seq")).alias("value"), F.max("seq").alias("seq"))
     aggs = [F.map_from_entries(F.collect_list(F.struct(F.col("name"), F.col("value")))).alias("fields")]
     if with_versions:
         aggs.append(F.map_from_entries(F.collect_list(F.struct(F.col("name"), F.col("seq")))).alias("versions"))
     return latest.groupBy(*ENTRY_HEADER).agg(*aggs)
 
 
+def merge_wide_rows(rows: DataFrame) -> DataFrame:
+    """One row per row key from several with ``versions``: per property the greatest seq wins."""
+    both = F.map_zip_with("fields", "versions", lambda _, value, seq: F.struct(value.alias("value"), seq.alias("seq")))
+    entries = rows.select(*ENTRY_HEADER, F.explode(both).alias("name", "latest")).select(*ENTRY_HEADER, "name", "latest.*")
+    return pivot_entries(entries, with_versions=True)
+
+
 def meter_rows(flat: DataFrame) -> DataFrame:
     """Metered detail readings of non-cell devices, one wide row per meter and timestamp."""
     return pivot_entries(meter_entries(flat))
@@ -144,7 +156,7 @@ def cell_voltages(flat: DataFrame) -> DataFrame:
     )
     key = ["station_id", "equipment_id", "ts", "cell_index"]
     latest = volt.groupBy(*key).agg(F.max_by(F.col("field_value"), F.col("seq")).alias("v"))
-    return latest.select(*key, F.col("v").try_cast("double").alias("voltage"))
+    return latest.select(*key, C.decimal_number(F.col("v")).alias("voltage"))
 
 
 def cell_spread(voltages: DataFrame) -> DataFrame:

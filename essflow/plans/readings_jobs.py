@@ -6,7 +6,6 @@ Every job takes a session and the folder holding the tables, reads the whole
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from essflow.operators import alarms as A
@@ -15,7 +14,7 @@ from essflow.operators import channels as CH
 from essflow.operators import readings as R
 from essflow.operators import reports as RP
 from essflow.operators import wide as W
-from essflow.session import ensure_checkpoint_dir, run_folder
+from essflow.session import computed_once, ensure_checkpoint_dir, run_folder
 from essflow.sources import tables
 
 # Moment and horizon used by the health jobs unless a caller passes its own.
@@ -56,15 +55,17 @@ def filter_meter(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.filter_meter(_flat(spark, base_dir))
 
 
+def split_by_checks(nested: DataFrame, out: str, horizon_ms: int = FUTURE_HORIZON_MS) -> None:
+    """Write failed checks to ``out/quarantine`` and the readings that pass all to ``out/readings``."""
+    R.validate_readings(nested, horizon_ms).write.parquet(f"{out}/quarantine")
+    R.passing_readings(nested, horizon_ms).write.parquet(f"{out}/readings")
+
+
 def validate_readings(spark: SparkSession, base_dir: str, horizon_ms: int = FUTURE_HORIZON_MS) -> DataFrame:
     """Failed checks per reading, written to a quarantine table; passing readings are written on."""
     run = run_folder(spark, "validate_readings")
-    nested = _nested(spark, base_dir)
-    failed = R.validate_readings(nested, horizon_ms)
-    failed.write.parquet(f"{run}/quarantine")
-    checks = spark.read.parquet(f"{run}/quarantine")
-    nested.join(checks.select("seq").distinct(), "seq", "left_anti").write.parquet(f"{run}/readings")
-    return checks.select("seq", "check")
+    split_by_checks(_nested(spark, base_dir), run, horizon_ms)
+    return spark.read.parquet(f"{run}/quarantine").select("seq", "check")
 
 
 def readings_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def alarm_counts_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def _alarm_records_once(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alarm records kept after their first computation: a small slice of the readings that
     order-dependent jobs read in several branches."""
-    return alarm_records(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return computed_once(alarm_records(spark, base_dir))
 
 
 def alarm_transitions(spark: SparkSession, base_dir: str) -> DataFrame:

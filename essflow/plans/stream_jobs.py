@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from essflow import schemas
 from essflow.operators.joins import fix_small
 from essflow.operators.messages import EXPANDED_OUT
-from essflow.operators.routing import routed_layout
 from essflow.session import run_folder
 from essflow.sinks import tables as sink
 from essflow.sources import tables
@@ -84,28 +83,19 @@ def feed_dedup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct payload of the reading topic once."""
     run = run_folder(spark, "feed_dedup_stream")
     _drain(jobs.start_dedup_job(spark, _feed(spark, base_dir), f"{run}/out", f"{run}/checkpoint"))
-    return jobs.read_distinct_payloads(spark, f"{run}/out")
+    return sink.read_upserted(spark, f"{run}/out").select("partition", "offset", "value")
 
 
 def wide_rows_stream(spark: SparkSession, base_dir: str, delay: str = "10 minutes") -> DataFrame:
     """Wide rows closed by the watermark as the topic flows."""
     run = run_folder(spark, "wide_rows_stream")
-    _drain(jobs.start_wide_rows_job(_feed(spark, base_dir), f"{run}/out", f"{run}/checkpoint", delay=delay))
+    _drain(jobs.start_wide_rows_job(_feed(spark, base_dir), f"{run}/out", f"{run}/checkpoint/rows", delay=delay))
+    _drain(jobs.start_clock_rejects_job(_feed(spark, base_dir), f"{run}/rejects", f"{run}/checkpoint/rejects"))
     return spark.read.parquet(f"{run}/out").select(*schemas.WIDE_COLUMNS)
 
 
 def routed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The full reading job: alarms, wide rows and latest channels written to the routed family tables."""
+    """The full reading job: alarms, wide rows and latest channels merged into the routed table as the topic flows."""
     run = run_folder(spark, "routed_stream")
-    queries = [
-        jobs.start_alarm_job(_feed(spark, base_dir), f"{run}/alarm", f"{run}/checkpoint/alarm"),
-        jobs.start_wide_rows_job(_feed(spark, base_dir), f"{run}/wide", f"{run}/checkpoint/wide"),
-        jobs.start_latest_channel_job(spark, _feed(spark, base_dir), f"{run}/channel", f"{run}/checkpoint/channel"),
-    ]
-    for q in queries:
-        _drain(q)
-    return routed_layout(
-        alarms=spark.read.parquet(f"{run}/alarm"),
-        wide=spark.read.parquet(f"{run}/wide"),
-        channels=sink.read_upserted(spark, f"{run}/channel"),
-    )
+    _drain(jobs.start_routed_job(spark, _feed(spark, base_dir), f"{run}/out", f"{run}/checkpoint"))
+    return sink.read_upserted(spark, f"{run}/out/routed").select(*schemas.ROUTED.fieldNames())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from essflow.operators import feed as FD
 from essflow.operators import messages as M
-from essflow.session import run_folder
+from essflow.session import computed_once, run_folder
 from essflow.sinks.topic import write_topic_files
 from essflow.sources import tables
 
@@ -58,8 +58,11 @@ def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.decoded_messages(M.decode_feed(tables.message_feed(spark, base_dir)))
 
 
-def _pairs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+def _pairs(spark: SparkSession, base_dir: str, shared: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Decoded messages and their rules' results; ``shared`` keeps the former for several readers."""
     decoded = M.decode_feed(tables.message_feed(spark, base_dir))
+    if shared:
+        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     return decoded, M.apply_rules(M.decoded_messages(decoded), tables.parse_rules(spark, base_dir))
 
 
@@ -71,11 +74,12 @@ def expand_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bad message records and failing rules, written to a rejects table; good readings go on."""
     run = run_folder(spark, "quarantine")
-    decoded, pairs = _pairs(spark, base_dir)
+    decoded, pairs = _pairs(spark, base_dir, shared=True)
     pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
     M.record_rejects(decoded).unionByName(M.rule_rejects(pairs)).write.parquet(f"{run}/rejects")
     M.expanded_readings(pairs).write.parquet(f"{run}/readings")
     pairs.unpersist()
+    decoded.unpersist()
     return spark.read.parquet(f"{run}/rejects").select(
         "seq", "partition", "offset", "rule_key", "property_name", "reason"
     )
@@ -83,8 +87,7 @@ def quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rule_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per layout key: messages, rules, readings produced and rules failed."""
-    decoded = M.decode_feed(tables.message_feed(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    messages = M.decoded_messages(decoded)
+    messages = computed_once(M.decoded_messages(M.decode_feed(tables.message_feed(spark, base_dir))))
     rules = tables.parse_rules(spark, base_dir)
     return M.rule_coverage(messages, rules, M.apply_rules(messages, rules))
 
@@ -101,7 +104,7 @@ def publish_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     produces the same records to a live topic.
     """
     path = f"{run_folder(spark, 'publish_readings')}/topic"
-    write_topic_files(M.publish_records(expand_messages(spark, base_dir)), path, READING_TOPIC)
+    write_topic_files(M.publish_records(expand_messages(spark, base_dir)), path, READING_TOPIC, order=["seq", "property_name"])
     return spark.read.parquet(path).select("seq", "property_name", "key", "value")
 
 

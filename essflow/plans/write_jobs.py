@@ -41,15 +41,6 @@ def device_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return routing.device_tables(routed_rows(R.flatten_readings(tables.readings(spark, base_dir))))
 
 
-def _merge_entries(df: DataFrame) -> DataFrame:
-    """Merge stored and new wide rows: per row key and property, the greatest seq wins."""
-    entries = df.select(
-        *W.ENTRY_HEADER, F.explode(F.map_entries(F.map_zip_with("fields", "versions", lambda k, v, s: F.struct(v.alias("v"), s.alias("s")))))
-    ).select(*W.ENTRY_HEADER, F.col("col.key").alias("name"), F.col("col.value.v").alias("value"),
-             F.col("col.value.s").alias("seq"))
-    return W.pivot_entries(entries, with_versions=True)
-
-
 def _with_day(df: DataFrame) -> DataFrame:
     return df.withColumn("day", C.utc_day(F.col("ts")))
 
@@ -61,7 +52,7 @@ def upsert_wide_rows(spark: SparkSession, flat: DataFrame, path: str) -> None:
     they fall on.
     """
     updates = _with_day(W.pivot_entries(W.wide_entries(flat), with_versions=True))
-    sink.upsert(spark, updates, path, WIDE_KEY, lambda df: _with_day(_merge_entries(df)), partition_by="day")
+    sink.upsert(spark, updates, path, WIDE_KEY, lambda df: _with_day(W.merge_wide_rows(df)), partition_by="day")
 
 
 def wide_rows_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC day boundaries and adaptive execution.
 DEFAULT_CONF = {
@@ -14,6 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Checkpoint files go once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -29,7 +31,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "essfl
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     for key, value in DEFAULT_CONF.items():
-        if not key.startswith("spark.ui."):
+        if key.startswith("spark.sql."):
             spark.conf.set(key, value)
     ensure_checkpoint_dir(spark)
     return spark
@@ -58,6 +60,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and keep it in the shared checkpoint folder for the branches that read it."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)

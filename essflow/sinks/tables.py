@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from essflow.session import ensure_checkpoint_dir
+from essflow.session import computed_once
 
 # Hash buckets of an upserted table; a merge rewrites only the buckets it touches.
 UPSERT_BUCKETS = 64
@@ -72,17 +72,15 @@ def upsert(
     parts = ([partition_by] if partition_by else []) + ["_bucket"]
     incoming = updates.withColumn("_bucket", _bucket(key, buckets))
     if _path_exists(spark, path):
-        # One row per touched piece: at most (partitions in the batch) x buckets.
         touched = incoming.select(*parts).distinct()
-        stored = spark.read.parquet(path).join(F.broadcast(touched), parts, "left_semi")
+        stored = spark.read.parquet(path).join(touched, parts, "left_semi")
         combined = stored.select(*cols, "_bucket").unionByName(incoming)
     else:
         combined = incoming
     merged = merge(combined.drop("_bucket")).withColumn("_bucket", _bucket(key, buckets))
-    ensure_checkpoint_dir(spark)
-    fixed = merged.checkpoint(eager=True)
+    # Rows of a piece go to one task, or to several where a piece is large.
     (
-        fixed.repartition(*parts)
+        computed_once(merged).hint("rebalance", *parts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)

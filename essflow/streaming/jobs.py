@@ -11,23 +11,23 @@ checkpoint resumes without losing or repeating records.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from essflow import schemas
 from essflow.functions import columns as C
 from essflow.operators import alarms as A
 from essflow.operators import channels as CH
 from essflow.operators import feed as FD
 from essflow.operators import messages as M
 from essflow.operators import readings as R
+from essflow.operators import routing
 from essflow.operators import wide as W
 from essflow.sinks import tables as sink
 
 AVAILABLE_NOW = {"availableNow": True}
 
-# Device clocks further ahead of broker time than this are kept out of watermarked jobs.
+# Readings of device clocks further ahead of broker time than this are set aside by watermarked jobs.
 MAX_CLOCK_LEAD_MS = 86_400_000
 
 
@@ -120,7 +120,7 @@ def start_latest_channel_job(spark: SparkSession, records: DataFrame, table: str
 def hourly_alarm_counts(records: DataFrame) -> DataFrame:
     """Running alarm record counts per station, hour of device time, alarm name and level."""
     alarms = alarm_records_stream(records)
-    window_start = F.col("ts") - F.pmod(F.col("ts"), F.lit(C.MS_PER_HOUR))
+    window_start = F.try_subtract(F.col("ts"), F.pmod(F.col("ts"), F.lit(C.MS_PER_HOUR)))
     return alarms.groupBy("station_id", window_start.alias("window_start"), "alarm_name", "alarm_level").agg(
         F.count(F.lit(1)).alias("records")
     )
@@ -148,23 +148,50 @@ def start_dedup_job(spark: SparkSession, records: DataFrame, out: str, checkpoin
                     trigger: dict = AVAILABLE_NOW, name: str | None = None) -> StreamingQuery:
     """Pass each distinct payload once: the record with the smallest (partition, offset) carrying it.
 
-    The state store remembers every value seen, so a redelivery is dropped however
-    late it arrives. Each trigger appends the values it saw first, or saw at an earlier
-    position than before, to its own batch folder; :func:`read_distinct_payloads` keeps
-    the earliest position per value, so nothing already written is rewritten.
+    The state store remembers every value seen, so a redelivery is dropped however late it
+    arrives. Only values that are new, or turn up at an earlier position, reach the table at
+    ``out``, which holds one row per value at any time.
     """
     first = FD.distinct_payloads(records)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sink.write_batch_folder(batch, out, batch_id)
+        sink.upsert(spark, batch, out, ["value"], lambda rows: FD.distinct_payloads(rows).select(*batch.columns))
 
     return _start(first, checkpoint, trigger, name, output_mode="update").foreachBatch(handle).start()
 
 
-def read_distinct_payloads(spark: SparkSession, out: str) -> DataFrame:
-    """The distinct payloads written by :func:`start_dedup_job`."""
-    rows = sink.read_batch_folders(spark, out, schemas.TOPIC_DISTINCT)
-    return FD.distinct_payloads(rows)
+def start_routed_job(spark: SparkSession, records: DataFrame, out: str, checkpoint: str,
+                     trigger: dict = AVAILABLE_NOW, name: str | None = None) -> StreamingQuery:
+    """The full reading job: alarms, wide rows and latest connections merged into one routed table.
+
+    Every record is decoded once. A reading that arrives late is merged into the row it belongs to,
+    however late it is and whatever its device's clock says, so nothing waits for a watermark.
+    Records that don't decode go to ``out/rejects``, all else to ``out/routed``.
+    """
+    decoded = FD.decode_feed(records)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        sink.write_batch_folder(FD.rejected_records(batch), f"{out}/rejects", batch_id)
+        flat = R.flatten_readings(FD.decoded_readings(batch))
+        updates = routing.mergeable_layout(A.alarm_records(flat), W.pivot_entries(W.wide_entries(flat), with_versions=True), CH.latest_channel(flat))
+        sink.upsert(spark, updates, f"{out}/routed", ["row_key"], lambda rows: routing.merge_routed(rows).select(*updates.columns), partition_by="slice")
+        batch.unpersist()
+
+    return _start(decoded, checkpoint, trigger, name).foreachBatch(handle).start()
+
+
+def _clock_is_sane(max_clock_lead_ms: int) -> Column:
+    """Device time at most so far ahead of the broker's, and not before the year 1."""
+    clock = F.coalesce(F.col("timestamp"), F.lit(0))
+    return (clock <= F.unix_millis(F.col("arrived")) + F.lit(max_clock_lead_ms)) & (clock >= C.FIRST_DAY * C.MS_PER_DAY)
+
+
+def start_clock_rejects_job(records: DataFrame, out: str, checkpoint: str, trigger: dict = AVAILABLE_NOW,
+                            max_clock_lead_ms: int = MAX_CLOCK_LEAD_MS, name: str | None = None) -> StreamingQuery:
+    """Append the readings that :func:`wide_rows_stream` sets aside for their clocks to a table of their own."""
+    decoded = FD.decoded_readings(FD.decode_feed(records))
+    return _start(decoded.filter(~_clock_is_sane(max_clock_lead_ms)), checkpoint, trigger, name).format("parquet").start(out)
 
 
 def wide_rows_stream(records: DataFrame, delay: str = "10 minutes",
@@ -173,12 +200,12 @@ def wide_rows_stream(records: DataFrame, delay: str = "10 minutes",
 
     The watermark follows device time, so readings whose clock runs more than
     ``max_clock_lead_ms`` ahead of their broker arrival are kept out: one such device
-    would otherwise close every other device's rows early. Those readings, and rows
-    behind the watermark, are rebuilt by the batch repair job.
+    would otherwise close every other device's rows early. :func:`start_clock_rejects_job`
+    writes those readings to their own table. They, and rows behind the watermark, are
+    rebuilt by the batch repair job.
     """
     decoded = FD.decoded_readings(FD.decode_feed(records))
-    sane = decoded.filter(F.col("timestamp") <= F.unix_millis(F.col("arrived")) + F.lit(max_clock_lead_ms))
-    entries = W.wide_entries(R.flatten_readings(sane)).withColumn("event_time", F.timestamp_millis(F.col("ts")))
+    entries = W.wide_entries(R.flatten_readings(decoded.filter(_clock_is_sane(max_clock_lead_ms)))).withColumn("event_time", F.timestamp_millis(F.col("ts")))
     grouped = (
         entries.withWatermark("event_time", delay)
         .groupBy(*W.ENTRY_HEADER, "event_time")
@@ -193,6 +220,7 @@ def wide_rows_stream(records: DataFrame, delay: str = "10 minutes",
 
 
 def start_wide_rows_job(records: DataFrame, out: str, checkpoint: str, trigger: dict = AVAILABLE_NOW,
-                        delay: str = "10 minutes", name: str | None = None) -> StreamingQuery:
+                        delay: str = "10 minutes", max_clock_lead_ms: int = MAX_CLOCK_LEAD_MS,
+                        name: str | None = None) -> StreamingQuery:
     """Append closed wide rows to a Parquet table."""
-    return _start(wide_rows_stream(records, delay), checkpoint, trigger, name).format("parquet").start(out)
+    return _start(wide_rows_stream(records, delay, max_clock_lead_ms), checkpoint, trigger, name).format("parquet").start(out)

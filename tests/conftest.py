@@ -13,3 +13,13 @@ def spark():
     session = local_session(cores=8, shuffle_partitions=8, app="essflow-tests")
     yield session
     session.stop()
+
+
+@pytest.fixture
+def many_pieces(spark):
+    """Keep small shuffles in as many partitions as planned."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)

@@ -29,3 +29,15 @@ def test_cli_rejects_unknown_job(tmp_path):
     done = subprocess.run([sys.executable, "-m", "essflow", "no_such_job", "x", "y"], cwd=tmp_path, env=env,
                           capture_output=True, text=True, timeout=600)
     assert done.returncode != 0
+
+
+def test_streaming_cli_reads_a_stored_topic(tmp_path):
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo)
+    topic = tmp_path / "topic"
+    topic.mkdir()
+    pq.write_table(pq.read_table(f"{data_dir('sf0.001')}/reading_feed.parquet"), topic / "part.parquet")
+    done = subprocess.run([sys.executable, "-m", "essflow.streaming", "reading", str(tmp_path / "out"), str(tmp_path / "checkpoint"),
+                           "--topic-files", str(topic), "--once"], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert pq.read_table(str(tmp_path / "out" / "readings")).num_rows > 0

@@ -132,10 +132,9 @@ def _series(spark, values_by_id):
     return spark.createDataFrame(rows, "series_id STRING, seq BIGINT, value BIGINT")
 
 
-@pytest.mark.parametrize("per_task", [S.SINGLE_TASK_MAX_ROWS, 0], ids=["one-task", "spread"])
-def test_shortest_run_examples(spark, per_task):
+def test_shortest_run_examples(spark):
     def run(data, target):
-        return {r.series_id: r.min_len for r in S.shortest_run(_series(spark, data), target, per_task).collect()}
+        return {r.series_id: r.min_len for r in S.shortest_run(_series(spark, data), target).collect()}
 
     assert run({"a": [2, 3, 1, 2, 4, 3]}, 7) == {"a": 2}
     assert run({"b": [1, 4, 4], "c": [3, 0, 0, 4], "d": [1, 1, 1], "e": [None, 5, None]}, 4) == {
@@ -150,17 +149,15 @@ def test_shortest_run_rejects_bad_input(spark):
         S.shortest_run(_series(spark, {"a": [1, -2]}), 3).collect()
 
 
-@pytest.mark.parametrize("per_task", [S.SINGLE_TASK_MAX_ROWS, 0], ids=["one-task", "spread"])
-def test_sorted_squares_examples(spark, per_task):
+def test_sorted_squares_examples(spark):
     df = _series(spark, {"a": [-4, -1, 0, 3], "b": [-2, 2], "c": [46341, -1, 3, None]})
     got = {}
-    for r in S.sorted_squares(df, per_task).orderBy("series_id", "rank").collect():
+    for r in S.sorted_squares(df).orderBy("series_id", "rank").collect():
         got.setdefault(r.series_id, []).append(r.square)
     assert got == {"a": [0, 1, 9, 16], "b": [4, 4], "c": [1, 9, 2147488281]}
 
 
-@pytest.mark.parametrize("per_task", [S.SINGLE_TASK_MAX_ROWS, 0], ids=["one-task", "spread"])
-def test_shortest_run_matches_brute_force(spark, per_task):
+def test_shortest_run_matches_brute_force(spark):
     import random
 
     rnd = random.Random(7)
@@ -180,7 +177,7 @@ def test_shortest_run_matches_brute_force(spark, per_task):
         return best
 
     expected = {k: brute(v) for k, v in data.items() if any(x is not None for x in v)}
-    got = {r.series_id: r.min_len for r in S.shortest_run(_series(spark, data), target, per_task).collect()}
+    got = {r.series_id: r.min_len for r in S.shortest_run(_series(spark, data), target).collect()}
     assert got == expected
 
 

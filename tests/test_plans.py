@@ -37,9 +37,9 @@ def test_latest_channel_has_one_shuffle_and_partial_aggregation(spark):
     assert "partial_max_by" in plan
 
 
-def test_pivot_shuffles_twice_and_stays_in_the_jvm(spark):
-    plan = _plan(RJ.equipment_rows(spark, data_dir("sf0.001")))
-    assert plan.count("Exchange hashpartitioning") == 2
+def test_pivot_reads_and_shuffles_once_and_stays_in_the_jvm(spark):
+    plan = _plan(RJ.wide_rows(spark, data_dir("sf0.001"))).split("+- == Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("FileScan") == 1
     assert not any(n in plan for n in PYTHON_NODES)
 
 
@@ -51,5 +51,5 @@ def test_python_only_in_decoding(spark):
 
 
 def test_filters_reach_the_scan(spark):
-    plan = _plan(SJ.sorted_squares(spark, data_dir("sf0.001")))
+    plan = _plan(SJ.pack_charge_daily(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(value)]" in plan

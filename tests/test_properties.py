@@ -125,8 +125,8 @@ def test_encode_then_decode_round_trips(spark):
 
 @SETTINGS
 @given(rows_strategy, st.integers(min_value=1, max_value=9))
-def test_rank_within_equals_row_number(spark, data, parts):
-    # Eight sorted pieces (one per local core) over at most 60 rows: groups span several pieces.
+def test_rank_within_equals_row_number(spark, many_pieces, data, parts):
+    # Eight sorted pieces over at most 60 rows: groups span several pieces.
     df = _rows(spark, data).repartition(parts)
     rows = rows_of_spark(sequence.rank_within(df, ["g"], ["ts", "seq"], "rank").select("seq", "rank"))
     w = Window.partitionBy("g").orderBy("ts", "seq")

@@ -13,7 +13,10 @@ from essflow.operators import alarms as A
 from essflow.operators import channels as CH
 from essflow.operators import feed as FD
 from essflow.operators import readings as R
+from essflow.operators import wide as W
 from essflow.plans import topic_jobs as TJ
+from essflow.plans.stream_jobs import land_readings, wide_rows_stream
+from essflow.plans.write_jobs import late_wide_repair, routed_rows
 from essflow.sinks import tables as sink
 from essflow.sources import tables
 from essflow.sources.topic import read_topic_files
@@ -66,6 +69,13 @@ def test_reading_stream_equals_batch(spark, odd_flat):
     assert ok, diff
 
 
+def test_landed_readings_equal_decoded_ones(spark):
+    base = data_dir("odd")
+    want = FD.as_stored_readings(FD.decoded_readings(FD.decode_feed(tables.reading_feed(spark, base))))
+    ok, diff = same_rows(rows_of_spark(land_readings(spark, base)), rows_of_spark(want))
+    assert ok, diff
+
+
 def test_alarm_stream_equals_batch(spark, odd_flat):
     out = _run_in_steps(spark, "reading_feed", jobs.start_alarm_job)
     ok, diff = same_rows(rows_of_spark(spark.read.parquet(out).select(*schemas.ALARM_COLUMNS)),
@@ -94,12 +104,43 @@ def test_hourly_counts_stream_equals_batch(spark, odd_flat):
 
 def test_dedup_stream_keeps_first_copy(spark):
     out = _run_in_steps(spark, "reading_feed", lambda recs, o, c: jobs.start_dedup_job(spark, recs, o, c))
-    got = jobs.read_distinct_payloads(spark, out)
+    got = sink.read_upserted(spark, out).select("partition", "offset", "value")
     feed = tables.reading_feed(spark, data_dir("odd"))
     ok, diff = same_rows(rows_of_spark(got), rows_of_spark(FD.distinct_payloads(feed)))
     assert ok, diff
 
 
+def test_routed_stream_equals_batch(spark, odd_flat):
+    out = _run_in_steps(spark, "reading_feed", lambda recs, o, c: jobs.start_routed_job(spark, recs, o, c))
+    got = sink.read_upserted(spark, f"{out}/routed").select(*schemas.ROUTED.fieldNames())
+    ok, diff = same_rows(rows_of_spark(got), rows_of_spark(routed_rows(odd_flat)))
+    assert ok, diff
+    rejects = spark.read.parquet(f"{out}/rejects")
+    assert rejects.count() + odd_flat.count() == tables.reading_feed(spark, data_dir("odd")).count()
+
+
+def test_readings_of_fast_clocks_are_set_aside(spark):
+    decoded = FD.decoded_readings(FD.decode_feed(tables.reading_feed(spark, data_dir("sf0.01"))))
+    root = tempfile.mkdtemp(prefix="essflow-clock-test-")
+    source = read_topic_files(spark, f"{data_dir('sf0.01')}/reading_feed.parquet")
+    # A lead below zero sets aside what arrived within that time.
+    jobs.start_clock_rejects_job(source, f"{root}/out", f"{root}/ckpt", max_clock_lead_ms=-2000).awaitTermination()
+    early = decoded.filter(F.col("timestamp") > F.unix_millis("arrived") - 2000)
+    assert 0 < early.count() < decoded.count()
+    ok, diff = same_rows(rows_of_spark(spark.read.parquet(f"{root}/out").select("seq")), rows_of_spark(early.select("seq")))
+    assert ok, diff
+
+
+def test_repair_completes_the_streamed_wide_rows(spark):
+    base = data_dir("sf0.001")
+    flat = R.flatten_readings(FD.decoded_readings(FD.decode_feed(tables.reading_feed(spark, base))))
+    key = lambda r: (r.family, r.station_id, r.equipment_type, r.equipment_id, r.ts)
+    stored = {key(r): r.fields for r in wide_rows_stream(spark, base).collect()}
+    repaired = {key(r): r.fields for r in late_wide_repair(spark, base).collect()}
+    want = {key(r): r.fields for r in W.wide_rows(flat).collect()}
+    assert {**stored, **repaired} == want and all(stored.get(k) != fields for k, fields in repaired.items())
+
+
 def test_message_stream_equals_batch(spark):
     base = data_dir("odd")
     rules = tables.parse_rules(spark, base)

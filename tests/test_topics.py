@@ -4,8 +4,14 @@ import pandas as pd
 import pytest
 
 import wire
+from pyspark.sql import functions as F
+
 from compare import data_dir, rows_of_spark, same_rows
+from essflow.operators import feed as FD
+from essflow.operators import messages as M
 from essflow.plans import topic_jobs as TJ
+from essflow.sinks.topic import write_topic_files
+from essflow.sources.topic import read_topic_files
 
 TABLES = ["sf0.001", "odd"]
 
@@ -123,8 +129,37 @@ def test_message_alarms_grade_expanded_readings(spark):
     alarms = TJ.message_alarms(spark, base).collect()
     expanded = [r for r in TJ.expand_messages(spark, base).collect() if r.remark.lower() in ("warn", "fault")]
     assert len(alarms) == len(expanded)
+    source = {(r.seq, r.property_name): r for r in expanded}
     for a in alarms:
         assert a.table_name == f"warn_{a.station_id}_{a.equipment_id}_{a.equipment_type}"
+        r = source[a.seq, a.property_name]
+        value = str(r.digital or 0) if r.value_kind == 2 else r.literal or ""
+        if r.remark == "fault":
+            assert (a.alarm_name, a.alarm_level) == (r.property_name, value)
+        elif r.remark == "warn":
+            stem, _, suffix = r.property_name.rpartition("_")
+            level = {"3": "1", "2": "2", "1": "3"}.get(suffix, "0") if value == "1" else "0"
+            assert (a.alarm_name, a.alarm_level) == (stem or r.property_name, level)
+
+
+def test_published_topic_feeds_the_reading_job(spark, tmp_path):
+    records = M.publish_records(TJ.expand_messages(spark, data_dir("sf0.001")))
+    write_topic_files(records, str(tmp_path / "topic"), "telemetry.kv", order=["seq", "property_name"])
+    read = FD.decoded_readings(FD.decode_feed(read_topic_files(spark, str(tmp_path / "topic"), stream=False))).collect()
+    assert len({r.seq for r in read} - {None}) == len(read) == records.count() and all(r.arrived for r in read)
+
+
+def test_arrival_lag_quantiles_match_sorted_lags(spark):
+    read = FD.decoded_readings(FD.decode_feed(read_topic_files(spark, f"{data_dir('sf0.01')}/reading_feed.parquet", stream=False)))
+    lags = {}
+    for station, lag in read.select("equip_info.station_id", F.unix_millis("arrived") - F.col("timestamp")).collect():
+        lags.setdefault(station, []).append(lag)
+    rows = TJ.arrival_lag_quantiles(spark, data_dir("sf0.01")).collect()
+    assert {r.station_id: r.records for r in rows} == {s: len(x) for s, x in lags.items()}
+    for r in rows:
+        ordered = sorted(lags[r.station_id])
+        for share, got in ((0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)):
+            assert abs(sum(x <= got for x in ordered) - share * len(ordered)) <= 1 + 0.01 * len(ordered) or ordered.count(got) > 1
 
 
 def test_decoding_works_outside_the_source_tree(tmp_path):
