@@ -23,6 +23,8 @@ from essflow.llm.pretokens import SPLIT_PATTERN, Remembered, spaced_pieces
 
 # Pairs of tokens whose rank a task remembers before it starts afresh; bounds its memory.
 REMEMBERED_PAIRS = 400_000
+# Documents in one batch of results.
+BATCH_ROWS = 500
 _MASK = (1 << 64) - 1
 
 
@@ -159,25 +161,37 @@ class Vocabulary:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """id and ``token_ids`` of every row; no special tokens are added or recognised.
 
-    Null and empty texts have no tokens. Repeated rows and null ids are encoded like any other.
-    Other columns of ``docs`` are ignored. An empty table gives an empty result.
+    With ``decoded`` a column of that name holds the bytes the ids stand for, decoded in the same task. Null and
+    empty texts have no tokens. Repeated rows and null ids are encoded like any other. Other
+    columns of ``docs`` are ignored. An empty table gives an empty result.
     """
     with_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [shared.value.encode(text) for text in batch.column(1).to_pylist()]
-            offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["id", "token_ids"])
+        for whole in batches:
+            for at in range(0, whole.num_rows, BATCH_ROWS):
+                batch = whole.slice(at, BATCH_ROWS)
+                ids = [shared.value.encode(text) for text in batch.column(1).to_pylist()]
+                offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+                columns = [batch.column(0), lists]
+                if decoded:
+                    columns.append(_decoded(lists, shared.value))
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "token_ids", "decoded"][:len(columns)])
 
     given = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    encoded = given.mapInArrow(run, f"id {given.schema['id'].dataType.simpleString()}, token_ids array<int>")
-    return encoded.withColumnRenamed("id", id_col)
+    kinds = f"id {given.schema['id'].dataType.simpleString()}, token_ids array<int>" + ", decoded binary" * decoded
+    return given.mapInArrow(run, kinds).withColumnRenamed("id", id_col)
+
+
+def _decoded(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    values = ids.flatten().to_numpy()
+    return pa.array([vocabulary.decode(values[start:end].tolist()) for start, end in zip([0, *ends], ends)], pa.binary())
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
@@ -187,6 +201,6 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids
 
     @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(x or ()) for x in ids.to_pylist()], pa.binary())
+        return _decoded(ids, shared.value)
 
     return encoded.withColumn("decoded", decoded(ids_col))

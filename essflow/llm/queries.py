@@ -33,8 +33,7 @@ def _of_kind(kind: str):
 def byte_pair_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document and decode it again: token count, digest of the ids, digest of the decoded bytes."""
     vocabulary = bpe.Vocabulary.from_file(_tokenizer_file(BPE_RANKS))
-    encoded = bpe.encode(read_table(spark, tables_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.encode(read_table(spark, tables_dir, "documents"), vocabulary, decoded=True).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -44,6 +44,7 @@ def test_bpe_equals_public_encoder_and_round_trips(spark, documents, texts, no_d
     short = [(i, t or "") for i, t in texts]
     assert Counter((r["doc_id"], tuple(r["token_ids"]), bytes(r["decoded"])) for r in got) == Counter(
         (i, tuple(public.encode_ordinary(t)), t.encode()) for i, t in short)
+    assert sorted(map(str, bpe.encode(documents, vocabulary, decoded=True).collect())) == sorted(map(str, got))
     assert bpe.encode(no_documents, vocabulary).count() == 0
 
 
