@@ -135,7 +135,8 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                         out.write(json.dumps(row[1:]).encode() + b"\n")
                 yield pd.DataFrame(index, columns=["archive", "offset", "length", "record_type", "page"])
 
-    return fixed(archives.repartition("archive").mapInPandas(run, INDEX))
+    # One task per archive: the names alone are so small that adaptive execution would join them into one task.
+    return fixed(archives.repartition(max(1, archives.count())).mapInPandas(run, INDEX))
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
