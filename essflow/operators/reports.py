@@ -42,6 +42,29 @@ def meter_daily_energy(flat: DataFrame) -> DataFrame:
     )
 
 
+def hourly_rollup(nested: DataFrame) -> DataFrame:
+    """Numeric measurements condensed to one row per device, property and hour of device time.
+
+    Of readings of one property at one time only the latest arrival counts, so replays and corrected
+    values don't count twice. Text values, NaN and infinite values are left out.
+    """
+    kind = F.col("value_kind")
+    number = F.when(kind == C.KIND_ANALOG, F.coalesce("analog", F.lit(0.0))).when(
+        kind == C.KIND_DIGITAL, F.coalesce("digital", F.lit(0)).cast("double"))
+    key = [*DEVICE, "field_name"]
+    text = {"station_id": "equip_info.station_id", "equipment_type": "equip_info.equipment_type",
+            "equipment_id": "equip_info.equipment_id", "field_name": "property_name"}
+    details = nested.filter(~C.is_alarm_remark(F.col("remark"))).select(
+        "seq", *[F.coalesce(F.col(source), F.lit("")).alias(name) for name, source in text.items()],
+        F.coalesce("timestamp", F.lit(0)).alias("ts"), number.alias("value"))
+    latest = details.groupBy(*key, "ts").agg(F.max_by("value", "seq").alias("value"))
+    finite = latest.filter(~F.isnan("value") & (F.abs("value") < float("inf")))
+    hour = F.try_subtract(F.col("ts"), F.pmod("ts", F.lit(C.MS_PER_HOUR)))
+    return finite.groupBy(*key, hour.alias("hour_start")).agg(
+        F.count("value").alias("samples"), F.min("value").alias("v_min"), F.max("value").alias("v_max"), F.avg("value").alias("v_mean"),
+        F.max_by("value", "ts").alias("v_last"))
+
+
 def silent_devices(flat: DataFrame, as_of_ms: int, gap_ms: int = 3_600_000) -> DataFrame:
     """Devices whose last reading at or before ``as_of_ms`` is more than ``gap_ms`` old."""
     last = flat.filter(F.col("ts") <= F.lit(as_of_ms)).groupBy(*DEVICE).agg(F.max("ts").alias("last_ts"))

@@ -160,6 +160,11 @@ def equipment_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.equipment_columns(equipment_rows(spark, base_dir))
 
 
+def hourly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Numeric measurements per device, property and hour: samples, least, greatest, mean and last value."""
+    return RP.hourly_rollup(_nested(spark, base_dir))
+
+
 def device_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest value of every property of every device."""
     return W.device_latest_state(_flat(spark, base_dir))
@@ -468,6 +473,18 @@ r AS (SELECT *, row_number() OVER (PARTITION BY station_id, equipment_type, equi
 SELECT station_id, equipment_type, equipment_id, field_name, ts, seq, field_value FROM r WHERE rn = 1
 """
 
+HOURLY_ROLLUP_SQL = """
+WITH d AS (SELECT seq, coalesce(equip_info.station_id, '') AS station_id, coalesce(equip_info.equipment_type, '') AS equipment_type,
+                  coalesce(equip_info.equipment_id, '') AS equipment_id, coalesce(property_name, '') AS field_name,
+                  coalesce("timestamp", 0) AS ts,
+                  CASE value_kind WHEN 1 THEN coalesce(analog, 0) WHEN 2 THEN CAST(coalesce(digital, 0) AS DOUBLE) END AS v
+           FROM readings WHERE lower(coalesce(remark, '')) NOT IN ('warn', 'fault')),
+r AS (SELECT *, row_number() OVER (PARTITION BY station_id, equipment_type, equipment_id, field_name, ts ORDER BY seq DESC) AS rn FROM d)
+SELECT station_id, equipment_type, equipment_id, field_name, ts - ((ts % 3600000) + 3600000) % 3600000 AS hour_start,
+       count(*) AS samples, min(v) AS v_min, max(v) AS v_max, avg(v) AS v_mean, arg_max(v, ts) AS v_last
+FROM r WHERE rn = 1 AND v IS NOT NULL AND isfinite(v) GROUP BY 1, 2, 3, 4, 5
+"""
+
 CELL_VOLTAGES_SQL = f"""
 WITH flat AS ({FLAT_READINGS_SQL}),
 c AS (SELECT *, CAST(regexp_extract(field_name, '^volt([0-9]+)$', 1) AS INTEGER) AS cell_index FROM flat

@@ -33,6 +33,7 @@ CASES = [
     (RJ.readings_dedup, RJ.READINGS_DEDUP_SQL),
     (RJ.property_catalog, RJ.PROPERTY_CATALOG_SQL),
     (RJ.device_latest_state, RJ.DEVICE_LATEST_STATE_SQL),
+    (RJ.hourly_rollup, RJ.HOURLY_ROLLUP_SQL),
     (RJ.cell_voltages, RJ.CELL_VOLTAGES_SQL),
     (RJ.cell_spread, RJ.CELL_SPREAD_SQL),
     (RJ.station_daily_report, RJ.STATION_DAILY_REPORT_SQL),
