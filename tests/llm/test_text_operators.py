@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import re
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 
@@ -110,6 +111,10 @@ def test_disclosures_of_odd_texts(documents, texts):
 
 # Quality
 
+def is_letter_or_number(character):
+    return unicodedata.category(character)[0] in "LN"
+
+
 def plain_measures(text):
     words = WORD.findall(text or "")
     seen, covered = defaultdict(list), set()
@@ -119,11 +124,13 @@ def plain_measures(text):
         if len(places) > 1:
             covered |= {p + k for p in places for k in range(5)}
     lines = [line for line in (text or "").split("\n") if WORD.search(line)]
-    return (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), len(lines), len(lines) - len(set(lines)), len(covered))
+    return (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), len(lines), len(lines) - len(set(lines)), len(covered),
+            sum(not set(w) & set("#*$&|<>=~^\\{}+") and any(is_letter_or_number(c) for c in w) for w in words),
+            sum(unicodedata.category(c) == "Lu" for c in text or ""))
 
 
 def test_measures_equal_plain_counts(spark, documents, texts, no_documents):
-    names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
+    names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_plain_words", "n_capitals"]
     got = Counter(tuple(r[c] for c in ["doc_id", *names]) for r in quality_rules.judge_quality(documents).collect())
     assert got == Counter((i, *plain_measures(t)) for i, t in texts)
     assert quality_rules.judge_quality(no_documents).count() == 0
@@ -139,13 +146,26 @@ def test_measures_of_stored_documents(spark):
 def test_accuracies_are_recovered_from_votes():
     import random
 
-    chance, true = random.Random(3), [0.95, 0.9, 0.85, 0.7, 0.6]
+    # How often each rule is right on good and on bad documents.
+    chance, true = random.Random(3), [(0.95, 0.95), (0.98, 0.6), (0.85, 0.85), (0.9, 0.5), (0.6, 0.7)]
     patterns = Counter()
     for _ in range(20_000):
         good = chance.random() < 0.7
-        patterns[tuple(0 if chance.random() < 0.2 else (1 if (chance.random() < a) == good else -1) for a in true)] += 1
+        patterns[tuple(0 if chance.random() < 0.2 else (1 if (chance.random() < right[not good]) == good else -1) for right in true)] += 1
     share, accuracy = quality_rules.learn_accuracies(patterns)
-    assert abs(share - 0.7) < 0.05 and all(abs(a - b) < 0.05 for a, b in zip(accuracy, true))
+    assert abs(share - 0.7) < 0.05
+    assert all(abs(a - b) < 0.05 for found, right in zip(accuracy, true) for a, b in zip(found, right))
+
+
+def test_one_sound_objection_outweighs_votes_that_miss_most_bad_documents(spark):
+    # Made-up texts: bad ones are covered in symbols, half of them in capitals too; none repeats itself.
+    words = [f"{a}{b}" for a in ("ran", "tel", "mor", "vis", "dun", "kep") for b in ("dom", "ling", "ter", "as", "ison", "ule", "ac")]
+    good = [(i, " ".join(words[(i + k * 5) % len(words)] for k in range(40))) for i in range(300)]
+    symbols = [(1000 + i, text.replace(" ", "### ")) for i, text in good[:25]]
+    capitals = [(2000 + i, text.upper().replace(" ", "### ")) for i, text in good[25:50]]
+    judged = {r["doc_id"]: r["is_good"] for r in
+              quality_rules.judge_quality(spark.createDataFrame(good + symbols + capitals, "doc_id long, text string")).collect()}
+    assert judged == {i: i < 1000 for i in judged} and len(judged) == 350
 
 
 # Near-duplicates
