@@ -49,8 +49,8 @@ def with_previous(
     )
     for c in carry:
         inner = inner.withColumn(f"_lag_{c}", F.lag(c).over(w))
-    # The summary comes from the windowed rows themselves, so the scan and shuffle are shared.
-    last_in_chunk = inner.filter(F.col("_tail")).select(*group, "_chunk", F.struct(*carry).alias("_last"))
+    # The summary keeps whole rows: both branches then shuffle the same columns, which Spark does once.
+    last_in_chunk = inner.filter(F.col("_tail")).select(*group, "_chunk", F.struct(*df.columns).alias("_last"))
     wc = Window.partitionBy(*group).orderBy("_chunk")
     summary = last_in_chunk.select(*group, "_chunk", F.lag("_last").over(wc).alias("_before"))
     joined = _summary_join(inner, summary, group)
@@ -86,19 +86,14 @@ def with_running_max(
 ) -> DataFrame:
     """Add ``name``: the greatest ``value`` among earlier rows of the group (null for the first)."""
     base = df.withColumn("_chunk", chunk)
-    w = Window.partitionBy(*group, "_chunk").orderBy(*order)
-    inner = (
-        base.withColumn("_in", F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("_upto", F.max(value).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_tail", F.lead(F.lit(1)).over(w).isNull())
-    )
-    per_chunk = inner.filter(F.col("_tail")).select(*group, "_chunk", F.col("_upto").alias("_m"))
+    w = Window.partitionBy(*group, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inner = base.withColumn("_in", F.max(value).over(w))
+    # Each chunk's maximum needs no order, so it is combined before the shuffle.
+    per_chunk = base.groupBy(*group, "_chunk").agg(F.max(value).alias("_m"))
     wc = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     summary = per_chunk.select(*group, "_chunk", F.max("_m").over(wc).alias("_before"))
     joined = _summary_join(inner, summary, group)
-    return joined.withColumn(name, F.greatest(F.col("_in"), F.col("_before"))).drop(
-        "_in", "_upto", "_tail", "_before", "_chunk"
-    )
+    return joined.withColumn(name, F.greatest(F.col("_in"), F.col("_before"))).drop("_in", "_before", "_chunk")
 
 
 def running_sums(df: DataFrame, group: list[str], order: list[str], sums: dict[str, Column]) -> DataFrame:

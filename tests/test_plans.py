@@ -53,3 +53,20 @@ def test_python_only_in_decoding(spark):
 def test_filters_reach_the_scan(spark):
     plan = _plan(SJ.pack_charge_daily(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(value)]" in plan
+
+
+def _adapted_plan(df) -> str:
+    """The plan as run, after adaptive execution found shuffles it can use twice."""
+    execution = df._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().toString().split("+- == Initial Plan ==")[0]
+
+
+def test_previous_rows_come_from_the_same_scan_and_shuffle(spark):
+    plan = _adapted_plan(RJ.channel_history(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 1
+
+
+def test_running_maximum_is_combined_before_its_shuffle(spark):
+    plan = _plan(RJ.late_readings(spark, data_dir("sf0.001"))).split("+- == Initial Plan ==")[0]
+    assert "partial_max" in plan and plan.count("Window [max") == 2
