@@ -16,6 +16,8 @@ from essflow.llm.common import ascii_lower, fixed, text_of
 PREFIX_CHARS = 128
 # Bits of the survivor bitmap: 2 MB, whatever the size of the corpus.
 BITMAP_BITS = 1 << 24
+# Groups holding more than one in so many rows are sent to every task; there can be no more groups than this.
+FREQUENT_GROUPS = 10_000
 
 
 def _is_set(bitmap: Column, position: Column) -> Column:
@@ -50,9 +52,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     survives = F.col("bits").isNotNull() & _is_set(F.col("bits"), F.bitmap_bit_position("slot"))
     hashed = fixed(flagged.select("id", *[f"carry_{name}" for name in carry],
                                   F.when(survives, F.sha2(ascii_lower(F.col("content")), 256)).alias("content_hash")))
-    groups = (hashed.filter("content_hash is not null").groupBy("content_hash")
-              .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")))
-    shared = hashed.filter("content_hash is not null").join(groups, "content_hash")
+    members = hashed.filter("content_hash is not null")
+    groups = members.groupBy("content_hash").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Rows of a frequent text stay where they are, so that they don't meet in one task.
+    is_frequent = F.col("group_size") > members.count() // FREQUENT_GROUPS
+    frequent = F.broadcast(groups.filter(is_frequent))
+    shared = members.join(frequent, "content_hash").unionByName(
+        members.join(frequent, "content_hash", "left_anti").join(groups.filter(~is_frequent), "content_hash"))
     alone = hashed.filter("content_hash is null").withColumns({"keep_id": F.col("id"), "group_size": F.lit(1).cast("long")})
     return shared.unionByName(alone).select(
         F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
