@@ -1,4 +1,4 @@
-"""Steps the text operators share: packed words, reliable cuts in a plan, id-based filters."""
+"""Steps the text operators share: packed words, reliable cuts in a plan, filters by id and text."""
 
 from __future__ import annotations
 
@@ -32,6 +32,32 @@ def ascii_lower(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
-def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:
-    """Rows of ``docs`` whose id isn't in ``dropped``. Rows with a null id stay."""
-    return docs.join(dropped.select(id_col).distinct(), id_col, "left_anti").select(*docs.columns)
+def text_key(column: str) -> Column:
+    """A number that tells texts apart, so that rows which share an id are judged each by its own text."""
+    return F.xxhash64(text_of(column))
+
+
+def matching(docs: DataFrame, rows: DataFrame, how: str, id_col: str, text_col: str) -> DataFrame:
+    """Rows of ``docs`` whose id and text are in ``rows`` (id, text_key; ``left_semi``) or aren't (``left_anti``). Null ids are equal."""
+    listed = rows.select(F.col(id_col).alias("_listed_id"), F.col("text_key").alias("_listed_key")).distinct()
+    return docs.join(listed, F.col(id_col).eqNullSafe(F.col("_listed_id")) & (text_key(text_col) == F.col("_listed_key")), how)
+
+
+def one_of_each(docs: DataFrame, found: DataFrame, group: str, head: str, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with one row of each group: that whose id is ``head``.
+
+    ``found`` has the id, text_key, group and head of every row; a null group holds rows without copies. If several
+    rows of a group have the id of its head, the one with the least text_key stays, and one of equal rows.
+    """
+    is_head = F.col(id_col).eqNullSafe(F.col(head))
+    heads = found.filter(is_head & F.col(group).isNotNull())
+    several = heads.groupBy(group).agg(F.count("*").alias("n"), F.min("text_key").alias("first_key")).filter("n > 1").select(group, "first_key")
+    rivals = fixed(heads.join(several, group).select(id_col, "text_key", "first_key").distinct())
+    dropped = found.filter(~is_head).select(id_col, "text_key").union(rivals.filter("text_key > first_key").select(id_col, "text_key"))
+    kept = matching(docs, dropped, "left_anti", id_col, text_col)
+    repeated = rivals.filter("text_key = first_key")
+    if repeated.isEmpty():
+        return kept
+    once = (matching(kept, repeated, "left_semi", id_col, text_col).withColumn("_repeated_key", text_key(text_col))
+            .dropDuplicates([id_col, "_repeated_key"]).select(*docs.columns))
+    return matching(kept, repeated, "left_anti", id_col, text_col).unionByName(once)

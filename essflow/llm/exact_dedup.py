@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from essflow.llm.common import ascii_lower, fixed, text_of
+from essflow.llm.common import ascii_lower, fixed, one_of_each, text_key, text_of
 
 PREFIX_CHARS = 128
 # Bits of the survivor bitmap: 2 MB, whatever the size of the corpus.
@@ -63,3 +63,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return shared.unionByName(alone).select(
         F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         "content_hash", *[F.col(f"carry_{name}").alias(name) for name in carry])
+
+
+def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of equal texts: that with the greatest id, repeated rows once."""
+    found = fixed(exact_duplicates(docs, id_col, text_col, carry={"text_key": text_key(text_col)}))
+    return one_of_each(docs, found, "content_hash", "keep_id", id_col, text_col)

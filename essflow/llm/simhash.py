@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from essflow.llm.common import fixed, text_of, with_workers
+from essflow.llm.common import fixed, one_of_each, text_key, text_of, with_workers
 from essflow.llm.components import connected_components
 
 SEED = 42
@@ -44,17 +44,18 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * ones > count, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """``id`` and ``fingerprint`` (signed) of every row."""
+def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, carry: dict[str, Column]) -> DataFrame:
+    """``id`` and ``fingerprint`` (signed) of every row, and the ``carry`` columns."""
     with_workers(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = pa.array([fingerprint(text, shingle_words) for text in batch.column(1).cast(pa.binary()).to_pylist()], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), marks], names=["id", "fingerprint"])
+            marks = pa.array([fingerprint(text, shingle_words) for text in batch.column(0).cast(pa.binary()).to_pylist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], marks], names=[*batch.schema.names[1:], "fingerprint"])
 
-    given = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    return given.mapInArrow(run, f"id {given.schema['id'].dataType.simpleString()}, fingerprint bigint")
+    given = docs.select(text_of(text_col).alias("text"), F.col(id_col).alias("id"), *[column.alias(f"carry_{name}") for name, column in carry.items()])
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in given.schema.fields[1:])
+    return given.mapInArrow(run, f"{kinds}, fingerprint bigint")
 
 
 def _distances() -> Column:
@@ -107,18 +108,28 @@ def _signed(bits: int) -> int:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
-                    max_bits: int = 2) -> DataFrame:
-    """id, fingerprint and component_id (least id reachable over links) for every row of ``docs``.
+                    max_bits: int = 2, carry: dict[str, Column] | None = None) -> DataFrame:
+    """id, fingerprint, component_id (least id reachable over links), component and the ``carry`` columns for every row.
 
+    ``component`` is the group's least fingerprint, which tells groups apart that have no ids.
     Null and empty texts have fingerprint zero and link like any other. Repeated rows give repeated
     results. Null ids are never a component's id unless it has no other. Other columns of ``docs``
     are ignored. An empty table gives an empty result.
     """
-    rows = fixed(fingerprints(docs, id_col, text_col, shingle_words))
+    carry = carry or {}
+    rows = fixed(fingerprints(docs, id_col, text_col, shingle_words, carry))
     marks = fixed(rows.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
     found = connected_components(close_fingerprints(marks, max_bits))
     labelled = fixed(marks.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
                      .withColumn("component", F.coalesce("component", "fingerprint")))
     least = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = labelled.join(least, "component").select("fingerprint", "component_id")
-    return rows.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    named = labelled.join(least, "component").select("fingerprint", "component", "component_id")
+    return rows.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id", "component",
+                                                  *[F.col(f"carry_{name}").alias(name) for name in carry])
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
+                            max_bits: int = 2) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates: that with the least id, repeated rows once."""
+    found = fixed(near_duplicates(docs, id_col, text_col, shingle_words, max_bits, carry={"text_key": text_key(text_col)}))
+    return one_of_each(docs, found, "component", "component_id", id_col, text_col)

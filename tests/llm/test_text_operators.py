@@ -198,7 +198,7 @@ def test_near_duplicates_of_odd_texts(documents, texts, no_documents):
     marks = [(i, plain_fingerprint(t)) for i, t in texts]
     groups = plain_groups({m for _, m in marks}, 2)
     least = {g: min(i for i, m in marks if groups[m] == g and i is not None) for g in set(groups.values())}
-    got = Counter(tuple(r) for r in simhash.near_duplicates(documents).collect())
+    got = Counter(tuple(r[:3]) for r in simhash.near_duplicates(documents).collect())
     assert got == Counter((i, m, least[groups[m]]) for i, m in marks)
     assert simhash.near_duplicates(no_documents).count() == 0
 
