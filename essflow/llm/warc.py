@@ -25,6 +25,10 @@ from essflow.session import run_folder
 
 STEP = 1 << 20
 LEVEL = 4
+# Payloads held while records are read back.
+READ_BYTES = 32 << 20
+# Payloads of more than one in so many pages are sent to every task; there can be no more of them than this.
+FREQUENT_PAYLOADS = 10_000
 DATE = "2000-01-01T00:00:00Z"  # pages carry no capture time
 INDEX = "archive string, offset long, length long, record_type string, page string"
 
@@ -97,7 +101,12 @@ def write_archives(pages: DataFrame, folder: str, id_col: str, url_col: str, htm
     payload = F.encode(text_of(html_col), "UTF-8")
     given = pages.select(F.col(id_col).cast("string").alias("page"), F.col(id_col).alias("id"), text_of(url_col).alias("url"),
                          payload.alias("payload"), F.sha1(payload).alias("same"))
-    first = given.groupBy("same").agg(F.max("id").cast("string").alias("first_page"))
+    first = fixed(given.groupBy("same").agg(F.max("id").cast("string").alias("first_page"), F.count("*").alias("n")))
+    # Pages with a frequent payload stay where they are, so that they don't meet in one task.
+    is_frequent = F.col("n") > (first.agg(F.sum("n")).first()[0] or 0) // FREQUENT_PAYLOADS
+    frequent = F.broadcast(first.filter((F.col("n") > 1) & is_frequent))
+    named = given.join(frequent, "same").unionByName(
+        given.join(frequent, "same", "left_anti").join(first.filter((F.col("n") == 1) | ~is_frequent), "same"))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = _opened(folder)
@@ -114,7 +123,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str, url_col: str, htm
         if written:
             yield pd.DataFrame({"archive": [name]})
 
-    return fixed(given.join(first, "same").select("page", "url", "payload", "first_page").mapInPandas(run, "archive string"))
+    return fixed(named.select("page", "url", "payload", "first_page").mapInPandas(run, "archive string"))
 
 
 def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
@@ -143,8 +152,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     """Read every indexed record by itself: page, url, payload length and digest, type, page it revisits, payload (null for revisits)."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = _opened(folder)
+        names = ["page", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
         for frame in frames:
-            rows = []
+            rows, held = [], 0
             for name, part in frame.groupby("archive", sort=False):
                 with store.open_input_file(f"{path}/{name}") as source:
                     for offset, length in zip(part["offset"], part["length"]):
@@ -156,7 +166,11 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                         rows.append((fields["warc-record-id"][10:-1], fields["warc-target-uri"], int(header_fields(http)["content-length"]),
                                      fields["warc-payload-digest"].removeprefix("sha1:"), fields["warc-type"],
                                      fields["warc-refers-to"][10:-1] if again else None, None if again else payload))
-            yield pd.DataFrame(rows, columns=["page", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
+                        held += len(data)
+                        if held >= READ_BYTES:
+                            yield pd.DataFrame(rows, columns=names)
+                            rows, held = [], 0
+            yield pd.DataFrame(rows, columns=names)
 
     return index.mapInPandas(run, "page string, url string, payload_bytes long, payload_digest string, record_type string, refers_to string, payload binary")
 
