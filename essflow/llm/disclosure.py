@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from essflow.llm.common import fixed, text_of, with_workers
-from essflow.llm.wordhash import PUNCTUATION, word_hashes
+from essflow.llm.wordhash import PUNCTUATION, mix, word_hashes
 
 KINDS = ("email", "ip", "card", "phone", "term", "removed")
 MASKS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "removed": ""}
@@ -29,7 +29,10 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 WINDOW = 6  # words on either side of an entity that count as its context
-WINDOW_BYTES = 600
+SURROUNDINGS = 30  # words on either side that tell a copied passage from a signature below different texts
+# Two surroundings are copies with small changes if so many of their least hashes agree; pairs of them find such copies.
+SKETCH, ALIKE = 32, 20
+_SEEDS = np.random.default_rng(6).integers(1, 1 << 63, (SKETCH, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 BITMAP_BITS = 1 << 24  # 2 MB, whatever the size of the corpus
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -69,28 +72,36 @@ def direct_identifiers(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
+def _sketch(words: np.ndarray) -> np.ndarray:
+    """The least hash of the words by each of several hash functions; equal in about the share of words two sets have in common."""
+    return (mix(words * _SEEDS).min(axis=1, initial=(1 << 64) - 1) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def _identifiers(docs: DataFrame) -> DataFrame:
-    """Direct identifiers of every row, and for each the hashes of the words around it."""
+    """Direct identifiers of every row, and for each the hashes of the words beside it and a sketch of its surroundings."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans, contexts = [], []
             for text in batch.column(2).to_pylist():
                 found = direct_identifiers(text)
                 near = []
+                if found:
+                    data = text.encode()
+                    words, _, begins, ends = word_hashes([data], PUNCTUATION)
+                    byte = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data))
                 for kind, start, end in found:
-                    around = [text[max(0, start - WINDOW_BYTES):start].encode(), text[end:end + WINDOW_BYTES].encode(), text[start:end].encode()]
-                    words, side, _, _ = word_hashes(around, PUNCTUATION)
-                    near.append({"entity": f"{kind}:{text[start:end].lower()}",
-                                 "terms": np.unique(np.concatenate((words[side == 0][-WINDOW:], words[side == 1][:WINDOW]))).view(np.int64)})
+                    before, after = np.searchsorted(ends, byte[start], "right"), np.searchsorted(begins, byte[end])
+                    beside, around = (np.unique(np.concatenate((words[max(0, before - n):before], words[after:after + n]))) for n in (WINDOW, SURROUNDINGS))
+                    near.append({"entity": f"{kind}:{text[start:end].lower()}", "terms": beside.view(np.int64), "sketch": _sketch(around)})
                 spans.append([{"kind": kind, "start": start, "end": end} for kind, start, end in found])
                 contexts.append(near)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(spans, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))),
-                                              pa.array(contexts, pa.list_(pa.struct([("entity", pa.string()), ("terms", pa.list_(pa.int64()))])))],
+                                              pa.array(contexts, pa.list_(pa.struct([("entity", pa.string()), ("terms", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int32()))])))],
                                              names=["id", "text_key", "spans", "contexts"])
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.select("id", "text_key", "text").mapInArrow(
-        run, f"id {kind}, text_key long, spans {SPANS}, contexts array<struct<entity:string,terms:array<bigint>>>")
+        run, f"id {kind}, text_key long, spans {SPANS}, contexts array<struct<entity:string,terms:array<bigint>,sketch:array<int>>>")
 
 
 def _bitmap(terms: DataFrame) -> np.ndarray:
@@ -138,21 +149,35 @@ def _occurrences(docs: DataFrame, terms: DataFrame, count: bool) -> DataFrame:
     return docs.select("id", "text_key", "text").filter(F.lit(bool(passing.any()))).mapInArrow(run, schema)
 
 
+def _different_contexts(contexts: DataFrame, least: int) -> DataFrame:
+    """entity and terms of each entity's different contexts, for entities with at least so many.
+
+    Of contexts that are copies of one passage, with small changes or none, one stays: that without a like one before it.
+    """
+    rows = contexts.groupBy("entity", "sketch").agg(F.min("terms").alias("terms"))
+    recurring = rows.groupBy("entity").agg(F.count("*").alias("n")).filter(F.col("n") >= least).select("entity")
+    rows = fixed(rows.join(recurring, "entity", "left_semi").withColumn("context", F.xxhash64("entity", "sketch")))
+    pairs = F.transform(F.sequence(F.lit(1), F.lit(SKETCH - 1), F.lit(2)), lambda i: F.xxhash64("entity", i, F.slice("sketch", i, 2)))
+    shared = rows.select("context", F.explode(pairs).alias("pair"))
+    first = shared.groupBy("pair").agg(F.min("context").alias("earlier"), F.count("*").alias("n")).filter("n > 1").select("pair", "earlier")
+    links = shared.join(first, "pair").filter("context != earlier").select("context", "earlier").distinct()
+    agreeing = F.size(F.filter(F.zip_with("sketch", "earlier_sketch", lambda a, b: a == b), lambda same: same))
+    copies = (links.join(rows.select("context", "sketch"), "context")
+              .join(rows.select(F.col("context").alias("earlier"), F.col("sketch").alias("earlier_sketch")), "earlier")
+              .filter(agreeing >= ALIKE).select("context").distinct())
+    return fixed(rows.join(copies, "context", "left_anti").select("entity", "terms"))
+
+
 def revealing_terms(found: DataFrame, docs: DataFrame, min_contexts: int, generalise_at: float, remove_at: float) -> DataFrame:
     """Hashes of terms that disclose an entity, and whether to remove them.
 
-    Only different contexts count, so copies of a passage are one piece of evidence. An entity around
-    which over half the window stays the same is part of a copied passage with small changes, and
-    its neighbours reveal nothing.
+    Only different contexts count, so copies of a passage, also with small changes, are one piece of evidence.
     """
     total = max(2, found.count())
-    contexts = found.select(F.explode("contexts").alias("c")).select("c.entity", "c.terms").distinct()
+    contexts = _different_contexts(found.select(F.explode("contexts").alias("c")).select("c.*"), min_contexts)
     sizes = contexts.groupBy("entity").agg(F.count("*").alias("entity_n")).filter(F.col("entity_n") >= min_contexts)
-    pairs = (contexts.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("both_n"))
-             .join(sizes, "entity"))
-    copied = (pairs.filter(F.col("both_n") * 2 >= F.col("entity_n")).groupBy("entity").agg(F.count("*").alias("steady"))
-              .filter(F.col("steady") > WINDOW).select("entity"))
-    candidates = fixed(pairs.filter(F.col("both_n") >= min_contexts).join(copied, "entity", "left_anti"))
+    candidates = fixed(contexts.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("both_n"))
+                       .filter(F.col("both_n") >= min_contexts).join(sizes, "entity"))
     texts = _occurrences(docs, candidates.select("term").distinct(), count=True).groupBy("term").agg(F.sum("texts").alias("term_n"))
     information = F.log(F.lit(float(total)) / F.col("entity_n"))
     mutual = F.log(F.least(F.lit(1.0), F.col("both_n") / F.col("term_n")) * total / F.col("entity_n"))

@@ -104,6 +104,32 @@ def test_terms_that_occur_only_beside_an_entity_are_masked(spark, no_documents):
     assert disclosure.find_disclosures(no_documents).count() == 0
 
 
+def filler(n, words=40):
+    """Different texts of made-up words that recur in many of them."""
+    return [" ".join(f"w{(i * i * 31 + j * j * 17 + i * j * 7) % 499}" for j in range(words)) for i in range(n)]
+
+
+def masked_words(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return Counter(texts[r["doc_id"]][s["start"]:s["end"]] for r in disclosure.find_disclosures(docs).collect() for s in r["spans"] if s["kind"] not in PLAIN)
+
+
+def test_copies_with_small_changes_do_not_hide_what_other_contexts_reveal(spark):
+    # The names, addresses and numbers are made up for the test.
+    fill = filler(500)
+    varied = [f"{fill[i]} Quillby ann@corp.example {fill[i + 100]}" for i in range(20)]
+    copied = [f"this passage was copied with steady words number{i} here ann@corp.example and more steady words after it" for i in range(40)]
+    assert masked_words(spark, fill + varied + copied) == {"Quillby": 20}
+
+
+def test_names_in_a_fixed_signature_are_masked(spark):
+    # The signature is made up for the test.
+    fill = filler(500)
+    signed = [f"{fill[i]}\nBo Tarrowby\nSenior Engineer, Millcorp\nbo@corp.example\n+1 415 555 0100" for i in range(12)]
+    found = masked_words(spark, fill + signed + [f"{text} senior engineer" for text in fill[:100]])
+    assert found["Tarrowby"] == 12 and not found["Engineer"] and not any(word.startswith("w") for word in found)
+
+
 def test_disclosures_of_odd_texts(documents, texts):
     got = Counter((r["doc_id"], tuple((s["kind"], s["start"], s["end"]) for s in r["spans"])) for r in disclosure.find_disclosures(documents).collect())
     assert got == Counter((i, tuple(plain_spans(t or ""))) for i, t in texts)
