@@ -77,8 +77,15 @@ def _sketch(words: np.ndarray) -> np.ndarray:
     return (mix(words * _SEEDS).min(axis=1, initial=(1 << 64) - 1) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def _places(words: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """For every word a number for the words around it in its text, equal wherever the text is copied."""
+    sums, at = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(words), dtype=np.uint64))), np.arange(len(words))
+    first, last = np.searchsorted(text, text), np.searchsorted(text, text, "right")
+    return mix(sums[np.minimum(at + SURROUNDINGS + 1, last)] - sums[np.maximum(at - SURROUNDINGS, first)])
+
+
 def _identifiers(docs: DataFrame) -> DataFrame:
-    """Direct identifiers of every row, and for each the hashes of the words beside it and a sketch of its surroundings."""
+    """Direct identifiers of every row, and for each the hashes of the words beside it, where the text first has these, and a sketch of its surroundings."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans, contexts = [], []
@@ -87,21 +94,24 @@ def _identifiers(docs: DataFrame) -> DataFrame:
                 near = []
                 if found:
                     data = text.encode()
-                    words, _, begins, ends = word_hashes([data], PUNCTUATION)
+                    words, number, begins, ends = word_hashes([data], PUNCTUATION)
+                    distinct, first = np.unique(words, return_index=True)
+                    places = _places(words, number)[first].view(np.int64)
                     byte = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data))
                 for kind, start, end in found:
                     before, after = np.searchsorted(ends, byte[start], "right"), np.searchsorted(begins, byte[end])
                     beside, around = (np.unique(np.concatenate((words[max(0, before - n):before], words[after:after + n]))) for n in (WINDOW, SURROUNDINGS))
-                    near.append({"entity": f"{kind}:{text[start:end].lower()}", "terms": beside.view(np.int64), "sketch": _sketch(around)})
+                    near.append({"entity": f"{kind}:{text[start:end].lower()}", "terms": beside.view(np.int64),
+                                 "places": places[np.searchsorted(distinct, beside)], "sketch": _sketch(around)})
                 spans.append([{"kind": kind, "start": start, "end": end} for kind, start, end in found])
                 contexts.append(near)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(spans, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))),
-                                              pa.array(contexts, pa.list_(pa.struct([("entity", pa.string()), ("terms", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int32()))])))],
+                                              pa.array(contexts, pa.list_(pa.struct([("entity", pa.string()), ("terms", pa.list_(pa.int64())), ("places", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int32()))])))],
                                              names=["id", "text_key", "spans", "contexts"])
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.select("id", "text_key", "text").mapInArrow(
-        run, f"id {kind}, text_key long, spans {SPANS}, contexts array<struct<entity:string,terms:array<bigint>,sketch:array<int>>>")
+        run, f"id {kind}, text_key long, spans {SPANS}, contexts array<struct<entity:string,terms:array<bigint>,places:array<bigint>,sketch:array<int>>>")
 
 
 def _bitmap(terms: DataFrame) -> np.ndarray:
@@ -115,8 +125,8 @@ def _bitmap(terms: DataFrame) -> np.ndarray:
     return np.unpackbits(bits, bitorder="little").view(bool)
 
 
-def _occurrences(docs: DataFrame, terms: DataFrame, count: bool) -> DataFrame:
-    """Where ``terms`` (hashes) occur in the texts, or with ``count`` in how many texts each does."""
+def _occurrences(docs: DataFrame, terms: DataFrame, places: bool) -> DataFrame:
+    """Where ``terms`` (hashes) occur in the texts, or with ``places`` the surroundings of each one's first occurrence in every text."""
     passing = _bitmap(terms)
     shared = docs.sparkSession.sparkContext.broadcast(passing if passing.any() else None)
 
@@ -128,10 +138,11 @@ def _occurrences(docs: DataFrame, terms: DataFrame, count: bool) -> DataFrame:
                 texts = batch.column(2).cast(pa.binary()).to_pylist()
                 hashes, text, start, end = word_hashes(texts, PUNCTUATION)
                 hit = np.flatnonzero(passing[(hashes.view(np.int64) % BITMAP_BITS)])
-                if count:
-                    pairs = np.unique(np.stack([text[hit], hashes[hit].view(np.int64)]), axis=1)
-                    found, n = np.unique(pairs[1], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["term", "texts"])
+                if places:
+                    hit = hit[np.lexsort((hashes[hit], text[hit]))]
+                    hit = hit[np.flatnonzero(np.diff(text[hit], prepend=-1) | (np.diff(hashes[hit], prepend=np.uint64(0)) != 0))]
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes[hit].view(np.int64)), pa.array(_places(hashes, text)[hit].view(np.int64))],
+                                                     names=["term", "place"])
                     continue
                 begins, ends = start[hit].copy(), end[hit].copy()
                 for number in np.unique(text[hit]):  # bytes to characters
@@ -144,7 +155,7 @@ def _occurrences(docs: DataFrame, terms: DataFrame, count: bool) -> DataFrame:
                                                  names=["id", "text_key", "term", "start", "end"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    schema = "term long, texts long" if count else f"id {kind}, text_key long, term long, start int, end int"
+    schema = "term long, place long" if places else f"id {kind}, text_key long, term long, start int, end int"
     # Without any term there is nothing to read.
     return docs.select("id", "text_key", "text").filter(F.lit(bool(passing.any()))).mapInArrow(run, schema)
 
@@ -172,16 +183,21 @@ def revealing_terms(found: DataFrame, docs: DataFrame, min_contexts: int, genera
     """Hashes of terms that disclose an entity, and whether to remove them.
 
     Only different contexts count, so copies of a passage, also with small changes, are one piece of evidence.
+    What share of a term's occurrences is beside the entity is counted over different surroundings too, one for each text.
     """
-    total = max(2, found.count())
-    contexts = _different_contexts(found.select(F.explode("contexts").alias("c")).select("c.*"), min_contexts)
+    total = max(2, found.select("text_key").distinct().count())
+    every = found.select(F.explode("contexts").alias("c")).select("c.*")
+    contexts = _different_contexts(every, min_contexts)
     sizes = contexts.groupBy("entity").agg(F.count("*").alias("entity_n")).filter(F.col("entity_n") >= min_contexts)
     candidates = fixed(contexts.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("both_n"))
                        .filter(F.col("both_n") >= min_contexts).join(sizes, "entity"))
-    texts = _occurrences(docs, candidates.select("term").distinct(), count=True).groupBy("term").agg(F.sum("texts").alias("term_n"))
+    beside = (every.join(sizes, "entity", "left_semi").select("entity", F.explode(F.arrays_zip("terms", "places")).alias("at"))
+              .select("entity", "at.terms", "at.places").distinct().groupBy("entity", F.col("terms").alias("term")).agg(F.count("*").alias("beside_n")))
+    anywhere = _occurrences(docs, candidates.select("term").distinct(), places=True).distinct().groupBy("term").agg(F.count("*").alias("term_n"))
     information = F.log(F.lit(float(total)) / F.col("entity_n"))
-    mutual = F.log(F.least(F.lit(1.0), F.col("both_n") / F.col("term_n")) * total / F.col("entity_n"))
-    return (candidates.join(texts, "term").withColumn("disclosed", F.when(information > 0, mutual / information).otherwise(0.0))
+    mutual = F.log(F.col("beside_n") / F.col("term_n") * total / F.col("entity_n"))
+    return (candidates.join(beside, ["entity", "term"]).join(anywhere, "term")
+            .withColumn("disclosed", F.when(information > 0, mutual / information).otherwise(0.0))
             .groupBy("term").agg(F.max("disclosed").alias("disclosed")).filter(F.col("disclosed") >= generalise_at)
             .select("term", F.when(F.col("disclosed") >= remove_at, "removed").otherwise("term").alias("kind")))
 
@@ -199,7 +215,7 @@ def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     given = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     found = fixed(_identifiers(given))
     terms = fixed(revealing_terms(found, given, min_contexts, generalise_at, remove_at))
-    added = (_occurrences(given, terms.select("term"), count=False).join(terms, "term")
+    added = (_occurrences(given, terms.select("term"), places=False).join(terms, "term")
              .groupBy("id", "text_key").agg(F.collect_set(F.struct("kind", "start", "end")).alias("added")))
     rows = found.alias("f").join(added.alias("a"), F.col("f.id").eqNullSafe(F.col("a.id")) & (F.col("f.text_key") == F.col("a.text_key")), "left")
     merged = F.expr("concat(f.spans, filter(coalesce(added, array()), x -> not exists(f.spans, s -> s.start < x.end and x.start < s.end)))")

@@ -130,6 +130,14 @@ def test_names_in_a_fixed_signature_are_masked(spark):
     assert found["Tarrowby"] == 12 and not found["Engineer"] and not any(word.startswith("w") for word in found)
 
 
+@pytest.mark.parametrize("copies", [1, 5])
+def test_copied_documents_do_not_hide_names(spark, copies):
+    # The name and its address are made up for the test.
+    fill = filler(300)
+    named = [f"{fill[i]} Quillby ann@corp.example {fill[i + 100]} quillby" for i in range(6)]
+    assert masked_words(spark, fill + named * copies) == {"Quillby": 6 * copies, "quillby": 6 * copies}
+
+
 def test_disclosures_of_odd_texts(documents, texts):
     got = Counter((r["doc_id"], tuple((s["kind"], s["start"], s["end"]) for s in r["spans"])) for r in disclosure.find_disclosures(documents).collect())
     assert got == Counter((i, tuple(plain_spans(t or ""))) for i, t in texts)
