@@ -184,19 +184,22 @@ def revealing_terms(found: DataFrame, docs: DataFrame, min_contexts: int, genera
 
     Only different contexts count, so copies of a passage, also with small changes, are one piece of evidence.
     What share of a term's occurrences is beside the entity is counted over different surroundings too, one for each text.
+    Terms beside the entity in fewer than ``min_contexts``, but in two at least, count only if they occur nowhere else.
     """
+    fewest = min(2, min_contexts)
     total = max(2, found.select("text_key").distinct().count())
     every = found.select(F.explode("contexts").alias("c")).select("c.*")
-    contexts = _different_contexts(every, min_contexts)
-    sizes = contexts.groupBy("entity").agg(F.count("*").alias("entity_n")).filter(F.col("entity_n") >= min_contexts)
+    contexts = _different_contexts(every, fewest)
+    sizes = contexts.groupBy("entity").agg(F.count("*").alias("entity_n")).filter(F.col("entity_n") >= fewest)
     candidates = fixed(contexts.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("both_n"))
-                       .filter(F.col("both_n") >= min_contexts).join(sizes, "entity"))
+                       .filter(F.col("both_n") >= fewest).join(sizes, "entity"))
     beside = (every.join(sizes, "entity", "left_semi").select("entity", F.explode(F.arrays_zip("terms", "places")).alias("at"))
               .select("entity", "at.terms", "at.places").distinct().groupBy("entity", F.col("terms").alias("term")).agg(F.count("*").alias("beside_n")))
     anywhere = _occurrences(docs, candidates.select("term").distinct(), places=True).distinct().groupBy("term").agg(F.count("*").alias("term_n"))
     information = F.log(F.lit(float(total)) / F.col("entity_n"))
     mutual = F.log(F.col("beside_n") / F.col("term_n") * total / F.col("entity_n"))
     return (candidates.join(beside, ["entity", "term"]).join(anywhere, "term")
+            .filter((F.col("both_n") >= min_contexts) | (F.col("beside_n") == F.col("term_n")))
             .withColumn("disclosed", F.when(information > 0, mutual / information).otherwise(0.0))
             .groupBy("term").agg(F.max("disclosed").alias("disclosed")).filter(F.col("disclosed") >= generalise_at)
             .select("term", F.when(F.col("disclosed") >= remove_at, "removed").otherwise("term").alias("kind")))

@@ -138,6 +138,13 @@ def test_copied_documents_do_not_hide_names(spark, copies):
     assert masked_words(spark, fill + named * copies) == {"Quillby": 6 * copies, "quillby": 6 * copies}
 
 
+def test_two_contexts_reveal_only_what_occurs_nowhere_else(spark):
+    # The names and addresses are made up for the test.
+    fill = filler(300)
+    named = [f"{fill[i]} Quillby Tarrowby ann@corp.example {fill[i + 100]}" for i in range(2)]
+    assert masked_words(spark, fill + named + [f"{fill[9]} tarrowby {fill[8]}"]) == {"Quillby": 2}
+
+
 def test_disclosures_of_odd_texts(documents, texts):
     got = Counter((r["doc_id"], tuple((s["kind"], s["start"], s["end"]) for s in r["spans"])) for r in disclosure.find_disclosures(documents).collect())
     assert got == Counter((i, tuple(plain_spans(t or ""))) for i, t in texts)
