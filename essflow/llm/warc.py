@@ -163,8 +163,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                         block = data[data.index(b"\r\n\r\n") + 4:-4]
                         http, _, payload = block.partition(b"\r\n\r\n")
                         again = fields["warc-type"] == "revisit"
-                        rows.append((fields["warc-record-id"][10:-1], fields["warc-target-uri"], int(header_fields(http)["content-length"]),
-                                     fields["warc-payload-digest"].removeprefix("sha1:"), fields["warc-type"],
+                        # A revisit leaves its payload out, so only its headers tell of it.
+                        size, sha1 = ((int(header_fields(http)["content-length"]), fields["warc-payload-digest"].removeprefix("sha1:")) if again
+                                      else (len(payload), digest(payload)))
+                        rows.append((fields["warc-record-id"][10:-1], fields["warc-target-uri"], size, sha1, fields["warc-type"],
                                      fields["warc-refers-to"][10:-1] if again else None, None if again else payload))
                         held += len(data)
                         if held >= READ_BYTES:

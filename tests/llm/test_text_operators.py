@@ -337,6 +337,17 @@ def test_archived_pages_read_back(spark, tmp_path):
     assert warc.archive_pages(frame.limit(0), str(tmp_path / "none")).count() == 0
 
 
+def test_length_and_digest_are_those_of_the_stored_payload(spark, tmp_path):
+    import gzip
+
+    # Deliberately corrupted for the test: payload and length differ from what the headers say.
+    data = warc.record("1", "u", b"first", None).replace(b"first", b"worst").replace(b"Content-Length: 5\r\n", b"Content-Length: 6\r\n")
+    member = gzip.compress(data)
+    (tmp_path / "a.warc.gz").write_bytes(member)
+    row = warc.read_records(spark.createDataFrame([("a.warc.gz", 0, len(member), "response", "1")], warc.INDEX), str(tmp_path)).first()
+    assert (row["payload_bytes"], row["payload_digest"], bytes(row["payload"])) == (5, warc.digest(b"worst"), b"worst")
+
+
 def test_any_gzip_layout_inflates_to_the_same_records():
     import gzip
     import io
