@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from essflow.llm import (bpe, chat, disclosure, exact_dedup, language_id, lm_scoring, packing, quality_rules, simhash, warc)
+from essflow.llm import (bpe, chat, disclosure, exact_dedup, filter_audit, language_id, lm_scoring, packing, quality_classifier, quality_rules, simhash,
+                         warc, whitening)
 from essflow.llm.common import ascii_lower, text_of
 from essflow.sources.tables import read_table
 
@@ -100,3 +101,19 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation rendered from each participant's perspective, turn by turn."""
     return chat.rotate_perspectives(read_table(spark, tables_dir, "conversations"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first four whitened coordinates of every embedding, with exact distances from the mean and how well whitening succeeded."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"), components=4)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters would remove from the documents of every language, in every order."""
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of good quality of every document, learned from labels of four fifths of them."""
+    return quality_classifier.classify_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"),
+                                               learn=_remainder("doc_id", 5) != 0)
