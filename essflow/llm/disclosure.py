@@ -33,7 +33,7 @@ SURROUNDINGS = 30  # words on either side that tell a copied passage from a sign
 # Two surroundings are copies with small changes if so many of their least hashes agree; pairs of them find such copies.
 SKETCH, ALIKE = 32, 20
 _SEEDS = np.random.default_rng(6).integers(1, 1 << 63, (SKETCH, 1), np.uint64) * np.uint64(2) + np.uint64(1)
-BITMAP_BITS = 1 << 24  # 2 MB, whatever the size of the corpus
+SLOT_BITS = 25  # at most so many slots tell terms from other words
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -114,35 +114,50 @@ def _identifiers(docs: DataFrame) -> DataFrame:
         run, f"id {kind}, text_key long, spans {SPANS}, contexts array<struct<entity:string,terms:array<bigint>,places:array<bigint>,sketch:array<int>>>")
 
 
-def _bitmap(terms: DataFrame) -> np.ndarray:
-    """Bits set for a column of hashes: a filter of fixed size that passes all of them and few others."""
-    slot = F.pmod("term", F.lit(BITMAP_BITS)) + 1
-    rows = (terms.select(F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot).alias("position"))
-            .repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("bits")).collect())
-    bits = np.zeros(BITMAP_BITS // 8, np.uint8)
-    for bucket, part in rows:
-        bits[(bucket - 1) * len(part):bucket * len(part)] = np.frombuffer(part, np.uint8)
-    return np.unpackbits(bits, bitorder="little").view(bool)
+def _slot_limits(terms: DataFrame) -> np.ndarray:
+    """For every slot of hashes the greatest ``most`` of the terms in it, rounded up to powers of two, as bit lengths; 0 without terms.
+
+    There are at least 16 slots for each term, up to 32 MB of them, so few other words pass. Spark packs the slots of a range into one row.
+    """
+    size = 1 << min(max(16, (16 * terms.count()).bit_length()), SLOT_BITS)
+    spark, width = terms.sparkSession, 1 << 16
+
+    def packed(key: tuple, rows: pa.Table) -> pa.Table:
+        part = np.zeros(width, np.uint8)
+        part[rows.column("slot").to_numpy() % width] = rows.column("bits").to_numpy()
+        return pa.table({"range": [key[0].as_py()], "part": [part.tobytes()]})
+
+    with_workers(spark)
+    bits = F.least(F.length(F.bin("most")), F.lit(63)).cast("int")
+    rows = (terms.groupBy(F.pmod("term", F.lit(size)).alias("slot")).agg(F.max(bits).alias("bits")).withColumn("range", F.floor(F.col("slot") / width))
+            .groupBy("range").applyInArrow(packed, "range long, part binary").collect())
+    limits = np.zeros(size, np.uint8)
+    for at, part in rows:
+        limits[at * width:(at + 1) * width] = np.frombuffer(part, np.uint8)
+    return limits
 
 
 def _occurrences(docs: DataFrame, terms: DataFrame, places: bool) -> DataFrame:
-    """Where ``terms`` (hashes) occur in the texts, or with ``places`` the surroundings of each one's first occurrence in every text."""
-    passing = _bitmap(terms)
-    shared = docs.sparkSession.sparkContext.broadcast(passing if passing.any() else None)
+    """Where ``terms`` (hashes, and ``most`` for each) occur in the texts, or with ``places`` the surroundings of each one's first occurrence in every text.
+
+    A task stops listing places of a term once it has listed over ``most`` different ones.
+    """
+    limits = _slot_limits(terms)
+    shared = docs.sparkSession.sparkContext.broadcast(limits if limits.any() else None)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passing = shared.value
+        limits, listed = shared.value, {}
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
                 texts = batch.column(2).cast(pa.binary()).to_pylist()
                 hashes, text, start, end = word_hashes(texts, PUNCTUATION)
-                hit = np.flatnonzero(passing[(hashes.view(np.int64) % BITMAP_BITS)])
+                hit = np.flatnonzero(limits[hashes.view(np.int64) % len(limits)])
                 if places:
                     hit = hit[np.lexsort((hashes[hit], text[hit]))]
                     hit = hit[np.flatnonzero(np.diff(text[hit], prepend=-1) | (np.diff(hashes[hit], prepend=np.uint64(0)) != 0))]
-                    yield pa.RecordBatch.from_arrays([pa.array(hashes[hit].view(np.int64)), pa.array(_places(hashes, text)[hit].view(np.int64))],
-                                                     names=["term", "place"])
+                    found = _new_places(hashes[hit].view(np.int64), _places(hashes, text)[hit].view(np.int64), limits, listed)
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), names=["term", "place"])
                     continue
                 begins, ends = start[hit].copy(), end[hit].copy()
                 for number in np.unique(text[hit]):  # bytes to characters
@@ -157,7 +172,27 @@ def _occurrences(docs: DataFrame, terms: DataFrame, places: bool) -> DataFrame:
     kind = docs.schema["id"].dataType.simpleString()
     schema = "term long, place long" if places else f"id {kind}, text_key long, term long, start int, end int"
     # Without any term there is nothing to read.
-    return docs.select("id", "text_key", "text").filter(F.lit(bool(passing.any()))).mapInArrow(run, schema)
+    return docs.select("id", "text_key", "text").filter(F.lit(bool(limits.any()))).mapInArrow(run, schema)
+
+
+def _new_places(terms: np.ndarray, places: np.ndarray, limits: np.ndarray, listed: dict[int, set[int] | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs not in ``listed`` yet, which then holds them. Of a term beyond its limit no more are needed, as nothing can bring it back."""
+    order = np.argsort(terms, kind="stable")
+    terms, places = terms[order], places[order]
+    first = np.flatnonzero(np.diff(terms, prepend=terms[:1] - 1))
+    new_terms, new_places = [], []
+    for term, mine in zip(terms[first].tolist(), np.split(places, first[1:])):
+        seen = listed.setdefault(term, set())
+        if seen is None:
+            continue
+        enough = 1 << int(limits[term % len(limits)])
+        fresh = list(set(mine.tolist()) - seen)[:enough - len(seen)]
+        new_terms += [term] * len(fresh)
+        new_places += fresh
+        seen.update(fresh)
+        if len(seen) == enough:
+            listed[term] = None
+    return np.array(new_terms, np.int64), np.array(new_places, np.int64)
 
 
 def _different_contexts(contexts: DataFrame, least: int) -> DataFrame:
@@ -191,14 +226,18 @@ def revealing_terms(found: DataFrame, docs: DataFrame, min_contexts: int, genera
     every = found.select(F.explode("contexts").alias("c")).select("c.*")
     contexts = _different_contexts(every, fewest)
     sizes = contexts.groupBy("entity").agg(F.count("*").alias("entity_n")).filter(F.col("entity_n") >= fewest)
-    candidates = fixed(contexts.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("both_n"))
+    candidates = (contexts.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("both_n"))
                        .filter(F.col("both_n") >= fewest).join(sizes, "entity"))
     beside = (every.join(sizes, "entity", "left_semi").select("entity", F.explode(F.arrays_zip("terms", "places")).alias("at"))
               .select("entity", "at.terms", "at.places").distinct().groupBy("entity", F.col("terms").alias("term")).agg(F.count("*").alias("beside_n")))
-    anywhere = _occurrences(docs, candidates.select("term").distinct(), places=True).distinct().groupBy("term").agg(F.count("*").alias("term_n"))
+    # A term that occurs in more surroundings than these can't disclose so much, however many there are.
+    most = F.when(F.col("both_n") >= min_contexts, F.col("beside_n") * (total / F.col("entity_n")) ** (1 - generalise_at)).otherwise(F.col("beside_n"))
+    rivals = fixed(candidates.join(beside, ["entity", "term"]).withColumn("most", F.ceil(most)))
+    anywhere = (_occurrences(docs, rivals.groupBy("term").agg(F.max("most").alias("most")), places=True)
+                .distinct().groupBy("term").agg(F.count("*").alias("term_n")))
     information = F.log(F.lit(float(total)) / F.col("entity_n"))
     mutual = F.log(F.col("beside_n") / F.col("term_n") * total / F.col("entity_n"))
-    return (candidates.join(beside, ["entity", "term"]).join(anywhere, "term")
+    return (rivals.join(anywhere, "term")
             .filter((F.col("both_n") >= min_contexts) | (F.col("beside_n") == F.col("term_n")))
             .withColumn("disclosed", F.when(information > 0, mutual / information).otherwise(0.0))
             .groupBy("term").agg(F.max("disclosed").alias("disclosed")).filter(F.col("disclosed") >= generalise_at)
@@ -218,7 +257,7 @@ def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     given = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     found = fixed(_identifiers(given))
     terms = fixed(revealing_terms(found, given, min_contexts, generalise_at, remove_at))
-    added = (_occurrences(given, terms.select("term"), places=False).join(terms, "term")
+    added = (_occurrences(given, terms.select("term", F.lit(1).alias("most")), places=False).join(terms, "term")
              .groupBy("id", "text_key").agg(F.collect_set(F.struct("kind", "start", "end")).alias("added")))
     rows = found.alias("f").join(added.alias("a"), F.col("f.id").eqNullSafe(F.col("a.id")) & (F.col("f.text_key") == F.col("a.text_key")), "left")
     merged = F.expr("concat(f.spans, filter(coalesce(added, array()), x -> not exists(f.spans, s -> s.start < x.end and x.start < s.end)))")

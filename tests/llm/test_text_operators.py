@@ -9,6 +9,7 @@ import unicodedata
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from compare import data_dir
@@ -114,6 +115,26 @@ def masked_words(spark, texts):
     return Counter(texts[r["doc_id"]][s["start"]:s["end"]] for r in disclosure.find_disclosures(docs).collect() for s in r["spans"] if s["kind"] not in PLAIN)
 
 
+def test_terms_are_the_same_without_a_limit_on_their_places(spark, monkeypatch):
+    # The names and addresses are made up for the test; "common" is beside every address and in every text.
+    fill = filler(400)
+    texts = [f"{line} common" for line in fill[:300]]
+    for who, times in (("Quillby", 9), ("Vantongeren", 4), ("Ostrelle", 2)):
+        texts += [f"{fill[i]} common {who} {who.lower()}@corp.example common {fill[i + 90]}" for i in range(times)]
+    texts += ["Later Quillby met Ostrelle"] + [f"{fill[i]} Vantongeren {i}" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    listed = []
+    occurrences = disclosure._occurrences
+    monkeypatch.setattr(disclosure, "_occurrences", lambda *args, places: listed.append((places, occurrences(*args, places=places))) or listed[-1][1])
+    found = lambda: sorted(map(str, disclosure.find_disclosures(docs).collect()))
+    limited = found()
+    limits = disclosure._slot_limits
+    monkeypatch.setattr(disclosure, "_slot_limits", lambda terms: (limits(terms) > 0) * np.uint8(40))
+    assert found() == limited
+    few, many = (rows.count() for places, rows in listed if places)
+    assert few < many / 2 and any("term" in row or "removed" in row for row in limited)
+
+
 def test_copies_with_small_changes_do_not_hide_what_other_contexts_reveal(spark):
     # The names, addresses and numbers are made up for the test.
     fill = filler(500)
