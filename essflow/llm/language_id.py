@@ -133,26 +133,27 @@ def document_frequencies(docs: DataFrame, text_col: str) -> tuple[np.ndarray, in
     return frequency, total
 
 
-def train(labelled: DataFrame, per_language: int = 500, id_col: str = "doc_id", text_col: str = "text",
-          lang_col: str = "lang") -> LanguageModel:
+def train(labelled: DataFrame, per_language: int = 500, most_languages: int = 200, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn from labelled documents: document frequencies from all, weights from about ``per_language`` of each language.
 
-    Which documents are fitted depends on a hash of their id and text, not on the size or order of the
-    table. One in five of them only sets the temperature. Rows without a label or letters teach
-    nothing; without any labelled row the model predicts ``und``.
+    Which documents are fitted depends on a hash of their text, not on the size or order of the table, and copies are fitted once.
+    One in five of them only sets the temperature. Only the ``most_languages`` most frequent labels are learned, so a
+    spoilt label column can't swell the model. Rows without a label or letters teach nothing; if no row teaches, the
+    model predicts ``und``.
     """
     with_workers(labelled.sparkSession)
     labelled = labelled.filter(F.col(lang_col).isNotNull())
-    sizes = {lang: n for lang, n in labelled.groupBy(lang_col).agg(F.count("*")).collect()}
+    sizes = {lang: n for lang, n in labelled.groupBy(lang_col).agg(F.count("*").alias("n")).orderBy(F.desc("n"), lang_col).limit(most_languages).collect()}
     languages = sorted(sizes)
+    untaught = LanguageModel([], np.zeros((DIMENSIONS, 0), np.float32), np.zeros(0))
     if not languages:
-        return LanguageModel([], np.zeros((DIMENSIONS, 0), np.float32), np.zeros(0))
+        return untaught
     frequency, total = document_frequencies(labelled, text_col)
     idf = np.log((1 + total) / (1 + frequency)) + 1
 
-    draw = F.pmod(F.xxhash64(F.col(id_col), F.col(text_col)), F.lit(1_000_000)) / 1_000_000
+    draw = F.pmod(F.xxhash64(F.col(text_col)), F.lit(1_000_000)) / 1_000_000
     share = F.element_at(F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, per_language / sizes[lang]))]), F.col(lang_col))
-    chosen = labelled.filter(draw < share).select(F.col(lang_col).alias("lang"), text_of(text_col).alias("text"))
+    chosen = labelled.filter(draw < share).select(F.col(lang_col).alias("lang"), text_of(text_col).alias("text")).distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,6 +177,8 @@ def train(labelled: DataFrame, per_language: int = 500, id_col: str = "doc_id",
         slots = np.array(row["slots"], np.int64)
         if len(slots):
             samples.append((languages.index(row["lang"]), slots, np.array(row["shares"]) * idf[slots] * scale))
+    if not samples:
+        return untaught
     kept_out, fitted = samples[::5], [x for i, x in enumerate(samples) if i % 5]
     weights, bias = fit_ftrl(fitted, len(languages))
     scores = np.array([values @ weights[slots] + bias for _, slots, values in kept_out])
