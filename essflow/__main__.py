@@ -11,9 +11,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from essflow.plans import readings_jobs, series_jobs, stream_jobs, topic_jobs, write_jobs
+from essflow.plans import pack_jobs, readings_jobs, series_jobs, stream_jobs, topic_jobs, write_jobs
 
-MODULES = (readings_jobs, topic_jobs, series_jobs, write_jobs, stream_jobs)
+MODULES = (readings_jobs, pack_jobs, topic_jobs, series_jobs, write_jobs, stream_jobs)
 
 
 def find_job(name: str):

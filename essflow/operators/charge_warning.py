@@ -48,7 +48,7 @@ def pack_snapshots(flat: DataFrame) -> DataFrame:
         R.details(flat)
         .filter(R.is_cell_column(F.col("equipment_type")) & (C.strip_index(F.col("field_name")) == F.lit("temp")))
         .groupBy(*PACK, "ts")
-        .agg(F.max(F.col("field_value").try_cast("double")).alias("t_max"))
+        .agg(F.max(C.decimal_number(F.col("field_value"))).alias("t_max"))
     )
     return volts.join(temps, [*PACK, "ts"], "left").select(*PACK, "ts", *FEATURES)
 

@@ -96,6 +96,18 @@ def with_running_max(
     return joined.withColumn(name, F.greatest(F.col("_in"), F.col("_before"))).drop("_in", "_before", "_chunk")
 
 
+def with_neighbours(df: DataFrame, ts: str, before_ms: int, after_ms: int, chunk_ms: int = MS_PER_DAY) -> DataFrame:
+    """Cut the rows into chunks of time so that a window over each chunk sees all it needs.
+
+    Adds ``_chunk``, and repeats a row in every chunk with a row up to ``before_ms`` later or ``after_ms`` earlier than it.
+    Only where ``_own`` is true does a row stand for itself; the others are there to be looked at. Unlike a range
+    join this lists no pairs, and a group of any length spreads over tasks.
+    """
+    at = lambda shift: F.floor((F.col(ts) + F.lit(shift)) / F.lit(chunk_ms))
+    repeated = df.withColumn("_chunk", F.explode(F.sequence(at(-after_ms), at(before_ms))))
+    return repeated.withColumn("_own", F.col("_chunk") == at(0))
+
+
 def running_sums(df: DataFrame, group: list[str], order: list[str], sums: dict[str, Column]) -> DataFrame:
     """Add one column per entry of ``sums``: the running total of its expression, this row included.
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from essflow.functions import columns as C
 from essflow.operators import alarms as A
 from essflow.operators import charge_warning as CW
 from essflow.operators import channels as CH
@@ -26,8 +27,10 @@ def _nested(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.readings(spark, base_dir)
 
 
-def _flat(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.flatten_readings(_nested(spark, base_dir))
+def _flat(spark: SparkSession, base_dir: str, remark: str | None = None) -> DataFrame:
+    """Flat readings; of one ``remark`` only, if given. Flattening fills in defaults, so only a filter before it reaches the files."""
+    nested = _nested(spark, base_dir)
+    return R.flatten_readings(nested if remark is None else nested.filter(nested["remark"] == remark))
 
 
 def flatten_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,7 +55,7 @@ def split_cell(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def filter_meter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Metered readings of non-cell devices, the input of meter rows."""
-    return R.filter_meter(_flat(spark, base_dir))
+    return R.filter_meter(_flat(spark, base_dir, C.REMARK_METER))
 
 
 def split_by_checks(nested: DataFrame, out: str, horizon_ms: int = FUTURE_HORIZON_MS) -> None:
@@ -75,12 +78,12 @@ def readings_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def warn_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Graded warning readings: alarm name from the property name, level 0-3 from suffix and value."""
-    return A.warn_levels(_flat(spark, base_dir))
+    return A.warn_levels(_flat(spark, base_dir, C.REMARK_WARN))
 
 
 def fault_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Graded fault readings: the property name is the alarm, the value its level."""
-    return A.fault_levels(_flat(spark, base_dir))
+    return A.fault_levels(_flat(spark, base_dir, C.REMARK_FAULT))
 
 
 def alarm_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,7 +119,7 @@ def active_alarm_board(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_fault_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five most frequent fault codes per station."""
-    return A.top_fault_codes(_flat(spark, base_dir))
+    return A.top_fault_codes(_flat(spark, base_dir, C.REMARK_FAULT))
 
 
 def top_alarm_devices(spark: SparkSession, base_dir: str) -> DataFrame:

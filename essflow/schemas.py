@@ -71,6 +71,22 @@ SERIES = T.StructType(
     [T.StructField("series_id", S), T.StructField("seq", L), T.StructField("value", L)]
 )
 
+STATION_LAYOUT = T.StructType(
+    [T.StructField("slot_id", L)] + [T.StructField(n, S) for n in ("station_id", "cab", "stack", "cluster", "pack", "pack_id", "bms_id")]
+)
+
+CHARGE_LOG = T.StructType(
+    [
+        T.StructField("log_id", L),
+        T.StructField("pack_id", S),
+        T.StructField("ts", L),
+        T.StructField("current", D),
+        T.StructField("cell_volts", T.ArrayType(D)),
+        T.StructField("cell_temps", T.ArrayType(D)),
+        T.StructField("warnings", T.ArrayType(S)),
+    ]
+)
+
 # The raw device message as carried by the message topic.
 MESSAGE_FIELDS = [
     T.StructField("rule_key", S),
@@ -88,6 +104,8 @@ TABLE_SCHEMAS = {
     "parse_rules": PARSE_RULES,
     "energy_intervals": SERIES,
     "pack_currents": SERIES,
+    "station_layout": STATION_LAYOUT,
+    "charge_log": CHARGE_LOG,
 }
 
 # Column order of a flat reading.

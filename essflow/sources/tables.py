@@ -54,3 +54,11 @@ def energy_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pack_currents(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "pack_currents")
+
+
+def station_layout(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "station_layout")
+
+
+def charge_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "charge_log")

@@ -8,7 +8,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["readings", "reading_feed", "message_feed", "parse_rules", "energy_intervals", "pack_currents"]
+TABLES = ["readings", "reading_feed", "message_feed", "parse_rules", "energy_intervals", "pack_currents", "station_layout",
+          "charge_log"]
 
 
 def data_dir(name: str) -> str:

@@ -3,6 +3,7 @@
 import pytest
 
 from compare import data_dir, duck, rows_of_duck, rows_of_spark, same_rows
+from essflow.plans import pack_jobs as PJ
 from essflow.plans import readings_jobs as RJ
 from essflow.plans import series_jobs as SJ
 from essflow.plans import topic_jobs as TJ
@@ -43,6 +44,10 @@ CASES = [
     (SJ.sorted_squares, SJ.SORTED_SQUARES_SQL),
     (SJ.energy_daily_totals, SJ.ENERGY_DAILY_TOTALS_SQL),
     (SJ.pack_charge_daily, SJ.PACK_CHARGE_DAILY_SQL),
+    (PJ.charge_sessions, PJ.CHARGE_SESSIONS_SQL),
+    (PJ.charge_warning_examples, PJ.CHARGE_WARNING_EXAMPLES_SQL),
+    (PJ.pack_with_bms, PJ.PACK_WITH_BMS_SQL),
+    (PJ.fault_precursors, PJ.FAULT_PRECURSORS_SQL),
 ]
 
 
