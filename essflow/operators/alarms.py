@@ -126,6 +126,45 @@ def alarm_episodes(records: DataFrame) -> DataFrame:
     )
 
 
+# Runs of consecutive records of an alarm that are all active or all inactive, cut at the hour.
+RUNS = "station_id STRING, equipment_type STRING, equipment_id STRING, alarm_name STRING, active BOOLEAN, start_ts BIGINT, " \
+       "start_seq BIGINT, end_ts BIGINT, end_seq BIGINT, last_level STRING, records BIGINT, hour BIGINT"
+
+
+def hourly(records: DataFrame) -> DataFrame:
+    """What episodes need of alarm records, with the ``hour`` of each by its device's clock."""
+    return records.select("seq", "ts", *ALARM_GROUP, "alarm_level", F.floor(F.col("ts") / C.MS_PER_HOUR).alias("hour"))
+
+
+def hourly_runs(records: DataFrame) -> DataFrame:
+    """The runs within each hour, from all records of :func:`hourly` in these hours."""
+    group = [*ALARM_GROUP, "hour"]
+    by_time = Window.partitionBy(*group).orderBy("ts", "seq")
+    marked = records.withColumn("active", C.is_active_level(F.col("alarm_level")))
+    turns = marked.withColumn("_turn", (~F.col("active").eqNullSafe(F.lag("active").over(by_time))).cast("int"))
+    order = F.struct("ts", "seq")
+    runs = turns.withColumn("_run", F.sum("_turn").over(by_time)).groupBy(*group, "_run").agg(
+        F.first("active").alias("active"), F.min(order).alias("start"), F.max(order).alias("end"),
+        F.max_by("alarm_level", order).alias("last_level"), F.count(F.lit(1)).alias("records"))
+    return runs.select(*ALARM_GROUP, "active", F.col("start.ts").alias("start_ts"), F.col("start.seq").alias("start_seq"),
+                       F.col("end.ts").alias("end_ts"), F.col("end.seq").alias("end_seq"), "last_level", "records", "hour")
+
+
+def episodes_of_runs(runs: DataFrame) -> DataFrame:
+    """Whole episodes from the runs of every hour, and whether an inactive record ended them."""
+    order, day = ["start_ts", "start_seq"], sequence.day_chunk(F.col("start_ts"))
+    follows = sequence.with_previous(runs, ALARM_GROUP, order, ["active"], day)
+    begins = follows.withColumn("_start", F.col("active") & (F.col("_first") | ~F.coalesce("prev_active", F.lit(False))))
+    tagged = sequence.with_last_marked(begins, ALARM_GROUP, order, "_start", order, day).filter(F.col("mark_start_seq").isNotNull())
+    last = F.when(F.col("active"), F.struct("end_ts", "end_seq"))
+    # The inactive run after an episode is tagged with it, too.
+    return tagged.groupBy(*ALARM_GROUP, "mark_start_seq", "mark_start_ts").agg(
+        F.max(last)["end_ts"].alias("end_ts"), F.max_by("last_level", last).alias("last_level"),
+        F.sum(F.when(F.col("active"), F.col("records"))).alias("records"), F.max(~F.col("active")).alias("cleared"),
+    ).select(F.col("mark_start_seq").alias("start_seq"), *ALARM_GROUP, F.col("mark_start_ts").alias("start_ts"), "end_ts", "last_level",
+             "records", "cleared")
+
+
 def active_alarm_board(records: DataFrame) -> DataFrame:
     """Latest record per device and alarm name (greatest ts, then seq), kept when still active."""
     latest = records.groupBy(*ALARM_GROUP).agg(

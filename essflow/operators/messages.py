@@ -125,11 +125,15 @@ def rule_coverage(messages: DataFrame, rules: DataFrame, pairs: DataFrame) -> Da
     )
 
 
+def flat_readings(expanded: DataFrame) -> DataFrame:
+    """Expanded readings with the name and the value as text that flat readings have."""
+    value = C.select_value(F.col("value_kind"), F.col("analog"), F.col("digital"), F.col("literal"))
+    return expanded.withColumns({"field_value": value, "field_name": F.col("property_name")})
+
+
 def message_alarms(expanded: DataFrame) -> DataFrame:
     """Alarm readings produced by raw messages, graded as flat alarm readings are."""
-    flat = expanded.withColumn(
-        "field_value", C.select_value(F.col("value_kind"), F.col("analog"), F.col("digital"), F.col("literal"))
-    ).withColumn("field_name", F.col("property_name"))
+    flat = flat_readings(expanded)
     graded = A.grade(flat.filter(C.is_alarm_remark(F.col("remark"))), extra=("property_name",))
     return graded.select(
         "seq", "property_name", "table_name", "ts", "station_id", "equipment_type", "equipment_id", "terminal_id",

@@ -31,30 +31,32 @@ def routed_layout(alarms: DataFrame, wide: DataFrame, channels: DataFrame) -> Da
     return _union([_conform(p.withColumn("day", C.utc_day(F.col("ts")))) for p in parts])
 
 
-# What a routed row needs besides to be merged with later ones: its arrival position, and those of its properties.
-MERGE_COLUMNS = T.StructType([T.StructField("seq", T.LongType()), T.StructField("versions", T.MapType(T.StringType(), T.LongType()))])
+def mergeable_layout(wide: DataFrame, channels: DataFrame) -> DataFrame:
+    """The routed layout of rows that later ones may change, with what merges need: ``seq``, ``versions``, and where a row is stored.
 
-
-def mergeable_layout(alarms: DataFrame, wide: DataFrame, channels: DataFrame) -> DataFrame:
-    """The routed layout with what later merges need: ``seq``, ``versions``, and where a row is stored.
-
-    ``slice`` is the row's day, or ``latest`` for connections, which have one row per station whatever its day.
+    ``slice`` is the row's hour, or ``latest`` for connections, which have one row per station whatever its time.
     """
-    parts = [_conform(p.withColumn("day", C.utc_day(F.col("ts"))), MERGE_COLUMNS) for p in (alarms, wide, channels)]
+    known = T.StructType([T.StructField("seq", T.LongType()), wide.schema["versions"]])
+    parts = [_conform(p.withColumn("day", C.utc_day(F.col("ts"))), known) for p in (wide, channels)]
     latest = F.col("family") == "channel"
-    place = F.when(latest, "latest").otherwise(F.concat(F.lit("day "), F.coalesce(F.col("day").cast("string"), F.lit("unknown"))))
+    place = F.when(latest, "latest").otherwise(F.concat(F.lit("hour "), F.floor(F.col("ts") / C.MS_PER_HOUR).cast("string")))
     row_key = F.when(latest, F.xxhash64("family", "station_id")).otherwise(F.xxhash64("family", "station_id", "equipment_type", "equipment_id", "ts"))
     return _union(parts).withColumns({"slice": place, "row_key": row_key})
 
 
+def alarm_layout(alarms: DataFrame, name: str, beside: DataFrame) -> DataFrame:
+    """Alarm records as stored ``beside`` mergeable rows. They never change, so they have slices ``name`` of their own."""
+    rows = alarms.withColumns({"day": C.utc_day(F.col("ts")), "slice": F.lit(name)})
+    return _conform(rows, T.StructType([f for f in beside.schema.fields if f.name not in schemas.ROUTED.names]))
+
+
 def merge_routed(rows: DataFrame) -> DataFrame:
-    """Stored and new rows of :func:`mergeable_layout` as one: alarms once each, wide rows merged, latest connections."""
-    family = F.col("family")
-    alarms = rows.filter(family == "alarm").dropDuplicates(["seq"])
-    channels = rows.filter(family == "channel").groupBy("station_id").agg(
+    """Stored and new rows of :func:`mergeable_layout` as one: wide rows merged, latest connections."""
+    channel = F.col("family") == "channel"
+    channels = rows.filter(channel).groupBy("station_id").agg(
         F.max_by(F.struct(*[c for c in rows.columns if c not in ("station_id", "fields", "versions")]), F.struct(F.col("ts"), -F.col("seq"))).alias("r")
     ).select("station_id", "r.*")
-    return mergeable_layout(alarms, merge_wide_rows(rows.filter(~family.isin("alarm", "channel"))), channels)
+    return mergeable_layout(merge_wide_rows(rows.filter(~channel)), channels)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -98,4 +98,19 @@ def routed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The full reading job: alarms, wide rows and latest channels merged into the routed table as the topic flows."""
     run = run_folder(spark, "routed_stream")
     _drain(jobs.start_routed_job(spark, _feed(spark, base_dir), f"{run}/out", f"{run}/checkpoint"))
-    return sink.read_upserted(spark, f"{run}/out/routed").select(*schemas.ROUTED.fieldNames())
+    return sink.read_upserted(spark, f"{run}/out/routed", schemas.ROUTED)
+
+
+def message_tables_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From device to storage: raw messages become readings, then alarms, wide rows and latest channels in the routed table."""
+    run = run_folder(spark, "message_tables_stream")
+    rules, small = fix_small(tables.parse_rules(spark, base_dir))
+    _drain(jobs.start_message_tables_job(spark, _feed(spark, base_dir, "message_feed"), rules, small, f"{run}/out", f"{run}/checkpoint"))
+    return sink.read_upserted(spark, f"{run}/out/routed", schemas.ROUTED)
+
+
+def alarm_episodes_stream(spark: SparkSession, base_dir: str, delay_ms: int = 7_200_000) -> DataFrame:
+    """Episodes of every alarm, kept up to date as the topic flows: since when it is on, and whether that can still change."""
+    run = run_folder(spark, "alarm_episodes_stream")
+    _drain(jobs.start_alarm_episodes_job(spark, _feed(spark, base_dir), f"{run}/out", f"{run}/checkpoint"))
+    return jobs.read_alarm_episodes(spark, f"{run}/out", delay_ms)

@@ -7,14 +7,17 @@ Without a transactional table format, two idioms keep writes safe to repeat:
 * keyed upserts: the table is partitioned by a hash bucket of its key, and a merge
   rewrites only the buckets its updates touch (dynamic partition overwrite). The
   merged buckets are checkpointed first, so the job never reads the files it replaces.
+  Rows that never change go to slices of their own, which no merge reads or rewrites.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from essflow.session import computed_once
 
@@ -43,13 +46,35 @@ def _bucket(key: list[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
 
 
+def replace_slices(df: DataFrame, path: str, parts: list[str]) -> None:
+    """Write rows into the slices they name by ``parts``; what these slices held goes, all others stay untouched."""
+    # Rows of a slice go to one task, or to several where a slice is large.
+    df.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+
+
+def read_slices(spark: SparkSession, path: str, wanted: DataFrame, part: str) -> DataFrame | None:
+    """The stored rows of the slices that ``wanted`` names in its column ``part``, or None without any.
+
+    Only the folders of these slices are listed, so the cost doesn't grow with the table. Slice names must be
+    plain: letters, digits, spaces and hyphens.
+    """
+    names = [row[0] for row in wanted.select(part).distinct().collect()]
+    folders = [f"{path}/{part}={'__HIVE_DEFAULT_PARTITION__' if name is None else name}" for name in names]
+    stored = [folder for folder in folders if exists(spark, folder)]
+    if not stored:
+        return None
+    rows = spark.read.option("basePath", path).parquet(*stored)
+    return rows.withColumn(part, F.col(part).cast(wanted.schema[part].dataType))
+
+
 def upsert(
     spark: SparkSession,
     updates: DataFrame,
@@ -62,7 +87,7 @@ def upsert(
     """Merge ``updates`` into the keyed table at ``path``, rewriting only the pieces touched.
 
     The table is split by ``partition_by`` (a column of the rows that never changes for
-    a key, such as its day) and by a hash bucket of the key; a merge rewrites only the
+    a key, such as its day) and by a hash bucket of the key; a merge reads and rewrites only the
     (partition, bucket) pieces its updates reach. ``merge`` receives the stored rows of
     those pieces together with the updates (same columns) and returns one row per key.
     It must give the same result when an update is applied twice, so a replayed
@@ -70,26 +95,21 @@ def upsert(
     """
     cols = updates.columns
     parts = ([partition_by] if partition_by else []) + ["_bucket"]
-    incoming = updates.withColumn("_bucket", _bucket(key, buckets))
-    if _path_exists(spark, path):
+    incoming = updates.withColumn("_bucket", _bucket(key, buckets)).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = read_slices(spark, path, incoming, parts[0])
+    combined = incoming
+    if stored is not None:
         touched = incoming.select(*parts).distinct()
-        stored = spark.read.parquet(path).join(touched, parts, "left_semi")
-        combined = stored.select(*cols, "_bucket").unionByName(incoming)
-    else:
-        combined = incoming
+        combined = stored.join(touched, parts, "left_semi").select(*cols, "_bucket").unionByName(incoming)
     merged = merge(combined.drop("_bucket")).withColumn("_bucket", _bucket(key, buckets))
-    # Rows of a piece go to one task, or to several where a piece is large.
-    (
-        computed_once(merged).hint("rebalance", *parts)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(path)
-    )
+    replace_slices(computed_once(merged), path, parts)
+    incoming.unpersist()
 
 
-def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a table maintained by :func:`upsert`."""
+def read_upserted(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The current rows of a table maintained by :func:`upsert`; with a ``schema``, the table may still be empty."""
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     return spark.read.parquet(path).drop("_bucket")
 
 

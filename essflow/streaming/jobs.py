@@ -30,6 +30,10 @@ AVAILABLE_NOW = {"availableNow": True}
 # Readings of device clocks further ahead of broker time than this are set aside by watermarked jobs.
 MAX_CLOCK_LEAD_MS = 86_400_000
 
+# Hash buckets of an hour of routed rows, and of the values that one batch brought.
+ROUTED_BUCKETS = 4
+DEDUP_BUCKETS = 16
+
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict, name: str | None, output_mode: str = "append"):
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode).trigger(**trigger)
@@ -149,15 +153,31 @@ def start_dedup_job(spark: SparkSession, records: DataFrame, out: str, checkpoin
     """Pass each distinct payload once: the record with the smallest (partition, offset) carrying it.
 
     The state store remembers every value seen, so a redelivery is dropped however late it
-    arrives. Only values that are new, or turn up at an earlier position, reach the table at
-    ``out``, which holds one row per value at any time.
+    arrives. The table at ``out`` holds one row per value at any time, in a slice for each batch that brought new ones.
+    A batch adds a slice; it rewrites another only where a value turns up at an earlier position. Batches are told apart
+    by their start times, so the clock must not be set back between them.
     """
-    first = FD.distinct_payloads(records)
+    carrying = records.filter(F.col("value").isNotNull()).withColumn("now", F.unix_millis(F.current_timestamp()))
+    first = carrying.groupBy("value").agg(F.min(F.struct("partition", "offset", "now")).alias("first"), F.min("now").alias("seen"))
+    told = first.filter(F.col("first.now") == F.unix_millis(F.current_timestamp())).select("first.partition", "first.offset", "value", "seen")
+    merge = sink.latest_by(["value"], [-F.col("partition"), -F.col("offset")])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sink.upsert(spark, batch, out, ["value"], lambda rows: FD.distinct_payloads(rows).select(*batch.columns))
+        sink.upsert(spark, batch, out, ["value"], merge, buckets=DEDUP_BUCKETS, partition_by="seen")
+
+    return _start(told, checkpoint, trigger, name, output_mode="update").foreachBatch(handle).start()
+
+
+def _store_routed(spark: SparkSession, flat: DataFrame, ordered: DataFrame, path: str, batch_id: int) -> None:
+    """Store what a batch of flat readings gives: alarms beside those of other batches, wide rows and connections merged.
 
-    return _start(first, checkpoint, trigger, name, output_mode="update").foreachBatch(handle).start()
+    ``ordered`` are the same readings with a ``seq`` that tells which of two values of a property is the later one.
+    """
+    changing = routing.mergeable_layout(W.pivot_entries(W.wide_entries(ordered), with_versions=True), CH.latest_channel(flat))
+    alarms = routing.alarm_layout(A.alarm_records(flat), f"alarms {batch_id}", beside=changing)
+    sink.replace_slices(alarms.withColumn("_bucket", F.lit(0)), path, ["slice", "_bucket"])
+    sink.upsert(spark, changing, path, ["row_key"], lambda rows: routing.merge_routed(rows).select(*changing.columns),
+                buckets=ROUTED_BUCKETS, partition_by="slice")
 
 
 def start_routed_job(spark: SparkSession, records: DataFrame, out: str, checkpoint: str,
@@ -165,8 +185,8 @@ def start_routed_job(spark: SparkSession, records: DataFrame, out: str, checkpoi
     """The full reading job: alarms, wide rows and latest connections merged into one routed table.
 
     Every record is decoded once. A reading that arrives late is merged into the row it belongs to,
-    however late it is and whatever its device's clock says, so nothing waits for a watermark.
-    Records that don't decode go to ``out/rejects``, all else to ``out/routed``.
+    however late it is and whatever its device's clock says, so nothing waits for a watermark; only the hours
+    that a batch reaches are rewritten. Records that don't decode go to ``out/rejects``, all else to ``out/routed``.
     """
     decoded = FD.decode_feed(records)
 
@@ -174,13 +194,63 @@ def start_routed_job(spark: SparkSession, records: DataFrame, out: str, checkpoi
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         sink.write_batch_folder(FD.rejected_records(batch), f"{out}/rejects", batch_id)
         flat = R.flatten_readings(FD.decoded_readings(batch))
-        updates = routing.mergeable_layout(A.alarm_records(flat), W.pivot_entries(W.wide_entries(flat), with_versions=True), CH.latest_channel(flat))
-        sink.upsert(spark, updates, f"{out}/routed", ["row_key"], lambda rows: routing.merge_routed(rows).select(*updates.columns), partition_by="slice")
+        _store_routed(spark, flat, flat, f"{out}/routed", batch_id)
         batch.unpersist()
 
     return _start(decoded, checkpoint, trigger, name).foreachBatch(handle).start()
 
 
+def start_message_tables_job(spark: SparkSession, records: DataFrame, rules: DataFrame, broadcast_rules: bool, out: str, checkpoint: str,
+                             trigger: dict = AVAILABLE_NOW, name: str | None = None) -> StreamingQuery:
+    """Raw messages through to the routed table: expanded by the (static) rules, then stored as :func:`start_routed_job` stores readings.
+
+    Readings of one message share its arrival position, so their property names decide which of them is the later one.
+    Records that don't decode and rules that fail go to ``out/rejects``.
+    """
+    decoded = M.decode_feed(records)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        pairs = M.apply_rules(M.decoded_messages(batch), rules, broadcast_rules=broadcast_rules).persist(StorageLevel.MEMORY_AND_DISK)
+        sink.write_batch_folder(M.record_rejects(batch).unionByName(M.rule_rejects(pairs)), f"{out}/rejects", batch_id)
+        flat = M.flat_readings(M.expanded_readings(pairs))
+        _store_routed(spark, flat, flat.withColumn("seq", F.struct("seq", "field_name")), f"{out}/routed", batch_id)
+        pairs.unpersist()
+        batch.unpersist()
+
+    return _start(decoded, checkpoint, trigger, name).foreachBatch(handle).start()
+
+
+def start_alarm_episodes_job(spark: SparkSession, records: DataFrame, out: str, checkpoint: str, trigger: dict = AVAILABLE_NOW,
+                             name: str | None = None) -> StreamingQuery:
+    """Keep the episodes of every alarm up to date; :func:`read_alarm_episodes` shows them.
+
+    Alarm records are only ever added, under the hour of their device's clock. Of each hour that a batch reaches, the runs of
+    active and inactive records are found anew, so a record that comes late extends, splits or joins them, and repeating
+    a batch changes nothing.
+    """
+    decoded = FD.decode_feed(records)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        sink.write_batch_folder(batch.agg(F.max("arrived").alias("arrived")), f"{out}/arrivals", batch_id)
+        new = A.hourly(A.alarm_records(R.flatten_readings(FD.decoded_readings(batch)))).withColumn("batch", F.lit(batch_id))
+        sink.replace_slices(new, f"{out}/records", ["hour", "batch"])
+        stored = sink.read_slices(spark, f"{out}/records", new, "hour")
+        if stored is not None:
+            sink.replace_slices(A.hourly_runs(stored), f"{out}/runs", ["hour"])
+        batch.unpersist()
+
+    return _start(decoded, checkpoint, trigger, name).foreachBatch(handle).start()
+
+
+def read_alarm_episodes(spark: SparkSession, out: str, delay_ms: int = 7_200_000) -> DataFrame:
+    """The episodes kept by :func:`start_alarm_episodes_job`. Those that ended over ``delay_ms`` before the last arrival are closed."""
+    last = spark.read.parquet(f"{out}/arrivals/batch=*").agg(F.max(F.unix_millis("arrived"))).first()[0]
+    runs = spark.read.schema(A.RUNS).parquet(f"{out}/runs") if sink.exists(spark, f"{out}/runs") else spark.createDataFrame([], A.RUNS)
+    return A.episodes_of_runs(runs).withColumn("closed", F.col("end_ts") < F.lit((last or 0) - delay_ms))
+
+
 def _clock_is_sane(max_clock_lead_ms: int) -> Column:
     """Device time at most so far ahead of the broker's, and not before the year 1."""
     clock = F.coalesce(F.col("timestamp"), F.lit(0))

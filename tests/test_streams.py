@@ -5,6 +5,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import data_dir, rows_of_spark, same_rows
@@ -12,6 +13,7 @@ from essflow import schemas
 from essflow.operators import alarms as A
 from essflow.operators import channels as CH
 from essflow.operators import feed as FD
+from essflow.operators import messages as M
 from essflow.operators import readings as R
 from essflow.operators import wide as W
 from essflow.plans import topic_jobs as TJ
@@ -35,12 +37,13 @@ def _split_topic(name, parts, folder):
     return paths
 
 
-def _run_in_steps(spark, name, start, steps=3):
+def _run_in_steps(spark, name, start, steps=3, backwards=False):
     """Feed the topic in ``steps`` files, restarting the query from its checkpoint after each."""
     root = tempfile.mkdtemp(prefix="essflow-stream-test-")
     src, out, ckpt = f"{root}/src", f"{root}/out", f"{root}/ckpt"
     os.makedirs(src)
-    for path, part in _split_topic(name, steps, src):
+    parts = _split_topic(name, steps, src)
+    for path, part in reversed(parts) if backwards else parts:
         pq.write_table(part, path)
         q = start(read_topic_files(spark, src, max_files_per_trigger=1), out, ckpt)
         q.awaitTermination()
@@ -119,6 +122,80 @@ def test_routed_stream_equals_batch(spark, odd_flat):
     assert rejects.count() + odd_flat.count() == tables.reading_feed(spark, data_dir("odd")).count()
 
 
+def _files(folder):
+    return {os.path.join(where, f): os.stat(os.path.join(where, f)).st_mtime_ns
+            for where, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def test_few_new_records_leave_stored_files_alone(spark):
+    feed = pq.read_table(f"{data_dir('sf0.001')}/reading_feed.parquet")
+    last = feed.num_rows - 3
+    root = tempfile.mkdtemp(prefix="essflow-append-test-")
+    src = f"{root}/src"
+    os.makedirs(src)
+    stores = {"values": lambda recs: jobs.start_dedup_job(spark, recs, f"{root}/values", f"{root}/c1"),
+              "routed": lambda recs: jobs.start_routed_job(spark, recs, f"{root}/routed", f"{root}/c2")}
+    before = {}
+    # Three later records, with a redelivery of an early one.
+    for i, part in enumerate([feed.slice(0, last), feed.slice(last), feed.slice(0, 1)]):
+        pq.write_table(part, f"{src}/{i}.parquet")
+        for name, start in stores.items():
+            start(read_topic_files(spark, src, max_files_per_trigger=1)).awaitTermination()
+            now = _files(f"{root}/{name}")
+            kept = sum(now.get(path) == time for path, time in before.get(name, {}).items())
+            if name == "values":
+                assert kept == len(before.get(name, {}))
+            else:
+                # Wide rows of an hour, and the latest connections, are rewritten where readings of that hour came.
+                assert kept >= 0.9 * len(before.get(name, {}))
+            before[name] = now
+    got = sink.read_upserted(spark, f"{root}/values").select("partition", "offset", "value")
+    ok, diff = same_rows(rows_of_spark(got), rows_of_spark(FD.distinct_payloads(tables.reading_feed(spark, data_dir("sf0.001")))))
+    assert ok, diff
+
+
+def _episodes(records, watermark):
+    """Episodes found record by record."""
+    groups = {}
+    for r in sorted(records, key=lambda r: (r.ts, r.seq)):
+        groups.setdefault((r.station_id, r.equipment_type, r.equipment_id, r.alarm_name), []).append(r)
+    for group, rows in groups.items():
+        run = []
+        for r in [*rows, None]:
+            if r is not None and r.alarm_level not in (None, "0"):
+                run.append(r)
+            elif run:
+                yield (run[0].seq, *group, run[0].ts, run[-1].ts, run[-1].alarm_level, len(run), r is not None, run[-1].ts < watermark)
+                run = []
+
+
+@pytest.mark.parametrize("tables_dir,backwards", [("odd", False), ("odd", True), ("sf0.001", True)])
+def test_alarm_episodes_survive_restarts_and_late_records(spark, tables_dir, backwards, monkeypatch):
+    base = data_dir(tables_dir)
+    monkeypatch.setitem(globals(), "data_dir", lambda _: base)
+    out = _run_in_steps(spark, "reading_feed", lambda recs, o, c: jobs.start_alarm_episodes_job(spark, recs, o, c), steps=4, backwards=backwards)
+    feed = tables.reading_feed(spark, base)
+    watermark = feed.agg(F.max(F.unix_millis("timestamp"))).first()[0] - 7_200_000
+    records = A.alarm_records(R.flatten_readings(FD.decoded_readings(FD.decode_feed(feed)))).collect()
+    ok, diff = same_rows(rows_of_spark(jobs.read_alarm_episodes(spark, out)), list(_episodes(records, watermark)))
+    assert ok, diff
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_message_tables_equal_batch(spark, backwards):
+    base = data_dir("odd")
+    rules = tables.parse_rules(spark, base)
+    out = _run_in_steps(spark, "message_feed", lambda recs, o, c: jobs.start_message_tables_job(spark, recs, rules, True, o, c), backwards=backwards)
+    # A position for every reading, in the order of message and property name, lets the batch operators do the rest.
+    rank = F.row_number().over(Window.orderBy("seq", "property_name"))
+    flat = M.flat_readings(TJ.expand_messages(spark, base)).withColumn("seq", rank.cast("long"))
+    ok, diff = same_rows(rows_of_spark(sink.read_upserted(spark, f"{out}/routed", schemas.ROUTED)), rows_of_spark(routed_rows(flat)))
+    assert ok, diff
+    got = sink.read_batch_folders(spark, f"{out}/rejects", TJ.quarantine(spark, base).schema)
+    ok, diff = same_rows(rows_of_spark(got), rows_of_spark(TJ.quarantine(spark, base)))
+    assert ok, diff
+
+
 def test_readings_of_fast_clocks_are_set_aside(spark):
     decoded = FD.decoded_readings(FD.decode_feed(tables.reading_feed(spark, data_dir("sf0.01"))))
     root = tempfile.mkdtemp(prefix="essflow-clock-test-")
