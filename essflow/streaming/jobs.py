@@ -30,8 +30,8 @@ AVAILABLE_NOW = {"availableNow": True}
 # Readings of device clocks further ahead of broker time than this are set aside by watermarked jobs.
 MAX_CLOCK_LEAD_MS = 86_400_000
 
-# Hash buckets of an hour of routed rows, and of the values that one batch brought.
-ROUTED_BUCKETS = 4
+# Hash buckets of an hour of routed rows (a batch reaches them all anyway), and of the values that one batch brought.
+ROUTED_BUCKETS = 1
 DEDUP_BUCKETS = 16
 
 
