@@ -31,20 +31,30 @@ READ_BYTES = 32 << 20
 FREQUENT_PAYLOADS = 10_000
 DATE = "2000-01-01T00:00:00Z"  # pages carry no capture time
 INDEX = "archive string, offset long, length long, record_type string, page string"
+NO_PAGE = "<urn:uuid:00000000-0000-0000-0000-000000000000>"
 
 
 def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page: str, url: str, payload: bytes, refers_to: str | None) -> bytes:
+def record_id(page: str | None) -> str:
+    return NO_PAGE if page is None else f"<urn:page:{page}>"
+
+
+def page_of(name: str) -> str | None:
+    """The page that a record id names."""
+    return None if name == NO_PAGE else name[10:-1]
+
+
+def record(page: str | None, url: str, payload: bytes, refers_to: str | None) -> bytes:
     """A WARC response record, or a revisit of another page with the same payload, which it leaves out."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    head = ["WARC/1.1", f"WARC-Type: {'revisit' if refers_to else 'response'}", f"WARC-Record-ID: <urn:page:{page}>", f"WARC-Date: {DATE}",
+    head = ["WARC/1.1", f"WARC-Type: {'revisit' if refers_to else 'response'}", f"WARC-Record-ID: {record_id(page)}", f"WARC-Date: {DATE}",
             f"WARC-Target-URI: {re.sub(r'[\x00-\x20\x7f]', lambda m: f'%{ord(m[0]):02X}', url) or 'about:blank'}",
             f"WARC-Payload-Digest: sha1:{digest(payload)}", "Content-Type: application/http; msgtype=response"]
     if refers_to:
-        head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <urn:page:{refers_to}>"]
+        head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: {record_id(refers_to)}"]
     block = http if refers_to else http + payload
     return "\r\n".join([*head, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
 
@@ -117,7 +127,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str, url_col: str, htm
             for frame in frames:
                 for page, url, data, other in frame.itertuples(index=False):
                     own = page is None or other is None or page == other
-                    out.write(packer.compress(record(str(page), url, bytes(data), None if own else other)))
+                    out.write(packer.compress(record(page, url, bytes(data), None if own else other)))
                     written += 1
             out.write(packer.flush())
         if written:
@@ -137,7 +147,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                     for fields, data in records(inflated(source)):
                         member = _member(data)
                         out.write(member)
-                        index.append((target, offset, len(member), fields["warc-type"], fields["warc-record-id"][10:-1]))
+                        index.append((target, offset, len(member), fields["warc-type"], page_of(fields["warc-record-id"])))
                         offset += len(member)
                 with store.open_output_stream(f"{path}/{target}.index.jsonl", compression=None) as out:
                     for row in index:
@@ -166,8 +176,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                         # A revisit leaves its payload out, so only its headers tell of it.
                         size, sha1 = ((int(header_fields(http)["content-length"]), fields["warc-payload-digest"].removeprefix("sha1:")) if again
                                       else (len(payload), digest(payload)))
-                        rows.append((fields["warc-record-id"][10:-1], fields["warc-target-uri"], size, sha1, fields["warc-type"],
-                                     fields["warc-refers-to"][10:-1] if again else None, None if again else payload))
+                        rows.append((page_of(fields["warc-record-id"]), fields["warc-target-uri"], size, sha1, fields["warc-type"],
+                                     page_of(fields["warc-refers-to"]) if again else None, None if again else payload))
                         held += len(data)
                         if held >= READ_BYTES:
                             yield pd.DataFrame(rows, columns=names)
@@ -183,7 +193,7 @@ def archive_pages(pages: DataFrame, folder: str | None = None, id_col: str = "pa
 
     ``folder`` is a new folder that all executors share, by default one below ``spark.checkpoint.dir``; the archives stay
     there. Null html is an empty payload, and empty payloads are equal like any others. A page with a null id is
-    a response of its own, numbered ``None``. Pages repeated under one id are one record each. Other
+    a response of its own, read back with a null ``page``. Pages repeated under one id are one record each. Other
     columns of ``pages`` are ignored. An empty table gives an empty result.
     """
     spark = pages.sparkSession
