@@ -18,7 +18,8 @@ def snapshots(log: DataFrame) -> DataFrame:
     return latest.select("pack_id", "ts", *[F.col("r")[c].alias(c) for c in rest])
 
 
-def _numbers(values: str) -> Column:
+def numbers(values: str) -> Column:
+    """The elements of an array that are numbers."""
     return F.filter(values, lambda x: x.isNotNull() & ~F.isnan(x))
 
 
@@ -29,8 +30,8 @@ def charge_sessions(log: DataFrame, gap_ms: int = 900_000) -> DataFrame:
     that crosses midnight stays whole and no pack has to fit in one task.
     """
     rows = snapshots(log).select(
-        "pack_id", "ts", F.coalesce("current", F.lit(0.0)).alias("current"), F.array_max(_numbers("cell_volts")).alias("v_max"),
-        F.array_max(_numbers("cell_temps")).alias("t_max"), F.array_sort(F.array_distinct(F.array_compact("warnings"))).alias("warnings"))
+        "pack_id", "ts", F.coalesce("current", F.lit(0.0)).alias("current"), F.array_max(numbers("cell_volts")).alias("v_max"),
+        F.array_max(numbers("cell_temps")).alias("t_max"), F.array_sort(F.array_distinct(F.array_compact("warnings"))).alias("warnings"))
     day = sequence.day_chunk(F.col("ts"))
     follows = sequence.with_previous(rows, ["pack_id"], ["ts"], ["ts", "current"], day)
     apart = F.col("ts") - F.col("prev_ts")
@@ -49,10 +50,10 @@ def charge_warning_examples(log: DataFrame, rise_ms: tuple[int, int] = (900_000,
     does, silence proves nothing, so the label is null.
     """
     log_end = log.agg(F.max("ts")).first()[0]
-    volts = _numbers("cell_volts")
+    volts = numbers("cell_volts")
     rows = snapshots(log).select(
         "log_id", "pack_id", "ts", "current", F.array_max(volts).alias("v_max"), F.array_min(volts).alias("v_min"),
-        F.array_max(_numbers("cell_temps")).alias("t_max"),
+        F.array_max(numbers("cell_temps")).alias("t_max"),
         F.coalesce(F.arrays_overlap(F.array_compact("warnings"), F.array(*map(F.lit, CHARGE_WARNINGS))), F.lit(False)).alias("warned"))
     near = sequence.with_neighbours(rows, "ts", before_ms=rise_ms[1], after_ms=ahead_ms)
     by_time = Window.partitionBy("pack_id", "_chunk").orderBy("ts")
@@ -62,3 +63,36 @@ def charge_warning_examples(log: DataFrame, rise_ms: tuple[int, int] = (900_000,
     label = F.when(F.col("_follows"), True).when(F.col("ts") + ahead_ms <= F.lit(log_end), False)
     return seen.select("log_id", "pack_id", "ts", "current", "v_max", "v_min", "t_max", (F.col("v_max") - F.col("_earlier.v_max")).alias("v_rise"),
                        (F.col("t_max") - F.col("_earlier.t_max")).alias("t_rise"), "warned", label.alias("label"))
+
+
+def _middle(ascending: Column) -> Column:
+    """The element at half the length of a sorted array, rounded up; null if it is empty."""
+    return F.get(ascending, F.ceil(F.size(ascending) / 2).cast("int") - 1)
+
+
+def cell_offsets(log: DataFrame) -> DataFrame:
+    """How far each cell lies above the middle of its pack in every snapshot, in mV."""
+    usable = F.transform("cell_volts", lambda v: F.when((v >= 0) & (v <= 10), F.round(v * 1000).cast("long")))
+    packs = snapshots(log).select("pack_id", "ts", usable.alias("mv")).withColumn("middle", _middle(F.array_sort(F.array_compact("mv"))))
+    cells = packs.select("pack_id", "ts", "middle", F.posexplode("mv").alias("at", "value")).filter(F.col("value").isNotNull())
+    return cells.select("pack_id", (F.col("at") + 1).alias("cell"), "ts", (F.col("value") - F.col("middle")).alias("offset_mv"))
+
+
+def cell_drift(log: DataFrame, first_n: int = 24, slack_mv: int = 5, limit_mv: int = 100) -> DataFrame:
+    """Cells that drift away from their pack, and since when.
+
+    A cell's first ``first_n`` offsets tell what is usual for it. Later deviations beyond ``slack_mv`` add up, in each direction
+    apart, until they are made up for; a cell is reported once its sum exceeds ``limit_mv``.
+    """
+    cell, day = ["pack_id", "cell"], sequence.day_chunk(F.col("ts"))
+    offsets = cell_offsets(log)
+    # The first of all are among the first of each day, so no cell's whole history is sorted in one task.
+    early = offsets.withColumn("_n", F.row_number().over(Window.partitionBy(*cell, day).orderBy("ts"))).filter(F.col("_n") <= first_n)
+    first = early.withColumn("_n", F.row_number().over(Window.partitionBy(*cell).orderBy("ts"))).filter(F.col("_n") <= first_n)
+    usual = first.groupBy(*cell).agg(_middle(F.array_sort(F.collect_list("offset_mv"))).alias("usual_mv"), F.max("ts").alias("_until"))
+    away = F.col("offset_mv") - F.col("usual_mv")
+    ways = F.array(*[F.struct(F.lit(way).alias("direction"), (by - slack_mv).alias("step")) for way, by in (("up", away), ("down", -away))])
+    steps = offsets.join(usual, cell).filter(F.col("ts") > F.col("_until")).select("*", F.inline(ways))
+    summed = sequence.with_floored_sum(steps, [*cell, "direction"], ["ts"], "step", day, "sum")
+    found = summed.filter(F.col("sum") > limit_mv).groupBy(*cell, "direction").agg(F.min(F.struct("ts", "usual_mv", "offset_mv")).alias("r"))
+    return found.select(*cell, "direction", "r.*")

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from essflow.functions import columns as C
+from essflow.operators import charging as CG
 from essflow.operators import readings as R
 from essflow.operators import sequence
 
 BMS_PROPERTIES = ["soc", "curr_total"]
+# Samples are mA that flow for a minute.
+MA_MINUTES_PER_AH = 60_000
 
 
 def current_places(layout: DataFrame) -> DataFrame:
@@ -42,3 +47,27 @@ def pack_with_bms(spread: DataFrame, layout: DataFrame, flat: DataFrame, max_age
     recent = lambda name: F.when(F.col(name)["ts"] >= F.col("ts") - max_age_ms, F.col(name)["value"]).alias(name)
     return carried.filter(F.col("pack").isNotNull()).select(
         "pack.station_id", "pack.equipment_id", "ts", "pack.v_min", "pack.v_max", "pack.spread", "bms_id", *map(recent, BMS_PROPERTIES))
+
+
+def battery_passport(layout: DataFrame, log: DataFrame, currents: DataFrame, voltages: DataFrame) -> DataFrame:
+    """One record per battery pack from all sources: place, charge moved, charging sessions, extremes and warnings.
+
+    Each source is condensed to one row per pack first; these rows then meet in one grouping. A current series counts only
+    where another source knows its pack.
+    """
+    place = current_places(layout).select("pack_id", F.struct("station_id", "cab", "stack", "cluster", "pack").alias("place"))
+    sessions = CG.charge_sessions(log).groupBy("pack_id").agg(
+        F.count(F.lit(1)).alias("sessions"), F.max("t_max").alias("t_max"), F.flatten(F.collect_set("warnings")).alias("warnings"))
+    logged = CG.snapshots(log).select("pack_id", CG.numbers("cell_volts").alias("v")).groupBy("pack_id").agg(
+        F.min(F.array_min("v")).alias("v_min"), F.max(F.array_max("v")).alias("v_max"))
+    volt = F.when(~F.isnan("voltage"), F.col("voltage"))
+    reported = voltages.groupBy(F.col("equipment_id").alias("pack_id")).agg(F.min(volt).alias("v_min"), F.max(volt).alias("v_max"))
+    ah = lambda sign: (F.sum(F.greatest(sign * F.col("value"), F.when(F.col("value").isNotNull(), F.lit(0)))) / MA_MINUTES_PER_AH)
+    moved = currents.filter(F.col("value").isNotNull()).groupBy(F.col("series_id").alias("pack_id")).agg(ah(1).alias("charged_ah"), ah(-1).alias("discharged_ah"))
+    parts = [part.withColumn("known", F.lit(known)) for part, known in ((place, True), (sessions, True), (logged, True), (reported, True), (moved, False))]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).filter(F.col("pack_id") != "")
+    records = together.groupBy("pack_id").agg(
+        F.max("place").alias("place"), F.max("charged_ah").alias("charged_ah"), F.max("discharged_ah").alias("discharged_ah"),
+        F.coalesce(F.max("sessions"), F.lit(0)).alias("sessions"), F.min("v_min").alias("v_min"), F.max("v_max").alias("v_max"), F.max("t_max").alias("t_max"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("warnings")))).alias("warnings"), F.max("known").alias("known"))
+    return records.filter("known").select("pack_id", "place.*", "charged_ah", "discharged_ah", "sessions", "v_min", "v_max", "t_max", "warnings")

@@ -11,7 +11,7 @@ from essflow.operators import packs as P
 from essflow.operators import precursors as PC
 from essflow.operators import readings as R
 from essflow.operators import wide as W
-from essflow.plans.readings_jobs import ALARM_RECORDS_SQL, CELL_SPREAD_SQL, FLAT_READINGS_SQL
+from essflow.plans.readings_jobs import ALARM_RECORDS_SQL, CELL_SPREAD_SQL, CELL_VOLTAGES_SQL, FLAT_READINGS_SQL
 from essflow.sources import tables
 
 # How long a report of a battery management device, and a warning, count: stations may report only every few hours.
@@ -42,6 +42,17 @@ def fault_precursors(spark: SparkSession, base_dir: str, window_ms: int = WINDOW
     return PC.fault_precursors(R.flatten_readings(alarms), window_ms)
 
 
+def battery_passport(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every battery pack's record from all sources, as owners and regulators ask for it."""
+    voltages = W.cell_voltages(R.flatten_readings(tables.readings(spark, base_dir)))
+    return P.battery_passport(tables.station_layout(spark, base_dir), tables.charge_log(spark, base_dir), tables.pack_currents(spark, base_dir), voltages)
+
+
+def cell_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Battery cells whose voltage drifts away from the rest of their pack, and since when."""
+    return CG.cell_drift(tables.charge_log(spark, base_dir))
+
+
 # Expected-result SQL (DuckDB), by comparing every pair of rows.
 
 _SNAPSHOTS_SQL = """
@@ -106,3 +117,35 @@ SELECT f.alarm_name AS fault_name, w.alarm_name AS warning_name, (SELECT count(*
        count(DISTINCT f.id) AS preceded, (SELECT count(*) FROM w v WHERE v.alarm_name = w.alarm_name) AS warnings, count(DISTINCT w.id) AS followed
 FROM f JOIN w ON f.station_id = w.station_id AND w.ts < f.ts AND f.ts - w.ts <= {WINDOW_MS} GROUP BY f.alarm_name, w.alarm_name
 """
+
+CELL_DRIFT_SQL = f"""
+WITH v AS (
+  SELECT pack_id, ts, unnest(range(1, len(cell_volts) + 1)) AS cell, unnest(cell_volts) AS volt FROM ({_SNAPSHOTS_SQL})),
+m AS (SELECT pack_id, ts, CAST(cell AS INTEGER) AS cell, CAST(round(volt * 1000) AS BIGINT) AS mv FROM v WHERE volt BETWEEN 0 AND 10),
+middle AS (SELECT pack_id, ts, list_sort(list(mv))[CAST(ceil(count(*) / 2) AS BIGINT)] AS mid FROM m GROUP BY pack_id, ts),
+o AS (SELECT m.*, mv - mid AS off, row_number() OVER (PARTITION BY pack_id, cell ORDER BY ts) AS n FROM m JOIN middle USING (pack_id, ts)),
+usual AS (SELECT pack_id, cell, list_sort(list(off))[CAST(ceil(count(*) / 2) AS BIGINT)] AS usual_mv FROM o WHERE n <= 24 GROUP BY pack_id, cell),
+s AS (SELECT o.*, usual_mv, direction, CASE direction WHEN 'up' THEN off - usual_mv ELSE usual_mv - off END - 5 AS step
+      FROM o JOIN usual USING (pack_id, cell), (VALUES ('up'), ('down')) d(direction) WHERE n > 24),
+sums AS (SELECT a.pack_id, a.cell, a.direction, a.ts, a.usual_mv, a.off, sum(a.step) OVER w AS total FROM s a
+         WINDOW w AS (PARTITION BY pack_id, cell, direction ORDER BY ts)),
+levels AS (SELECT *, total - least(0, min(total) OVER (PARTITION BY pack_id, cell, direction ORDER BY ts)) AS level FROM sums)
+SELECT pack_id, cell, direction, ts, CAST(usual_mv AS BIGINT) AS usual_mv, off AS offset_mv FROM levels WHERE level > 100
+QUALIFY row_number() OVER (PARTITION BY pack_id, cell, direction ORDER BY ts) = 1
+"""
+
+BATTERY_PASSPORT_SQL = f"""
+WITH s AS MATERIALIZED ({CHARGE_SESSIONS_SQL}), c AS MATERIALIZED ({CELL_VOLTAGES_SQL}),
+v AS (SELECT equipment_id AS pack_id, voltage AS v FROM c UNION ALL SELECT pack_id, unnest(cell_volts) FROM ({_SNAPSHOTS_SQL})),
+place AS (SELECT * FROM station_layout QUALIFY row_number() OVER (PARTITION BY pack_id ORDER BY slot_id DESC) = 1)
+SELECT p.pack_id, station_id, cab, stack, "cluster", pack,
+       (SELECT sum(greatest(value, 0)) / 60000.0 FROM pack_currents WHERE series_id = p.pack_id AND value IS NOT NULL) AS charged_ah,
+       (SELECT sum(greatest(-value, 0)) / 60000.0 FROM pack_currents WHERE series_id = p.pack_id AND value IS NOT NULL) AS discharged_ah,
+       (SELECT count(*) FROM s WHERE s.pack_id = p.pack_id) AS sessions,
+       (SELECT min(v) FROM v WHERE v.pack_id = p.pack_id AND NOT isnan(v)) AS v_min,
+       (SELECT max(v) FROM v WHERE v.pack_id = p.pack_id AND NOT isnan(v)) AS v_max,
+       (SELECT max(t_max) FROM s WHERE s.pack_id = p.pack_id) AS t_max,
+       coalesce((SELECT list_sort(list_distinct(flatten(list(warnings)))) FROM s WHERE s.pack_id = p.pack_id), []) AS warnings
+FROM (SELECT pack_id FROM station_layout UNION SELECT pack_id FROM charge_log UNION SELECT equipment_id FROM c) p
+LEFT JOIN place ON place.pack_id = p.pack_id WHERE p.pack_id <> ''
+"""

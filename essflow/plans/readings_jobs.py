@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from essflow.functions import columns as C
 from essflow.operators import alarms as A
+from essflow.operators import alignment as AL
+from essflow.operators import bundles as B
 from essflow.operators import charge_warning as CW
 from essflow.operators import channels as CH
 from essflow.operators import readings as R
@@ -234,6 +236,16 @@ def property_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return RP.property_outliers(_nested(spark, base_dir))
 
 
+def aligned_measurements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measurements that devices take at different moments, on a common grid of quarter hours."""
+    return AL.aligned_measurements(_nested(spark, base_dir))
+
+
+def alarm_bundles(spark: SparkSession, base_dir: str, min_hours: int = 2) -> DataFrame:
+    """Alarms that keep occurring together at a station, to be treated as one event."""
+    return B.alarm_bundles(alarm_records(spark, base_dir), min_hours)
+
+
 def charge_warning_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Charge-warning score of every pack snapshot, from a model trained on the other packs."""
     flat = _flat(spark, base_dir)
@@ -521,3 +533,19 @@ SELECT d.station_id, d.day, d.readings, d.devices, d.alarm_records, coalesce(aa.
        en.energy_in, en.energy_out
 FROM d LEFT JOIN aa USING (station_id, day) LEFT JOIN en USING (station_id, day)
 """
+
+ALIGNED_MEASUREMENTS_SQL = """
+WITH r AS (
+  SELECT coalesce(equip_info.station_id, '') AS station_id, coalesce(equip_info.equipment_type, '') AS equipment_type,
+         coalesce(equip_info.equipment_id, '') AS equipment_id, coalesce(property_name, '') AS field_name, coalesce("timestamp", 0) AS ts, seq,
+         CASE WHEN value_kind = 1 THEN coalesce(analog, 0) END AS value
+  FROM readings WHERE lower(coalesce(remark, '')) NOT IN ('warn', 'fault')),
+latest AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY station_id, equipment_type, equipment_id, field_name, ts ORDER BY seq DESC) = 1),
+n AS (SELECT *, lead(ts) OVER w AS next_ts, lead(value) OVER w AS next_value FROM latest WHERE isfinite(value)
+      WINDOW w AS (PARTITION BY station_id, equipment_type, equipment_id, field_name ORDER BY ts)),
+g AS (SELECT *, unnest(range(ts // 900000 * 900000, next_ts, 900000)) AS grid_ts FROM n WHERE next_ts - ts <= 3600000)
+SELECT station_id, equipment_type, equipment_id, field_name, ts AS grid_ts, value FROM n WHERE ts % 900000 = 0
+UNION ALL
+SELECT station_id, equipment_type, equipment_id, field_name, grid_ts, value + (next_value - value) * (grid_ts - ts) / (next_ts - ts)
+FROM g WHERE grid_ts > ts
+"""

@@ -15,6 +15,7 @@ from essflow.operators import routing
 from essflow.operators import wide as W
 from essflow.plans.stream_jobs import wide_rows_stream
 from essflow.session import run_folder
+from essflow.sinks import lines as LN
 from essflow.sinks import routed as RT
 from essflow.sinks import tables as sink
 from essflow.sources import tables
@@ -41,6 +42,13 @@ def device_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return routing.device_tables(routed_rows(R.flatten_readings(tables.readings(spark, base_dir))))
 
 
+def database_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all alarms, wide rows and channels as text lines that a time-series database loads, and return them."""
+    lines = LN.line_records(routed_rows(R.flatten_readings(tables.readings(spark, base_dir))))
+    LN.write_lines(lines, f"{run_folder(spark, 'database_export')}/lines")
+    return lines
+
+
 def _with_day(df: DataFrame) -> DataFrame:
     return df.withColumn("day", C.utc_day(F.col("ts")))
 

@@ -48,6 +48,9 @@ CASES = [
     (PJ.charge_warning_examples, PJ.CHARGE_WARNING_EXAMPLES_SQL),
     (PJ.pack_with_bms, PJ.PACK_WITH_BMS_SQL),
     (PJ.fault_precursors, PJ.FAULT_PRECURSORS_SQL),
+    (PJ.cell_drift, PJ.CELL_DRIFT_SQL),
+    (PJ.battery_passport, PJ.BATTERY_PASSPORT_SQL),
+    (RJ.aligned_measurements, RJ.ALIGNED_MEASUREMENTS_SQL),
 ]
 
 

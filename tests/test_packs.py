@@ -1,14 +1,18 @@
 """Jobs on battery packs across midnight and chunk borders, compared with SQL that looks at every pair of rows."""
 
 import random
+from itertools import combinations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from builders import reading, readings_df
 from compare import duck, rows_of_duck, rows_of_spark, same_rows
 from essflow import schemas
+from essflow.operators import bundles as B
+from essflow.operators import charging as CG
 from essflow.operators import packs as P
 from essflow.operators import readings as R
 from essflow.operators import wide as W
@@ -55,3 +59,60 @@ def test_reports_count_up_to_their_greatest_age(spark):
     found = P.pack_with_bms(W.cell_spread(W.cell_voltages(flat)), layout, flat, max_age_ms=1000)
     assert {r.ts: (r.bms_id, r.soc, r.curr_total) for r in found.collect()} == {
         1000: ("b", 51.0, None), 1999: ("b", 51.0, None), 2000: ("b", 51.0, None), 2001: ("b", None, None), 3100: ("b", None, None)}
+
+
+def test_drifting_cells_are_found_and_steady_ones_are_not(spark):
+    draw = random.Random(1)
+    rows = []
+    for i in range(600):
+        # Made-up voltages: the second cell rises by 1 mV every five snapshots after the 300th, the third falls for a while and recovers.
+        volts = [3.3, 3.302, 3.299, 3.301, 3.3]
+        volts[1] += max(0, i - 300) // 5 / 1000
+        volts[2] -= 0.03 if 100 <= i < 103 else 0
+        rows.append((i, "p", i * 3_000_000, 1.0, [v + draw.choice([-0.001, 0, 0.001]) for v in volts], [], []))
+    log = spark.createDataFrame(rows, schemas.CHARGE_LOG)
+    want = {}
+    offsets = {}
+    for r in CG.cell_offsets(log).orderBy("ts").collect():
+        offsets.setdefault(r.cell, []).append((r.ts, r.offset_mv))
+    for limit in (60, 100):
+        for cell, seen in offsets.items():
+            usual = sorted(o for _, o in seen[:24])[11]
+            for direction, sign in (("up", 1), ("down", -1)):
+                level = 0
+                for ts, offset in seen[24:]:
+                    level = max(0, level + sign * (offset - usual) - 5)
+                    if level > limit:
+                        want[limit, cell, direction] = (ts, usual, offset)
+                        break
+        got = {(limit, r.cell, r.direction): (r.ts, r.usual_mv, r.offset_mv) for r in CG.cell_drift(log, limit_mv=limit).collect()}
+        assert got == {k: v for k, v in want.items() if k[0] == limit}
+    assert {k[1:] for k in want if k[0] == 100} == {(2, "up")} and (60, 3, "down") in want
+
+
+def _bundles(hours, min_hours):
+    """Every set of names that occurs together, counted one by one."""
+    places = {}
+    for (station, hour), names in hours.items():
+        for size in range(2, len(names) + 1):
+            for names_of in combinations(sorted(names), size):
+                places.setdefault(names_of, []).append(station)
+    often = {names: (len(at), len(set(at))) for names, at in places.items() if len(at) >= min_hours}
+    return {(names, *n) for names, n in often.items() if not any(set(names) < set(other) and n[0] == m[0] for other, m in often.items())}
+
+
+@pytest.mark.parametrize("min_hours", [2, 5, 1000])
+def test_bundles_equal_a_plain_count(spark, min_hours):
+    # Made-up alarms: two planted bundles among others that occur by chance.
+    draw = random.Random(3)
+    hours = {}
+    for station in "abc":
+        for hour in range(-5, 30):
+            names = set(draw.sample(["fan", "door", "fire", "volt"], draw.randrange(3)))
+            hours[station, hour] = names | ({"pump", "valve", "flow"} if hour % 4 == 0 else set()) | ({"net", "gps"} if station == "a" else set())
+    rows = [(station, hour * 3_600_000 + draw.randrange(3_600_000), name, draw.choice("12")) for (station, hour), names in hours.items() for name in names for _ in range(2)]
+    rows += [("a", 0, "quiet", "0"), ("a", 0, "quiet too", None)]
+    records = spark.createDataFrame(rows, "station_id string, ts long, alarm_name string, alarm_level string")
+    got = {(tuple(r.alarms), r.hours, r.stations) for r in B.alarm_bundles(records, min_hours).collect()}
+    assert got == _bundles(hours, min_hours)
+    assert B.alarm_bundles(records.limit(0), min_hours).count() == 0
