@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from essflow.functions import columns as C
 from essflow.operators import alarms as A
 from essflow.operators import alignment as AL
+from essflow.operators import availability as AV
 from essflow.operators import bundles as B
 from essflow.operators import charge_warning as CW
 from essflow.operators import channels as CH
@@ -246,6 +247,12 @@ def alarm_bundles(spark: SparkSession, base_dir: str, min_hours: int = 2) -> Dat
     return B.alarm_bundles(alarm_records(spark, base_dir), min_hours)
 
 
+def device_availability(spark: SparkSession, base_dir: str, from_ms: int = 1_772_409_600_000, to_ms: int = 1_773_014_400_000,
+                        gap_ms: int = 21_600_000) -> DataFrame:
+    """The share of a billing period in which each device was available, neither silent nor in fault."""
+    return AV.device_availability(_flat(spark, base_dir), from_ms, to_ms, gap_ms)
+
+
 def charge_warning_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Charge-warning score of every pack snapshot, from a model trained on the other packs."""
     flat = _flat(spark, base_dir)
@@ -549,3 +556,27 @@ UNION ALL
 SELECT station_id, equipment_type, equipment_id, field_name, grid_ts, value + (next_value - value) * (grid_ts - ts) / (next_ts - ts)
 FROM g WHERE grid_ts > ts
 """
+
+# Looks at every stretch between neighbouring borders of any kind, and at all times that cover it.
+DEVICE_AVAILABILITY_SQL = f"""
+WITH p AS (SELECT 1772409600000 AS a, 1773014400000 AS b),
+flat AS MATERIALIZED (SELECT * FROM ({FLAT_READINGS_SQL}) WHERE station_id <> '' AND equipment_id <> ''),
+d AS (SELECT DISTINCT station_id, equipment_type, equipment_id FROM flat),
+heard AS (SELECT station_id, equipment_type, equipment_id, ts FROM flat, p WHERE ts BETWEEN a AND b UNION SELECT d.*, a FROM d, p UNION SELECT d.*, b FROM d, p),
+spans AS MATERIALIZED (
+  SELECT station_id, equipment_type, equipment_id, 'silent' AS kind, ts AS s, next AS e
+  FROM (SELECT *, lead(ts) OVER (PARTITION BY station_id, equipment_type, equipment_id ORDER BY ts) AS next FROM heard) WHERE next - ts > 21600000
+  UNION ALL
+  SELECT station_id, equipment_type, equipment_id, 'fault', greatest(ts, a), least(next, b)
+  FROM (SELECT *, lead(ts, 1, 9000000000000) OVER (PARTITION BY station_id, equipment_type, equipment_id, field_name ORDER BY ts, seq) AS next
+        FROM flat WHERE remark = 'fault'), p WHERE field_value IS NOT NULL AND field_value <> '0' AND greatest(ts, a) < least(next, b)),
+borders AS (SELECT station_id, equipment_type, equipment_id, s AS t FROM spans UNION SELECT station_id, equipment_type, equipment_id, e FROM spans),
+pieces AS (SELECT *, lead(t) OVER (PARTITION BY station_id, equipment_type, equipment_id ORDER BY t) AS u FROM borders),
+covered AS (
+  SELECT station_id, equipment_type, equipment_id, t, u - t AS ms, bool_or(kind = 'silent') AS silent, bool_or(kind = 'fault') AS fault
+  FROM pieces JOIN spans USING (station_id, equipment_type, equipment_id) WHERE s <= t AND u <= e GROUP BY ALL)
+SELECT station_id, equipment_type, equipment_id, CAST(coalesce(sum(ms) FILTER (silent), 0) AS BIGINT) AS silent_ms,
+       CAST(coalesce(sum(ms) FILTER (fault), 0) AS BIGINT) AS fault_ms, CAST(coalesce(sum(ms), 0) AS BIGINT) AS down_ms,
+       1 - coalesce(sum(ms), 0) / 604800000.0 AS availability
+FROM d LEFT JOIN covered USING (station_id, equipment_type, equipment_id) GROUP BY ALL
+"""

@@ -51,6 +51,7 @@ CASES = [
     (PJ.cell_drift, PJ.CELL_DRIFT_SQL),
     (PJ.battery_passport, PJ.BATTERY_PASSPORT_SQL),
     (RJ.aligned_measurements, RJ.ALIGNED_MEASUREMENTS_SQL),
+    (RJ.device_availability, RJ.DEVICE_AVAILABILITY_SQL),
 ]
 
 

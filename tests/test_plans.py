@@ -70,3 +70,9 @@ def test_previous_rows_come_from_the_same_scan_and_shuffle(spark):
 def test_running_maximum_is_combined_before_its_shuffle(spark):
     plan = _plan(RJ.late_readings(spark, data_dir("sf0.001"))).split("+- == Initial Plan ==")[0]
     assert "partial_max" in plan and plan.count("Window [max") == 2
+
+
+def test_remark_filters_reach_the_files(spark):
+    for job, remark in [(RJ.warn_levels, "warn"), (RJ.fault_levels, "fault"), (RJ.filter_meter, "em")]:
+        pushed = _plan(job(spark, data_dir("sf0.001"))).split("PushedFilters: ")[1].splitlines()[0]
+        assert f"EqualTo(remark,{remark})" in pushed
