@@ -2,6 +2,7 @@
 
     python -m essflow.streaming reading OUT CHECKPOINT --brokers HOST:PORT --topic telemetry.kv
     python -m essflow.streaming message OUT CHECKPOINT --brokers HOST:PORT --topic telemetry.raw --rules RULES.parquet
+    python -m essflow.streaming message-tables OUT CHECKPOINT --topic-files FOLDER --rules RULES.parquet --once
     python -m essflow.streaming routed OUT CHECKPOINT --topic-files FOLDER --once
 
 A job runs until stopped, and goes on from its checkpoint when started again. With ``--once``
@@ -23,20 +24,20 @@ from essflow.streaming import jobs
 
 def main(argv: list[str]) -> None:
     parser = argparse.ArgumentParser(prog="python -m essflow.streaming", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=["reading", "message", "routed"])
+    parser.add_argument("job", choices=["reading", "message", "message-tables", "routed", "episodes"])
     parser.add_argument("out")
     parser.add_argument("checkpoint")
     parser.add_argument("--brokers", help="Kafka bootstrap servers")
     parser.add_argument("--topic")
     parser.add_argument("--topic-files", help="a folder of topic records to read instead of a live topic")
-    parser.add_argument("--rules", help="layout rules, for the message job")
+    parser.add_argument("--rules", help="layout rules, for the message jobs")
     parser.add_argument("--interval", default="10 seconds", help="time between batches")
     parser.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
     if not args.topic_files and not (args.brokers and args.topic):
         parser.error("name --brokers and --topic, or --topic-files")
-    if args.job == "message" and not args.rules:
-        parser.error("the message job needs --rules")
+    if args.job.startswith("message") and not args.rules:
+        parser.error("the message jobs need --rules")
 
     spark = SparkSession.builder.appName(f"essflow-{args.job}").config(map=DEFAULT_CONF).getOrCreate()
     ensure_checkpoint_dir(spark)
@@ -46,9 +47,14 @@ def main(argv: list[str]) -> None:
         query = jobs.start_reading_job(records, args.out, args.checkpoint, trigger)
     elif args.job == "routed":
         query = jobs.start_routed_job(spark, records, args.out, args.checkpoint, trigger)
+    elif args.job == "episodes":
+        query = jobs.start_alarm_episodes_job(spark, records, args.out, args.checkpoint, trigger)
     else:
         rules, small = fix_small(spark.read.parquet(args.rules))
-        query = jobs.start_message_job(records, rules, small, args.out, args.checkpoint, trigger)
+        if args.job == "message":
+            query = jobs.start_message_job(records, rules, small, args.out, args.checkpoint, trigger)
+        else:
+            query = jobs.start_message_tables_job(spark, records, rules, small, args.out, args.checkpoint, trigger)
     query.awaitTermination()
 
 
