@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from essflow.operators import cycles, twins
 from essflow.operators import series as S
 from essflow.sources import tables
 
@@ -31,6 +32,16 @@ def pack_charge_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.pack_charge_daily(tables.pack_currents(spark, base_dir))
 
 
+def pack_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per pack current series and depth in whole Ah, its full and half charge cycles."""
+    return cycles.pack_cycles(tables.pack_currents(spark, base_dir))
+
+
+def fleet_twins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per energy series, the five others with the most similar daily load."""
+    return twins.fleet_twins(tables.energy_intervals(spark, base_dir))
+
+
 # Expected-result SQL (DuckDB, over views ``energy_intervals`` and ``pack_currents``), by brute force.
 
 SHORTEST_RUN_SQL = f"""
@@ -65,3 +76,12 @@ SELECT series_id, CAST(floor(seq / 1440) AS INTEGER) AS day, count(*) AS samples
        max(-value) FILTER (WHERE value < 0) AS peak_discharge_ma
 FROM pack_currents WHERE value IS NOT NULL GROUP BY 1, 2
 """
+
+FLEET_TWINS_SQL = """
+WITH hours AS (SELECT series_id, (seq % 288) // 12 AS hour, avg(value) AS mean FROM energy_intervals WHERE value IS NOT NULL GROUP BY ALL),
+profiles AS (SELECT series_id FROM hours GROUP BY 1 HAVING count(*) = 24 AND min(mean) < max(mean)),
+pairs AS (SELECT a.series_id, b.series_id AS peer_id, round(corr(a.mean, b.mean), 10) AS similarity
+          FROM hours a JOIN hours b ON a.hour = b.hour AND a.series_id <> b.series_id
+          WHERE a.series_id IN (FROM profiles) AND b.series_id IN (FROM profiles) GROUP BY ALL)
+FROM pairs QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY similarity DESC, peer_id) <= 5
+"""

@@ -44,6 +44,7 @@ CASES = [
     (SJ.sorted_squares, SJ.SORTED_SQUARES_SQL),
     (SJ.energy_daily_totals, SJ.ENERGY_DAILY_TOTALS_SQL),
     (SJ.pack_charge_daily, SJ.PACK_CHARGE_DAILY_SQL),
+    (SJ.fleet_twins, SJ.FLEET_TWINS_SQL),
     (PJ.charge_sessions, PJ.CHARGE_SESSIONS_SQL),
     (PJ.charge_warning_examples, PJ.CHARGE_WARNING_EXAMPLES_SQL),
     (PJ.pack_with_bms, PJ.PACK_WITH_BMS_SQL),
