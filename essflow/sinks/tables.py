@@ -6,12 +6,14 @@ Without a transactional table format, two idioms keep writes safe to repeat:
   replayed after a failure replaces its own earlier attempt instead of adding to it;
 * keyed upserts: the table is partitioned by a hash bucket of its key, and a merge
   rewrites only the buckets its updates touch (dynamic partition overwrite). The
-  merged buckets are checkpointed first, so the job never reads the files it replaces.
+  merged buckets are first kept beside the table, so the job never reads the files it replaces,
+  and a merge that was cut off while replacing them is completed by the next one.
   Rows that never change go to slices of their own, which no merge reads or rewrites.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -19,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from essflow.session import computed_once
-
 # Hash buckets of an upserted table; a merge rewrites only the buckets it touches.
 UPSERT_BUCKETS = 64
 
+# Merged rows on their way into a table. Spark doesn't read folders that begin with an underscore as part of the table.
+PENDING = "_pending"
+
 
 def write_console(df: DataFrame, rows: int = 20) -> None:
     """Print a batch DataFrame, as the console sink does for streams."""
@@ -46,14 +49,47 @@ def _bucket(key: list[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _located(spark, path)
     return fs.exists(hpath)
 
 
+def _mark(spark: SparkSession, path: str) -> None:
+    fs, hpath = _located(spark, path)
+    fs.create(hpath, True).close()
+
+
+def complete_pending(spark: SparkSession, path: str, parts: list[str]) -> None:
+    """Finish a merge into the table at ``path`` whose job ended while it replaced slices.
+
+    Its rows were stored in full before (``_READY``), so replacing the slices once more restores what they lost. A merge that
+    ended earlier has changed nothing, and its source repeats it.
+    """
+    fs, pending = _located(spark, f"{path}/{PENDING}")
+    for folder in [str(status.getPath()) for status in fs.listStatus(pending)] if fs.exists(pending) else []:
+        if exists(spark, f"{folder}/_READY") and not exists(spark, f"{folder}/_APPLIED"):
+            replace_slices(spark.read.parquet(folder), path, parts)
+            _mark(spark, f"{folder}/_APPLIED")
+
+
+def _replace_safely(merged: DataFrame, path: str, parts: list[str]) -> None:
+    spark, folder = merged.sparkSession, f"{path}/{PENDING}/{uuid.uuid4().hex}"
+    merged.write.parquet(folder)
+    _mark(spark, f"{folder}/_READY")
+    replace_slices(spark.read.schema(merged.schema).parquet(folder), path, parts)
+    # The mark goes first: without it, a folder that is only partly removed counts for nothing.
+    for done in (f"{folder}/_READY", folder):
+        fs, hpath = _located(spark, done)
+        fs.delete(hpath, True)
+
+
 def replace_slices(df: DataFrame, path: str, parts: list[str]) -> None:
     """Write rows into the slices they name by ``parts``; what these slices held goes, all others stay untouched."""
     # Rows of a slice go to one task, or to several where a slice is large.
@@ -91,10 +127,11 @@ def upsert(
     (partition, bucket) pieces its updates reach. ``merge`` receives the stored rows of
     those pieces together with the updates (same columns) and returns one row per key.
     It must give the same result when an update is applied twice, so a replayed
-    micro-batch changes nothing.
+    micro-batch changes nothing. One job at a time may merge into a table.
     """
     cols = updates.columns
     parts = ([partition_by] if partition_by else []) + ["_bucket"]
+    complete_pending(spark, path, parts)
     incoming = updates.withColumn("_bucket", _bucket(key, buckets)).persist(StorageLevel.MEMORY_AND_DISK)
     stored = read_slices(spark, path, incoming, parts[0])
     combined = incoming
@@ -102,7 +139,7 @@ def upsert(
         touched = incoming.select(*parts).distinct()
         combined = stored.join(touched, parts, "left_semi").select(*cols, "_bucket").unionByName(incoming)
     merged = merge(combined.drop("_bucket")).withColumn("_bucket", _bucket(key, buckets))
-    replace_slices(computed_once(merged), path, parts)
+    _replace_safely(merged, path, parts)
     incoming.unpersist()
 
 

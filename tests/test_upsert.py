@@ -1,7 +1,11 @@
 """Merging wide rows into a stored table equals recomputing them over all readings."""
 
+import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from compare import data_dir, rows_of_spark, same_rows
 from essflow import schemas
 from essflow.operators import feed as FD
@@ -41,6 +45,31 @@ def test_upsert_leaves_untouched_buckets_alone(spark):
     assert len(kept) >= len(before) - 1
 
 
+@pytest.mark.parametrize("slices_lost", [False, True])
+def test_next_merge_completes_one_that_was_cut_off(spark, tmp_path, monkeypatch, slices_lost):
+    path, later = f"{tmp_path}/table", sink.latest_by(["k"], [F.col("v")])
+    rows = lambda numbers, v: spark.createDataFrame([(k, k % 3, v) for k in numbers], "k long, day long, v long")
+    merge = lambda updates: sink.upsert(spark, updates, path, ["k"], later, buckets=2, partition_by="day")
+    merge(rows(range(60), 1))
+    replace = sink.replace_slices
+
+    def cut_off(df, path, parts):
+        if slices_lost:  # old slices are gone before the new ones are in place
+            os.rename(f"{path}/day=1", f"{tmp_path}/gone")
+        raise OSError("the job ends here")
+
+    monkeypatch.setattr(sink, "replace_slices", cut_off)
+    with pytest.raises(OSError):
+        merge(rows(range(0, 60, 2), 2))
+    monkeypatch.setattr(sink, "replace_slices", replace)
+    merge(rows([3], 3))
+    expected = {k: 3 if k == 3 else 2 - k % 2 for k in range(60)}
+    assert sorted(map(tuple, sink.read_upserted(spark, path).select("k", "v").collect())) == sorted(expected.items())
+    merge(rows([4], 4))  # a completed merge isn't applied again
+    merge(rows([5], 5))
+    assert dict(map(tuple, sink.read_upserted(spark, path).select("k", "v").collect())) == expected | {4: 4, 5: 5}
+
+
 def _files(spark, path):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
