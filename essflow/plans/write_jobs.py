@@ -21,6 +21,8 @@ from essflow.sinks import tables as sink
 from essflow.sources import tables
 
 WIDE_KEY = ["family", "station_id", "equipment_type", "equipment_id", "ts"]
+# Pieces of a stored day: few, as each is a folder to write.
+WIDE_BUCKETS = 8
 
 
 def routed_rows(flat: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def upsert_wide_rows(spark: SparkSession, flat: DataFrame, path: str) -> None:
     they fall on.
     """
     updates = _with_day(W.pivot_entries(W.wide_entries(flat), with_versions=True))
-    sink.upsert(spark, updates, path, WIDE_KEY, lambda df: _with_day(W.merge_wide_rows(df)), partition_by="day")
+    sink.upsert(spark, updates, path, WIDE_KEY, lambda df: _with_day(W.merge_wide_rows(df)), WIDE_BUCKETS, "day")
 
 
 def wide_rows_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
