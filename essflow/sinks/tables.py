@@ -61,6 +61,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    fs, hpath = _located(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def _mark(spark: SparkSession, path: str) -> None:
     fs, hpath = _located(spark, path)
     fs.create(hpath, True).close()

@@ -14,6 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from essflow import schemas
+from essflow.sinks.tables import is_folder
 
 
 def read_kafka(
@@ -54,13 +55,13 @@ def read_topic_files(
     """Topic records stored as Parquet: a folder of files, or one file.
 
     A single file is read as a stream through its folder with a file-name filter,
-    since a file stream source watches folders.
+    since a file stream source watches folders. A folder may itself be named like a file (``topic.parquet``).
     """
-    folder, glob = path, None
-    if path.endswith(".parquet"):
-        folder, glob = posixpath.dirname(path), posixpath.basename(path)
     if not stream:
         return spark.read.schema(schemas.TOPIC).parquet(path)
+    folder, glob = path, None
+    if path.endswith(".parquet") and not is_folder(spark, path):
+        folder, glob = posixpath.dirname(path), posixpath.basename(path)
     reader = spark.readStream.schema(schemas.TOPIC)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
