@@ -48,6 +48,7 @@ def base(tmp_path_factory):
 @pytest.mark.parametrize("job,rows", [
     (stream_jobs.alarm_counts_hourly_stream, 2),
     (stream_jobs.alarm_stream, 3),
+    (stream_jobs.feed_dedup_stream, 4),
 ], ids=lambda x: getattr(x, "__name__", None))
 def test_every_file_of_a_topic_folder_is_read(spark, base, job, rows):
     assert job(spark, base).count() == rows
