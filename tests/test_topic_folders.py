@@ -50,6 +50,7 @@ def base(tmp_path_factory):
     (stream_jobs.alarm_stream, 3),
     (stream_jobs.feed_dedup_stream, 4),
     (stream_jobs.alarm_episodes_stream, 1),
+    (stream_jobs.land_readings, 5),
 ], ids=lambda x: getattr(x, "__name__", None))
 def test_every_file_of_a_topic_folder_is_read(spark, base, job, rows):
     assert job(spark, base).count() == rows
