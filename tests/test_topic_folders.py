@@ -51,6 +51,7 @@ def base(tmp_path_factory):
     (stream_jobs.feed_dedup_stream, 4),
     (stream_jobs.alarm_episodes_stream, 1),
     (stream_jobs.land_readings, 5),
+    (stream_jobs.latest_channel_stream, 1),
 ], ids=lambda x: getattr(x, "__name__", None))
 def test_every_file_of_a_topic_folder_is_read(spark, base, job, rows):
     assert job(spark, base).count() == rows
