@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from essflow.plans import stream_jobs
+from essflow.plans import stream_jobs, write_jobs
 from essflow.sources.protobuf import message_class
 
 HOUR = 3_600_000
@@ -52,6 +52,7 @@ def base(tmp_path_factory):
     (stream_jobs.alarm_episodes_stream, 1),
     (stream_jobs.land_readings, 5),
     (stream_jobs.latest_channel_stream, 1),
+    (write_jobs.late_wide_repair, 1),
 ], ids=lambda x: getattr(x, "__name__", None))
 def test_every_file_of_a_topic_folder_is_read(spark, base, job, rows):
     assert job(spark, base).count() == rows
