@@ -55,6 +55,7 @@ def base(tmp_path_factory):
     (write_jobs.late_wide_repair, 1),
     (stream_jobs.message_stream, 2),
     (stream_jobs.message_tables_stream, 2),
+    (stream_jobs.reading_stream, 5),
 ], ids=lambda x: getattr(x, "__name__", None))
 def test_every_file_of_a_topic_folder_is_read(spark, base, job, rows):
     assert job(spark, base).count() == rows
