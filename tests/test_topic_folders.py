@@ -57,6 +57,7 @@ def base(tmp_path_factory):
     (stream_jobs.message_tables_stream, 2),
     (stream_jobs.reading_stream, 5),
     (stream_jobs.wide_rows_stream, 1),
+    (stream_jobs.routed_stream, 6),
 ], ids=lambda x: getattr(x, "__name__", None))
 def test_every_file_of_a_topic_folder_is_read(spark, base, job, rows):
     assert job(spark, base).count() == rows
