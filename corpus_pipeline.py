@@ -12,16 +12,23 @@ from essflow.llm import disclosure, exact_dedup, language_id, packing, simhash
 from essflow.session import run_folder
 from essflow.sources.tables import read_table
 
+# A text of so many characters refutes its label if another language is so probable.
+TELLING_CHARS, CLEAR_SCORE = 50, 0.95
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with letters, each with its language: that of its label or, where that is null, the predicted one.
+    """Documents with letters, each with its language: that of its label or, where that is missing or doubtful, the predicted one.
 
-    The labelled documents teach the predictions; if none is labelled, documents stay without a language. Null texts and texts
+    The labelled documents teach the predictions; if none is labelled, documents stay without a language. A label is doubtful if it is
+    too rare to be learned, or if a text of some length is clearly in another language. Null texts and texts
     without letters go. Repeated rows and null ids are judged each by its own text. An empty table gives an empty result.
     """
-    found = language_id.identify(docs, language_id.train(docs), carry={name: F.col(name) for name in docs.columns if name != "doc_id"})
+    model = language_id.train(docs)
+    found = language_id.identify(docs, model, carry={name: F.col(name) for name in docs.columns if name != "doc_id"})
     predicted = F.when(F.col("lang_pred") != language_id.UNDETERMINED, F.col("lang_pred"))
-    return found.filter(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", predicted)).select(*docs.columns)
+    refuted = (F.col("lang_pred") != F.col("lang")) & (F.col("score") >= CLEAR_SCORE) & (F.char_length("text") >= TELLING_CHARS)
+    label = F.when(F.col("lang").isin(model.languages) & ~refuted, F.col("lang"))
+    return found.filter(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce(label, predicted)).select(*docs.columns)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,12 +59,12 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document goes in training sequences of 2048 tokens.
+    """Where each piece of each document goes in training sequences of 2048 tokens, each of one language.
 
     Null and empty texts take the one token that ends a document. Repeated rows and null ids are packed each on their own. An empty
     table gives an empty result.
     """
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), capacity=2048)
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), capacity=2048, apart_col="lang")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

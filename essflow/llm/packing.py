@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from essflow.llm.common import fixed, text_of, with_workers
 from essflow.llm.pretokens import SPLIT_PATTERN, Remembered, spaced_pieces
 
-PLACES = "length int, first_rank long, end_rank long, per_sequence int, first_sequence long, place int"
+PLACES = "seat_kind string, seat_length int, first_rank long, end_rank long, per_sequence int, first_sequence long, place int"
 
 
 def plan_places(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -105,8 +105,21 @@ class Encoder:
         return self._ids(first) + b"".join(map(self.pieces.__getitem__, rest))
 
 
-def token_pieces(docs: DataFrame, ranks_path: str, capacity: int, id_col: str, text_col: str) -> DataFrame:
-    """Pieces of every row's token ids, a closing id 0 included; only longer documents are cut."""
+def plan_kinds(counts: dict[tuple[str, int], int], capacity: int) -> list[tuple[str, int, int, int, int, int, int]]:
+    """The places of :func:`plan_places`, each after its kind, for pieces counted by kind and length. No sequence is shared by two kinds."""
+    kinds: dict[str, dict[int, int]] = defaultdict(dict)
+    for (kind, length), n in counts.items():
+        kinds[kind][length] = n
+    places, made = [], 0
+    for kind in sorted(kinds):
+        planned = plan_places(kinds[kind], capacity)
+        places += [(kind, length, first, end, each, made + sequence, place) for length, first, end, each, sequence, place in planned]
+        made += max(sequence - (first - end) // each for _, first, end, each, sequence, _ in planned)
+    return places
+
+
+def token_pieces(docs: DataFrame, ranks_path: str, capacity: int, id_col: str, text_col: str, apart_col: str | None = None) -> DataFrame:
+    """Pieces of every row's token ids, a closing id 0 included; only longer documents are cut. ``kind`` is the row's ``apart_col``."""
     with_workers(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,36 +137,39 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int, id_col: str, t
                         source.append(row), piece.append(i), start.append(begin), length.append(end - begin)
                         check.append(zlib.crc32(ids[4 * begin:4 * end]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(source, pa.int32())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                     pa.array(length, pa.int32()), pa.array(check, pa.int64())], names=["id", "piece", "start", "length", "ids_crc32"])
+                    [*[batch.column(at).take(pa.array(source, pa.int32())) for at in (0, 2)], pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
+                     pa.array(length, pa.int32()), pa.array(check, pa.int64())], names=["id", "kind", "piece", "start", "length", "ids_crc32"])
 
-    given = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    kind = given.schema["id"].dataType.simpleString()
-    return given.mapInArrow(run, f"id {kind}, piece int, start long, length int, ids_crc32 long")
+    given = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"), (text_of(apart_col) if apart_col else F.lit("")).alias("kind"))
+    id_type = given.schema["id"].dataType.simpleString()
+    return given.mapInArrow(run, f"id {id_type}, kind string, piece int, start long, length int, ids_crc32 long")
 
 
-def pack(docs: DataFrame, ranks_path: str, capacity: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack(docs: DataFrame, ranks_path: str, capacity: int = 2048, id_col: str = "doc_id", text_col: str = "text",
+         apart_col: str | None = None) -> DataFrame:
     """One row per piece of every row of ``docs``: where its tokens start, how many, and its place in a sequence.
 
     ``ranks_path`` names a file of byte-level BPE ranks that executors can read. Each document ends with id 0, so null
     and empty texts are pieces of one token. Repeated rows are packed each on its own. Other columns
-    of ``docs`` are ignored. An empty table gives an empty result.
+    of ``docs`` are ignored. With ``apart_col``, a text column of few different values, only documents that agree in it share a
+    sequence; null counts as empty. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    pieces = fixed(token_pieces(docs, ranks_path, capacity, id_col, text_col))
-    counts = {row["length"]: row["n"] for row in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    places = spark.createDataFrame(plan_places(counts, capacity) or [], PLACES)
-    # Ranks within a length, without sorting a frequent length in one task: count groups, then number within each.
+    pieces = fixed(token_pieces(docs, ranks_path, capacity, id_col, text_col, apart_col))
+    counts = {(row["kind"], row["length"]): row["n"] for row in pieces.groupBy("kind", "length").agg(F.count("*").alias("n")).collect()}
+    places = spark.createDataFrame(plan_kinds(counts, capacity), PLACES)
+    # Ranks within a kind and length, without sorting a frequent length in one task: count groups, then number within each.
     groups = 512 + sum(counts.values()) // 50_000
     dealt = pieces.withColumn("part", F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(groups)))
-    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (dealt.groupBy("length", "part").agg(F.count("*").alias("n"))
-               .select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ranked_before")))
-    within = Window.partitionBy("length", "part").orderBy("id", "piece", "start", "length", "ids_crc32")
-    ranked = (dealt.withColumn("number", F.row_number().over(within) - 1).join(offsets, ["length", "part"])
+    before = Window.partitionBy("kind", "length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (dealt.groupBy("kind", "length", "part").agg(F.count("*").alias("n"))
+               .select("kind", "length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ranked_before")))
+    within = Window.partitionBy("kind", "length", "part").orderBy("id", "piece", "start", "length", "ids_crc32")
+    ranked = (dealt.withColumn("number", F.row_number().over(within) - 1).join(offsets, ["kind", "length", "part"])
               .withColumn("rank", F.col("number") + F.col("ranked_before")))
-    seats = F.broadcast(places.withColumnRenamed("length", "seat_length"))  # bounded by the number of lengths
-    seated = ranked.join(seats, (F.col("length") == F.col("seat_length")) & (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank")))
+    seats = F.broadcast(places)  # bounded by the numbers of kinds and lengths
+    seated = ranked.join(seats, (F.col("kind") == F.col("seat_kind")) & (F.col("length") == F.col("seat_length"))
+                        & (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank")))
     nth = F.col("rank") - F.col("first_rank")
     return seated.select(
         F.col("id").alias(id_col), "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32",

@@ -84,6 +84,28 @@ def test_sequences_hold_every_token_once(spark, docs):
     assert places[0][1] == 0 and all(offset + length <= 2048 for _, offset, length in places)
 
 
+# Made-up French and English sentences.
+LINES = ("the weather in the north was cold and the wind would not rest", "le temps dans le nord est froid et le vent ne veut pas se reposer")
+
+
+def test_a_label_that_the_text_refutes_gives_way(spark):
+    rows = [(i, f"{LINES[i % 2]} {'abcdefghij'[i // 2 % 10] * 3} {'klmnopqrst'[i // 20] * 3}", "fr" if i % 2 or i == 40 else "en") for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"]: r["lang"] for r in corpus_pipeline.known_language(spark, table, "").collect()} == {i: "fr" if i % 2 else "en" for i in range(200)}
+
+
+def test_sequences_follow_the_languages_found(spark, tmp_path):
+    # Only some documents have a label; the words at the end keep them from being near copies.
+    rows = [(i, f"{LINES[i % 2]} " + " ".join(f"{chr(97 + (i * k) % 26) * 3}{chr(97 + i % 26)}" for k in range(1, 30)), ("en", "fr")[i % 2] if i < 40 else None) for i in range(60)]
+    spark.createDataFrame([(*row, "s", len(row[1])) for row in rows], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    together = {}
+    for r in corpus_pipeline.run(spark, str(tmp_path)).collect():
+        together.setdefault(r["sequence_id"], set()).add(r["doc_id"] % 2)
+    assert sorted(map(sorted, together.values()))[0] == [0] and all(len(kinds) == 1 for kinds in together.values())
+    assert {1} in together.values()
+
+
 def test_run_keeps_one_document_of_each_kind(spark, docs, tmp_path):
     docs.select("doc_id", "text", "lang", "source", "n_chars").write.parquet(str(tmp_path / "documents.parquet"))
     kept = {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
