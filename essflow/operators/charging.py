@@ -70,12 +70,20 @@ def _middle(ascending: Column) -> Column:
     return F.get(ascending, F.ceil(F.size(ascending) / 2).cast("int") - 1)
 
 
+def pack_offsets(log: DataFrame) -> DataFrame:
+    """How far each cell lies above the middle of its pack, in mV: one array per snapshot, null where a cell has no usable value."""
+    usable = F.transform("cell_volts", lambda v: F.when((v >= 0) & (v <= 10), F.round(v * 1000).cast("int")))
+    # As the element of an array, the middle is found once for each snapshot, not for each cell.
+    middle = F.array(_middle(F.array_sort(F.array_compact("mv"))))
+    offsets = F.transform(middle, lambda m: F.transform("mv", lambda v: v - m))[0]
+    return snapshots(log.select("log_id", "pack_id", "ts", usable.alias("mv"))).select("pack_id", "ts", offsets.alias("offsets"))
+
+
 def cell_offsets(log: DataFrame) -> DataFrame:
     """How far each cell lies above the middle of its pack in every snapshot, in mV."""
-    usable = F.transform("cell_volts", lambda v: F.when((v >= 0) & (v <= 10), F.round(v * 1000).cast("long")))
-    packs = snapshots(log).select("pack_id", "ts", usable.alias("mv")).withColumn("middle", _middle(F.array_sort(F.array_compact("mv"))))
-    cells = packs.select("pack_id", "ts", "middle", F.posexplode("mv").alias("at", "value")).filter(F.col("value").isNotNull())
-    return cells.select("pack_id", (F.col("at") + 1).alias("cell"), "ts", (F.col("value") - F.col("middle")).alias("offset_mv"))
+    cells = pack_offsets(log).select("pack_id", "ts", F.posexplode("offsets").alias("at", "offset_mv")).filter(F.col("offset_mv").isNotNull())
+    return cells.select("pack_id", (F.col("at") + 1).alias("cell"), "ts", "offset_mv")
+
 
 
 def cell_drift(log: DataFrame, first_n: int = 24, slack_mv: int = 5, limit_mv: int = 100) -> DataFrame:
@@ -89,10 +97,16 @@ def cell_drift(log: DataFrame, first_n: int = 24, slack_mv: int = 5, limit_mv: i
     # The first of all are among the first of each day, so no cell's whole history is sorted in one task.
     early = offsets.withColumn("_n", F.row_number().over(Window.partitionBy(*cell, day).orderBy("ts"))).filter(F.col("_n") <= first_n)
     first = early.withColumn("_n", F.row_number().over(Window.partitionBy(*cell).orderBy("ts"))).filter(F.col("_n") <= first_n)
-    usual = first.groupBy(*cell).agg(_middle(F.array_sort(F.collect_list("offset_mv"))).alias("usual_mv"), F.max("ts").alias("_until"))
+    usual = first.groupBy(*cell).agg(_middle(F.array_sort(F.collect_list("offset_mv"))).alias("usual_mv"), F.max("ts").alias("until"))
+    # Packs meet what is usual for their cells as whole snapshots, which are far smaller than a row per cell.
+    by_pack = usual.groupBy("pack_id").agg(F.map_from_entries(F.collect_list(F.struct("cell", F.struct("usual_mv", "until")))).alias("usual"))
+    cells = F.transform("offsets", lambda v, at: F.struct(
+        (at + 1).alias("cell"), v.alias("offset_mv"), F.try_element_at("usual", at + 1).alias("usual")))
+    later = pack_offsets(log).join(by_pack, "pack_id").select("pack_id", "ts", F.inline(cells)).filter(
+        F.col("offset_mv").isNotNull() & (F.col("ts") > F.col("usual.until"))).select(*cell, "ts", "offset_mv", "usual.usual_mv")
     away = F.col("offset_mv") - F.col("usual_mv")
-    ways = F.array(*[F.struct(F.lit(way).alias("direction"), (by - slack_mv).alias("step")) for way, by in (("up", away), ("down", -away))])
-    steps = offsets.join(usual, cell).filter(F.col("ts") > F.col("_until")).select("*", F.inline(ways))
-    summed = sequence.with_floored_sum(steps, [*cell, "direction"], ["ts"], "step", day, "sum")
-    found = summed.filter(F.col("sum") > limit_mv).groupBy(*cell, "direction").agg(F.min(F.struct("ts", "usual_mv", "offset_mv")).alias("r"))
+    summed = sequence.with_floored_sums(later, cell, ["ts"], {"up": away - slack_mv, "down": -away - slack_mv}, day)
+    ways = F.array(*[F.struct(F.lit(way).alias("direction"), F.col(way).alias("sum")) for way in ("up", "down")])
+    found = summed.select("*", F.inline(ways)).filter(F.col("sum") > limit_mv).groupBy(*cell, "direction").agg(
+        F.min(F.struct("ts", F.col("usual_mv").cast("long").alias("usual_mv"), F.col("offset_mv").cast("long").alias("offset_mv"))).alias("r"))
     return found.select(*cell, "direction", "r.*")

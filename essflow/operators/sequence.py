@@ -96,21 +96,23 @@ def with_running_max(
     return joined.withColumn(name, F.greatest(F.col("_in"), F.col("_before"))).drop("_in", "_before", "_chunk")
 
 
-def with_floored_sum(df: DataFrame, group: list[str], order: list[str], step: str, chunk: Column, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``step`` up to this row, starting at 0 and set back to 0 whenever it falls below.
+def with_floored_sums(df: DataFrame, group: list[str], order: list[str], steps: dict[str, Column], chunk: Column) -> DataFrame:
+    """Add a column per entry of ``steps``: the sum of its expression up to this row, starting at 0 and set back to 0 whenever it falls below.
 
     Such a sum lies above the plain one by as much as the plain one has ever been below 0, and both the plain sum and its least value
     can be found chunk by chunk.
     """
     w = Window.partitionBy(*group, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = df.withColumn("_chunk", chunk).withColumn("_sum", F.sum(step).over(w)).withColumn("_low", F.min("_sum").over(w))
-    per_chunk = summed.groupBy(*group, "_chunk").agg(F.sum(step).alias("_total"), F.min("_sum").alias("_least"))
+    summed = df.withColumn("_chunk", chunk).withColumns({f"_sum_{n}": F.sum(step).over(w) for n, step in steps.items()}).withColumns(
+        {f"_low_{n}": F.min(f"_sum_{n}").over(w) for n in steps})
+    per_chunk = summed.groupBy(*group, "_chunk").agg(
+        *[F.sum(step).alias(f"_total_{n}") for n, step in steps.items()], *[F.min(f"_sum_{n}").alias(f"_least_{n}") for n in steps])
     wc = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_chunk.withColumn("_offset", F.coalesce(F.sum("_total").over(wc), F.lit(0)))
-    summary = offsets.withColumn("_before", F.min(F.col("_offset") + F.col("_least")).over(wc)).select(*group, "_chunk", "_offset", "_before")
-    joined = _summary_join(summed, summary, group)
-    lowest = F.least(F.lit(0), F.col("_before"), F.col("_offset") + F.col("_low"))
-    return joined.withColumn(name, F.col("_offset") + F.col("_sum") - lowest).drop("_chunk", "_sum", "_low", "_offset", "_before")
+    offsets = per_chunk.withColumns({f"_offset_{n}": F.coalesce(F.sum(f"_total_{n}").over(wc), F.lit(0)) for n in steps})
+    before = [F.min(F.col(f"_offset_{n}") + F.col(f"_least_{n}")).over(wc).alias(f"_before_{n}") for n in steps]
+    joined = _summary_join(summed, offsets.select(*group, "_chunk", *[f"_offset_{n}" for n in steps], *before), group)
+    lowest = lambda n: F.least(F.lit(0), F.col(f"_before_{n}"), F.col(f"_offset_{n}") + F.col(f"_low_{n}"))
+    return joined.select(*df.columns, *[(F.col(f"_offset_{n}") + F.col(f"_sum_{n}") - lowest(n)).alias(n) for n in steps])
 
 
 def with_neighbours(df: DataFrame, ts: str, before_ms: int, after_ms: int, chunk_ms: int = MS_PER_DAY) -> DataFrame:
