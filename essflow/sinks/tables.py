@@ -5,8 +5,8 @@ Without a transactional table format, two idioms keep writes safe to repeat:
 * per-batch folders: a micro-batch writes ``batch=<id>`` with overwrite, so a batch
   replayed after a failure replaces its own earlier attempt instead of adding to it;
 * keyed upserts: the table is partitioned by a hash bucket of its key, and a merge
-  rewrites only the buckets its updates touch (dynamic partition overwrite). The
-  merged buckets are first kept beside the table, so the job never reads the files it replaces,
+  rewrites only the buckets its updates touch (dynamic partition overwrite). Merged
+  buckets that replace stored ones are first kept beside the table, so the job never reads the files it replaces,
   and a merge that was cut off while replacing them is completed by the next one.
   Rows that never change go to slices of their own, which no merge reads or rewrites.
 """
@@ -85,7 +85,10 @@ def complete_pending(spark: SparkSession, path: str, parts: list[str]) -> None:
             _mark(spark, f"{folder}/_APPLIED")
 
 
-def _replace_safely(merged: DataFrame, path: str, parts: list[str]) -> None:
+def _replace_safely(merged: DataFrame, path: str, parts: list[str], replaces: bool) -> None:
+    if not replaces:
+        # Nothing stored can be lost, and a merge that is cut off here is repeated by its source.
+        return replace_slices(merged, path, parts)
     spark, folder = merged.sparkSession, f"{path}/{PENDING}/{uuid.uuid4().hex}"
     merged.write.parquet(folder)
     _mark(spark, f"{folder}/_READY")
@@ -145,7 +148,7 @@ def upsert(
         touched = incoming.select(*parts).distinct()
         combined = stored.join(touched, parts, "left_semi").select(*cols, "_bucket").unionByName(incoming)
     merged = merge(combined.drop("_bucket")).withColumn("_bucket", _bucket(key, buckets))
-    _replace_safely(merged, path, parts)
+    _replace_safely(merged, path, parts, replaces=stored is not None)
     incoming.unpersist()
 
 

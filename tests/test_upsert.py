@@ -70,6 +70,19 @@ def test_next_merge_completes_one_that_was_cut_off(spark, tmp_path, monkeypatch,
     assert dict(map(tuple, sink.read_upserted(spark, path).select("k", "v").collect())) == expected | {4: 4, 5: 5}
 
 
+def test_only_rows_that_replace_stored_ones_are_written_twice(spark, tmp_path):
+    path, later = f"{tmp_path}/table", sink.latest_by(["k"], [F.col("v")])
+    rows = lambda numbers, v: spark.createDataFrame([(k, k % 3 or None, v) for k in numbers], "k long, day long, v long")
+    merge = lambda updates: sink.upsert(spark, updates, path, ["k"], later, buckets=2, partition_by="day")
+    merge(rows(range(0, 60, 3), 1))  # no day is known
+    merge(rows(range(1, 60, 3), 1))
+    assert not sink.exists(spark, f"{path}/{sink.PENDING}")
+    merge(rows([4], 2))
+    assert sink.exists(spark, f"{path}/{sink.PENDING}")
+    expected = {k: 2 if k == 4 else 1 for k in range(60) if k % 3 < 2}
+    assert sorted(map(tuple, sink.read_upserted(spark, path).select("k", "v").collect())) == sorted(expected.items())
+
+
 def _files(spark, path):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
