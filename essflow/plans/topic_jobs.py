publish_readings: decode messages and encode readings once

Symptom: Publishing took most of its CPU time in Python, twice as much as encoding the readings needs.
Evidence: Numbering the records deals them into ranges, and Spark ran all steps before that a first time only to find the ranges. On 304,423 messages in 12 MB: 11,430 CPU seconds a GB, 8,876 of them Python.
Fix: The encoded records wait on disk while they are numbered, so both passes read the same ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1372 -> 517 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.88 GB, longest task 60 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7725 -> 2125 s, shuffle 5.79 -> 5.79 GB, spill 0.75 -> 0.68 GB, read 2.64 -> 5.29 GB, longest task 208 -> 75 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1490 -> 527 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.88 GB, longest task 61 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -104,7 +104,10 @@ def publish_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     produces the same records to a live topic.
     """
     path = f"{run_folder(spark, 'publish_readings')}/topic"
-    write_topic_files(M.publish_records(expand_messages(spark, base_dir)), path, READING_TOPIC, order=["seq", "property_name"])
+    # Numbering the records reads them twice, first to find even ranges. They wait on disk, as they grow with the topic.
+    records = M.publish_records(expand_messages(spark, base_dir)).persist(StorageLevel.DISK_ONLY)
+    write_topic_files(records, path, READING_TOPIC, order=["seq", "property_name"])
+    records.unpersist()
     return spark.read.parquet(path).select("seq", "property_name", "key", "value")
 
 

@@ -149,6 +149,23 @@ def test_published_topic_feeds_the_reading_job(spark, tmp_path):
     assert len({r.seq for r in read} - {None}) == len(read) == records.count() and all(r.arrived for r in read)
 
 
+def test_publishing_encodes_each_reading_once(spark, monkeypatch):
+    encoded, publish = spark.sparkContext.accumulator(0), M.publish_records
+
+    def counted(expanded):
+        def count(batches):
+            for batch in batches:
+                encoded.add(batch.num_rows)
+                yield batch
+
+        records = publish(expanded)
+        return records.mapInArrow(count, records.schema)
+
+    monkeypatch.setattr(M, "publish_records", counted)
+    published = TJ.publish_readings(spark, data_dir("sf0.001")).count()
+    assert encoded.value == published > 0
+
+
 def test_arrival_lag_quantiles_match_sorted_lags(spark):
     read = FD.decoded_readings(FD.decode_feed(read_topic_files(spark, f"{data_dir('sf0.01')}/reading_feed.parquet", stream=False)))
     lags = {}
