publish_readings: hand whole columns to the encoder

Symptom: Encoding a reading cost several times what building and serializing its message takes.
Evidence: Most of the time went into turning Arrow values into Python ones, one by one and with a dictionary for every nested field. On 304,423 messages in 12 MB: 6,179 CPU seconds a GB, 4,419 of them Python.
Fix: NumPy now converts each column as a whole, and each message is built from its fields in one call. The bytes stay the same, also for unset fields.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1372 -> 517 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.88 GB, longest task 60 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7725 -> 2125 s, shuffle 5.79 -> 5.79 GB, spill 0.75 -> 0.68 GB, read 2.64 -> 5.29 GB, longest task 208 -> 75 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1490 -> 527 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.88 GB, longest task 61 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -206,6 +206,19 @@ def decode(records: DataFrame, kind: str, keep: list[str], keep_value: bool = Fa
     return records.select(*cols).mapInArrow(run, out_schema)
 
 
+def _python_values(column: pa.Array) -> list:
+    """The values of a column, None where null; a struct gives a dictionary, or None where all its fields are null.
+
+    NumPy converts whole columns many times faster than Arrow does value by value, but knows no nulls among numbers.
+    """
+    if pa.types.is_struct(column.type):
+        names, unset = [field.name for field in column.type], (None,) * column.type.num_fields
+        return [None if row == unset else dict(zip(names, row)) for row in zip(*map(_python_values, column.flatten()))]
+    if pa.types.is_string(column.type) or not column.null_count:
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
 def encode_readings(rows: DataFrame, keep: list[str]) -> DataFrame:
     """Encode rows carrying the reading fields (``equip_info``, ``channel``, ...) as ``value`` bytes."""
     fields = [rows.schema[c] for c in keep] + [T.StructField("value", T.BinaryType())]
@@ -214,23 +227,8 @@ def encode_readings(rows: DataFrame, keep: list[str]) -> DataFrame:
     def run(batches):
         cls = message_class("Reading")
         for batch in batches:
-            data = {n: batch.column(batch.schema.get_field_index(n)).to_pylist() for n in names}
-            out = []
-            for i in range(batch.num_rows):
-                m = cls()
-                e = data["equip_info"][i] or {}
-                for n in _EQUIP_NAMES:
-                    if e.get(n) is not None:
-                        setattr(m.equip_info, n, e[n])
-                ch = data["channel"][i] or {}
-                for n, _ in _CHANNEL_FIELDS:
-                    if ch.get(n) is not None:
-                        setattr(m.channel, n, ch[n])
-                for n in names[2:]:
-                    v = data[n][i]
-                    if v is not None:
-                        setattr(m, n, v)
-                out.append(m.SerializeToString())
+            values = zip(*[_python_values(batch.column(batch.schema.get_field_index(n))) for n in names])
+            out = [cls(**dict(zip(names, row))).SerializeToString() for row in values]
             kept = [batch.column(batch.schema.get_field_index(f"_keep_{c}")) for c in keep]
             yield pa.RecordBatch.from_arrays(kept + [pa.array(out, pa.binary())], names=keep + ["value"])
 

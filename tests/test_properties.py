@@ -123,6 +123,17 @@ def test_encode_then_decode_round_trips(spark):
     assert ok, diff
 
 
+def test_unset_fields_are_not_encoded(spark):
+    # Made-up readings for the test: nothing set, sub-records without any field, single fields, defaults.
+    no_equip, no_channel = (None,) * 9, (None,) * 4
+    rows = [(0, None, None, *[None] * 7), (1, no_equip, no_channel, *[None] * 7), (2, ("s", *[None] * 8), (None, 7, None, None), 5, "p", 1, None, -3, None, None),
+            (3, ("", *[None] * 8), (None, 0, None, None), 0, "", 0, 0.0, 0, "", "")]
+    encoded = PB.encode_readings(spark.createDataFrame(rows, schemas.READINGS).coalesce(1), keep=["seq"])
+    minus_three = b"\xfd" + b"\xff" * 8 + b"\x01"
+    assert {r.seq: bytes(r.value) for r in encoded.collect()} == {
+        0: b"", 1: b"", 2: b"\x0a\x03\x0a\x01s\x12\x02\x10\x07\x18\x05\x22\x01p\x28\x01\x38" + minus_three, 3: b"\x0a\x00\x12\x00"}
+
+
 @SETTINGS
 @given(rows_strategy, st.integers(min_value=1, max_value=9))
 def test_rank_within_equals_row_number(spark, many_pieces, data, parts):
